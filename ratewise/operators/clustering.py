@@ -30,15 +30,17 @@ def movement_vectors(rates: DataFrame, key: str = "country_id") -> DataFrame:
               .agg(safe_divide(F.max(v) - F.min(v), F.sum(v).cast("double") / F.count(v))
                    .alias("_coef"))
               .where(F.col("_coef").isNotNull()))
-    span = weekly.agg(F.min("_slot").alias("lo"), F.max("_slot").alias("hi"))
-    lo = span.select("lo").scalar()
-    hi = span.select("hi").scalar()
+    # The slot range is two numbers; they are fetched once so that the
+    # vector length is a constant inside the array expressions below.
+    lo, hi = weekly.agg(F.min("_slot"), F.max("_slot")).first()
+    if lo is None:
+        lo = hi = 0
     per_key = weekly.groupBy(key).agg(
         F.map_from_entries(F.collect_list(F.struct("_slot", "_coef"))).alias("_m"),
         F.avg("_coef").alias("_mean"),
         F.count(F.lit(1)).alias("weeks"))
     dense = per_key.withColumn(
-        "_x", F.transform(F.sequence(lo, hi),
+        "_x", F.transform(F.sequence(F.lit(lo), F.lit(hi)),
                           lambda s: F.coalesce(F.element_at("_m", s), F.col("_mean")) - F.col("_mean")))
     norm = F.sqrt(F.aggregate("_x", F.lit(0.0), lambda acc, x: acc + x * x))
     scaled = dense.withColumn("_norm", norm).withColumn(

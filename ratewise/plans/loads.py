@@ -48,10 +48,11 @@ def chosen_rate_documents(rate_docs: DataFrame, start, as_of) -> tuple[DataFrame
     """
     start, as_of = _as_date(start), _as_date(as_of)
     window = rate_docs.where((F.col("feed_date") >= F.lit(start)) & (F.col("feed_date") < F.lit(as_of)))
-    good = with_rate_payload(window).where("good")
+    parsed = with_rate_payload(window)
     latest = Window.partitionBy("feed", "feed_date").orderBy(
-        F.col("fetched_at").desc(), F.col("fetch_id").desc())
-    chosen = good.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1).drop("_rn")
+        F.col("good").desc(), F.col("fetched_at").desc(), F.col("fetch_id").desc())
+    chosen = (parsed.withColumn("_rn", F.row_number().over(latest))
+              .where((F.col("_rn") == 1) & F.col("good")).drop("_rn"))
     feeds = rate_docs.select("feed").distinct()
     stops = first_failed_days(feeds, chosen.select("feed", F.col("feed_date").alias("day")),
                               start, as_of)
@@ -150,7 +151,7 @@ def backfill_rates_from_date(spark: SparkSession, rate_docs: DataFrame, fact_sto
         following = next_month(month)
         lo = max(month, start)
         docs = rate_docs.where((F.col("feed_date") >= F.lit(lo)) & (F.col("feed_date") < F.lit(following)))
-        rows = documents_to_rate_rows(with_rate_payload(docs).where("good"))
+        rows = documents_to_rate_rows(with_rate_payload(docs))
         store.upsert(spark, fact_store, store.RATES, rows, f"{staging_root}/{month.isoformat()}")
         spark.createDataFrame([(month, dt.datetime.now(dt.timezone.utc))], PROGRESS_SCHEMA) \
             .write.mode("append").parquet(progress)

@@ -64,7 +64,14 @@ def _with_month(df: DataFrame, kind: FactKind) -> DataFrame:
 
 
 def _write_months(df: DataFrame, path: str, dynamic: bool) -> None:
-    writer = df.write.mode("overwrite").partitionBy("month")
+    """Write month partitions; tasks take contiguous date ranges.
+
+    Range-partitioning on ``date`` first means each task writes the files of
+    one or two months instead of a file into every month, and a large month
+    is still split across many tasks, since a date holds at most one row per
+    key once the rows are reduced.
+    """
+    writer = df.repartitionByRange("date").write.mode("overwrite").partitionBy("month")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)

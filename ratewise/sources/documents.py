@@ -72,7 +72,11 @@ def fetch_ok(status: str = "status", body: str = "body") -> Column:
 
 
 def with_rate_payload(docs: DataFrame) -> DataFrame:
-    """Add ``entries`` (array of key/value text) and ``good`` to rate fetches."""
+    """Add ``entries`` (key/value text, null unless good) and ``good`` to rate fetches.
+
+    Filtering directly on ``good`` would copy the parse into the filter;
+    callers explode ``entries`` or filter after a shuffle instead.
+    """
     payload = F.from_json(F.col("body"), RATE_PAYLOAD)
     ok = F.coalesce(fetch_ok(), F.lit(False))
     parsed = docs.withColumn("_rates", F.when(ok, payload["rates"]))
@@ -82,8 +86,12 @@ def with_rate_payload(docs: DataFrame) -> DataFrame:
 
 
 def rate_rows(docs: DataFrame) -> DataFrame:
-    """One row per rates member of every good fetch, dated by the requested day."""
-    parsed = with_rate_payload(docs).where("good")
+    """One row per rates member of every good fetch, dated by the requested day.
+
+    Fetches that are not good have null entries and so explode to nothing;
+    not filtering on ``good`` first keeps each body parsed exactly once.
+    """
+    parsed = with_rate_payload(docs)
     flat = parsed.select("fetch_id", "feed", "feed_date", "fetched_at",
                          F.inline("entries"))
     return flat.select(
@@ -100,7 +108,7 @@ def as_fact_rows(rows: DataFrame) -> DataFrame:
 
 
 def with_case_payload(docs: DataFrame) -> DataFrame:
-    """Add ``results`` (parsed records) and ``good`` to case fetches."""
+    """Add ``results`` (parsed records, null unless good) and ``good`` to case fetches."""
     payload = F.from_json(F.col("body"), CASE_PAYLOAD)
     ok = F.coalesce(fetch_ok(), F.lit(False))
     parsed = docs.withColumn("results", F.when(ok, payload["results"]))
@@ -139,7 +147,7 @@ def case_records(docs: DataFrame) -> DataFrame:
     ``reason`` is null for kept records; otherwise one of
     ``REJECT_REASONS``.  Kept records carry the repaired name.
     """
-    parsed = with_case_payload(docs).where("good")
+    parsed = with_case_payload(docs)
     recs = parsed.select("fetch_id", "feed", "since", "fetched_at",
                          F.explode("results").alias("r"))
     raw = F.col("r.countryName")

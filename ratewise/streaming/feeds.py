@@ -94,10 +94,11 @@ def stream_rows_per_date(spark: SparkSession, docs_path: str, output: str, check
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running count of rate entries and good fetches per requested day."""
     stream = document_stream(spark, docs_path, "rate", max_files_per_trigger)
-    good = with_rate_payload(stream).where("good").select(
-        "feed_date", F.size("entries").alias("n"))
-    counts = good.groupBy("feed_date").agg(F.sum("n").cast("bigint").alias("entries"),
-                                           F.count(F.lit(1)).cast("bigint").alias("fetches"))
+    parsed = with_rate_payload(stream).select(
+        "feed_date", "good", F.when(F.col("good"), F.size("entries")).alias("n"))
+    counts = parsed.groupBy("feed_date").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("entries"),
+        F.count(F.when(F.col("good"), F.lit(1))).cast("bigint").alias("fetches"))
 
     def replace_output(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(output)
@@ -107,7 +108,7 @@ def stream_rows_per_date(spark: SparkSession, docs_path: str, output: str, check
 
 
 def read_rows_per_date(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).where(F.col("entries") > 0).select(
+    return spark.read.parquet(output).where((F.col("entries") > 0) & (F.col("fetches") > 0)).select(
         "feed_date", "entries", "fetches")
 
 
