@@ -2,8 +2,8 @@
 
 The staged format: columns in fact order, no header, comma separated, LF
 line ends, quotes only where needed and doubled inside, ``NULL`` for a null,
-dates as ``YYYY-MM-DD`` and values as plain decimals.  Values are formatted
-with ``to_char`` so that small numbers never switch to exponent notation.
+dates as ``YYYY-MM-DD`` and values as plain decimals (Spark renders a
+decimal cast to text without exponent notation, e.g. ``0.000000000001``).
 
 The loader reads with an explicit schema and ``lineSep='\\n'``; a stray
 blank or carriage-return line (as left by a file reset on another system)
