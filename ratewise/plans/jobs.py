@@ -184,8 +184,7 @@ def stream_load_failures_job(spark: SparkSession, tables: str) -> DataFrame:
 def stream_daily_fluctuation_job(spark: SparkSession, tables: str) -> DataFrame:
     ws = _start(spark, "stream-ranking")
     facts = _adopt(spark, tables, ws, store.RATES)
-    first = read_table(spark, tables, "fx_rates").agg(F.min("date")).first()[0] or FEED_START
-    feeds.refresh_daily_ranking(spark, facts, ws("ranking"), first.replace(day=1))
+    feeds.build_daily_ranking(spark, facts, ws("ranking"))
     feeds.stream_daily_fluctuation(spark, table_path(tables, "rate_docs"), facts, ws("ranking"),
                                    ws("checkpoint"), ws("staging"))
     return feeds.read_daily_ranking(spark, ws("ranking"))

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ratewise.functions.calendar import month_start
@@ -29,7 +30,7 @@ from ratewise.operators.current import current_rates
 from ratewise.operators.fluctuation import daily_fluctuation
 from ratewise.plans import store
 from ratewise.plans.audit import case_failures, rate_failures, AUDIT_COLUMNS
-from ratewise.schemas import CASE_DOCS, RATE_DOCS
+from ratewise.schemas import CASE_DOCS, RATE_DOCS, RATE_VALUE
 from ratewise.sources.documents import (as_count_rows, as_fact_rows, case_rows, rate_rows,
                                         with_rate_payload)
 
@@ -128,24 +129,89 @@ def read_failures(spark: SparkSession, audit: str) -> DataFrame:
     return spark.read.parquet(audit).select(*AUDIT_COLUMNS)
 
 
-def refresh_daily_ranking(spark: SparkSession, fact_store: str, ranking: str, from_month) -> None:
-    """Recompute the daily fluctuation ranking for ``from_month`` and every later month.
+LAST_SEEN = T.StructType([
+    T.StructField("country_id", T.StringType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("value", RATE_VALUE),
+    T.StructField("month", T.DateType()),
+])
 
-    A changed rate moves its own coefficient and that of the code's next
-    observation, which may lie in a later month, so every month from the
-    earliest touched one is recomputed.  Each code's last observation before
-    ``from_month`` seeds its first previous value.  Months before it keep
-    their stored ranking.
+
+def last_seen_path(ranking: str) -> str:
+    """Where the per-month last observations that seed a ranking refresh are kept."""
+    return ranking.rstrip("/") + "-last-seen"
+
+
+def monthly_last_observations(rates: DataFrame) -> DataFrame:
+    """Each code's last observation in each month: ``country_id, date, value, month``.
+
+    This summary holds one row per code and month, so finding every code's
+    last observation before some month reads it instead of the fact history.
     """
-    stored = current_rates(store.read_store(spark, fact_store, store.RATES).drop("month"))
-    start = F.lit(from_month)
-    last_before = (stored.where(F.col("date") < start)
-                   .groupBy("country_id").agg(F.max(F.struct("date", "value")).alias("_l"))
-                   .select("country_id", F.col("_l.value").alias("value"), F.col("_l.date").alias("date")))
-    recent = stored.where(F.col("date") >= start)
-    ranked = daily_fluctuation(last_before.unionByName(recent)).where(F.col("date") >= start)
-    (ranked.withColumn("month", month_start("date")).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(ranking))
+    last = rates.groupBy("country_id", month_start("date").alias("month")).agg(
+        F.max(F.struct("date", "value")).alias("_l"))
+    return last.select("country_id", F.col("_l.date").alias("date"),
+                       F.col("_l.value").alias("value"), "month")
+
+
+def _write_by_month(df: DataFrame, path: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy("month").parquet(path))
+
+
+def _current_months(spark: SparkSession, fact_store: str, months: list | None) -> DataFrame:
+    stored = store.read_store(spark, fact_store, store.RATES)
+    if months is not None:
+        stored = stored.where(F.col("month").isin(months))
+    return current_rates(stored.drop("month"))
+
+
+def build_daily_ranking(spark: SparkSession, fact_store: str, ranking: str) -> None:
+    """Compute the daily fluctuation ranking and its seed summary from the whole store."""
+    rates = _current_months(spark, fact_store, None)
+    _write_by_month(monthly_last_observations(rates), last_seen_path(ranking))
+    _write_by_month(daily_fluctuation(rates).withColumn("month", month_start("date")), ranking)
+
+
+def months_to_rerank(spark: SparkSession, ranking: str, touched: list) -> list:
+    """The touched months plus, per code, the first later month it appears in.
+
+    A changed rate moves its own day's coefficient and that of the code's next
+    observation, which may lie in a later month; no other day changes.  The
+    months come from the per-month summary, so the list is bounded by the
+    number of months, not rows.
+    """
+    summary = spark.read.schema(LAST_SEEN).parquet(last_seen_path(ranking))
+    hit = summary.where(F.col("month").isin(touched)).select(
+        "country_id", F.col("month").alias("_touched"))
+    later = (summary.join(hit, "country_id").where(F.col("month") > F.col("_touched"))
+             .groupBy("country_id", "_touched").agg(F.min("month").alias("month")))
+    nexts = [r["month"] for r in later.select("month").distinct().collect()]
+    return sorted(set(touched) | set(nexts))
+
+
+def update_daily_ranking(spark: SparkSession, fact_store: str, ranking: str, touched: list) -> list:
+    """Re-rank only the days a load can have changed; returns the rewritten months.
+
+    The seed summary is first refreshed for the touched months.  Each
+    re-ranked month is then computed from its own stored rows plus every
+    code's last observation before it, taken from the summary, so earlier
+    history is never rescanned and untouched months keep their ranking.
+    """
+    _write_by_month(monthly_last_observations(_current_months(spark, fact_store, touched)),
+                    last_seen_path(ranking))
+    months = months_to_rerank(spark, ranking, touched)
+    summary = spark.read.schema(LAST_SEEN).parquet(last_seen_path(ranking))
+    wanted = spark.createDataFrame([(m,) for m in months], "rerank date")
+    seeds = (summary.join(F.broadcast(wanted), F.col("month") < F.col("rerank"))
+             .groupBy("country_id", "rerank").agg(F.max(F.struct("date", "value")).alias("_l"))
+             .select("country_id", F.col("_l.value").alias("value"), F.col("_l.date").alias("date")))
+    rows = _current_months(spark, fact_store, months).unionByName(seeds) \
+        .dropDuplicates(["country_id", "date"])
+    ranked = daily_fluctuation(rows).withColumn("month", month_start("date")) \
+        .where(F.col("month").isin(months))
+    _write_by_month(ranked, ranking)
+    return months
 
 
 def read_daily_ranking(spark: SparkSession, ranking: str) -> DataFrame:
@@ -155,9 +221,13 @@ def read_daily_ranking(spark: SparkSession, ranking: str) -> DataFrame:
 def stream_daily_fluctuation(spark: SparkSession, docs_path: str, fact_store: str, ranking: str,
                              checkpoint: str, staging_root: str,
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Load rate documents as they land and keep the daily ranking current."""
+    """Load rate documents as they land and keep the daily ranking current.
+
+    The ranking must first be built with ``build_daily_ranking``; each batch
+    then re-ranks only the months it can have changed.
+    """
     def refresh(session: SparkSession, touched: list, batch_id: int) -> None:
-        refresh_daily_ranking(session, fact_store, ranking, min(touched))
+        update_daily_ranking(session, fact_store, ranking, touched)
 
     return stream_rate_facts(spark, docs_path, fact_store, checkpoint, staging_root,
                              max_files_per_trigger, after_batch=refresh)

@@ -97,7 +97,7 @@ def test_streamed_ranking_equals_the_batch_ranking(spark):
     ws = new_work_dir(spark, "test-stream-ranking")
     facts = f"{ws}/facts"
     store.create_store(read_table(spark, src, "fx_rates"), facts, store.RATES, reduce=True)
-    feeds.refresh_daily_ranking(spark, facts, f"{ws}/rank", dt.date(2020, 1, 1))
+    feeds.build_daily_ranking(spark, facts, f"{ws}/rank")
     landing = f"{ws}/landing"
     for part in land_in_parts(read_table(spark, src, "rate_docs"), ws, 2):
         part.write.mode("append").parquet(landing)
@@ -108,3 +108,33 @@ def test_streamed_ranking_equals_the_batch_ranking(spark):
     stored = current_rates(store.read_store(spark, facts, store.RATES))
     want = rows_of(daily_fluctuation(stored), ["country_id", "date", "delta_coef", "place"])
     assert got == want
+
+
+def test_backfill_re_ranks_the_next_observation_in_a_later_month(spark):
+    from decimal import Decimal
+    from ratewise.schemas import FX_RATES
+
+    def facts(rows, run):
+        return spark.createDataFrame(
+            [(c, Decimal(v), d, run, dt.datetime(2020, 4, 1, 0, 0, run)) for c, v, d in rows],
+            FX_RATES)
+
+    ws = new_work_dir(spark, "test-rerank")
+    path = f"{ws}/facts"
+    store.create_store(facts([
+        ("AAA", "1.0", dt.date(2020, 1, 30)), ("AAA", "1.1", dt.date(2020, 2, 2)),
+        ("BBB", "2.0", dt.date(2020, 1, 15)), ("BBB", "2.5", dt.date(2020, 3, 1)),
+        ("CCC", "3.0", dt.date(2020, 3, 1)), ("CCC", "3.3", dt.date(2020, 4, 1)),
+        ("AAA", "1.2", dt.date(2020, 4, 1)),
+    ], 1), path, store.RATES)
+    ranking = f"{ws}/rank"
+    feeds.build_daily_ranking(spark, path, ranking)
+    # A revision of January: BBB's next observation is on March 1st, AAA's in February.
+    revised = facts([("AAA", "0.9", dt.date(2020, 1, 30)), ("BBB", "2.4", dt.date(2020, 1, 15))], 2)
+    touched = store.upsert(spark, path, store.RATES, revised, f"{ws}/staging")
+    rewritten = feeds.update_daily_ranking(spark, path, ranking, touched)
+    assert rewritten == [dt.date(2020, 1, 1), dt.date(2020, 2, 1), dt.date(2020, 3, 1)]
+    cols = ["country_id", "date", "delta_coef", "place"]
+    got = rows_of(feeds.read_daily_ranking(spark, ranking), cols)
+    stored = current_rates(store.read_store(spark, path, store.RATES))
+    assert got == rows_of(daily_fluctuation(stored), cols)
