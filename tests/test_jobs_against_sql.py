@@ -38,3 +38,28 @@ JOBS = {
 def test_job_matches_reference_sql(spark, name, scale):
     folder = tables(scale)
     assert_same_rows(JOBS[name](spark, folder), reference_sql()[name], folder)
+
+
+def test_failure_report_matches_reference_sql_on_truncated_bodies(spark):
+    import datetime as dt
+
+    from ratewise.schemas import RATE_DOCS
+    from ratewise.session import new_work_dir
+    from ratewise.sources.tables import read_table, table_path
+    from tests.compare import TABLE_NAMES
+
+    src, folder = tables("odd"), new_work_dir(spark, "test-truncated")
+    # Made-up documents whose bodies were cut off mid-transfer.
+    cut = spark.createDataFrame([
+        (9_000_001, "fx-cut", dt.date(2022, 12, 3), dt.datetime(2022, 12, 4), 200,
+         '{"base": "USD", "rates": {"GBP": 0.8'),
+        (9_000_002, "fx-cut", dt.date(2022, 12, 4), dt.datetime(2022, 12, 5), 200, '{"rates": '),
+    ], RATE_DOCS)
+    for name in TABLE_NAMES:
+        df = read_table(spark, src, name)
+        if name == "rate_docs":
+            df = df.unionByName(cut)
+        df.write.parquet(table_path(folder, name))
+    got = jobs.load_failure_report_job(spark, folder)
+    assert got.where("feed = 'fx-cut' AND stage = 'parse'").count() == 2
+    assert_same_rows(got, reference_sql()["load_failure_report"], folder)
