@@ -10,9 +10,11 @@ stream reads it unchanged.
 Fetching is spread over executors: the rate source splits the ``feeds x
 [start, end)`` grid into input partitions of ``days_per_partition``
 consecutive days of one feed, so a multi-year backfill is many small tasks,
-and a lost task refetches only its own days.  Filters on ``feed_date`` and
-``feed`` are pushed into the source and shrink the grid before any request
-is made.
+and a lost task refetches only its own days.  The grid is fixed by the
+``feeds``, ``start`` and ``end`` options; filters are applied by Spark after
+the fetch, so the options are what bound the number of requests.  (Pushing
+filters into a Python source would narrow the grid, but the narrowed bound
+stays with the DataFrame and cuts later unfiltered reads of it short.)
 
 A failed request is a row, not an error: an HTTP error keeps its status and
 body; a connection error gives a null status and body, which every load
@@ -40,9 +42,7 @@ from dataclasses import dataclass
 
 import xxhash
 from pyspark.sql import SparkSession
-from pyspark.sql.datasource import (DataSource, DataSourceReader, EqualTo, GreaterThan,
-                                    GreaterThanOrEqual, In, InputPartition, LessThan,
-                                    LessThanOrEqual)
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from ratewise.schemas import CASE_DOCS, RATE_DOCS
 
@@ -86,10 +86,6 @@ def _date(value: str | None) -> dt.date | None:
     return dt.date.fromisoformat(value) if value else None
 
 
-def _column(f) -> str:
-    return ".".join(f.attribute)
-
-
 @dataclass
 class DayRange(InputPartition):
     """Days ``[start, end)`` of one rate feed."""
@@ -108,30 +104,6 @@ class RateFeedReader(DataSourceReader):
         self.timeout = float(options.get("timeout", DEFAULT_TIMEOUT_SECONDS))
         self.headers = json.loads(options.get("headers", "{}"))
 
-    def pushFilters(self, filters):
-        """Narrow the day range and feed list; anything else is left to Spark."""
-        for f in filters:
-            column, value = _column(f), getattr(f, "value", None)
-            if column == "feed_date" and isinstance(value, dt.date):
-                if isinstance(f, (GreaterThanOrEqual, EqualTo)):
-                    self.start = max(self.start, value)
-                if isinstance(f, GreaterThan):
-                    self.start = max(self.start, value + dt.timedelta(days=1))
-                if isinstance(f, (LessThan,)):
-                    self.end = min(self.end, value)
-                if isinstance(f, (LessThanOrEqual, EqualTo)):
-                    self.end = min(self.end, value + dt.timedelta(days=1))
-                if isinstance(f, (GreaterThanOrEqual, GreaterThan, LessThan, LessThanOrEqual,
-                                  EqualTo)):
-                    continue
-            if column == "feed" and isinstance(f, EqualTo):
-                self.feeds = [x for x in self.feeds if x == value]
-                continue
-            if column == "feed" and isinstance(f, In):
-                self.feeds = [x for x in self.feeds if x in set(value)]
-                continue
-            yield f
-
     def partitions(self):
         step = dt.timedelta(days=max(self.days_per_partition, 1))
         parts = []
@@ -221,12 +193,7 @@ class CaseFeedSource(DataSource):
 
 
 def register_feed_sources(spark: SparkSession) -> SparkSession:
-    """Make ``ratewise_rates`` and ``ratewise_cases`` available to ``spark.read.format``.
-
-    Also turns on filter pushdown into Python sources, which the rate source
-    uses to fetch only the filtered days and feeds.
-    """
-    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    """Make ``ratewise_rates`` and ``ratewise_cases`` available to ``spark.read.format``."""
     spark.dataSource.register(RateFeedSource)
     spark.dataSource.register(CaseFeedSource)
     return spark
