@@ -8,10 +8,22 @@ any join, so the joins see one row per spelling, not one per fact row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions.text import match_form
+from ratewise.schemas import CURRENCY_DIM
+
+
+def dimension_from_rows(spark: SparkSession, rows: Iterable[tuple[str | None, str | None]]) -> DataFrame:
+    """A code/country dimension from literal ``(code, country)`` pairs, repeats kept.
+
+    This seeds a new dimension; the backfills below then add what the facts
+    bring.  Write it with ``write.parquet`` to create the stored table.
+    """
+    return spark.createDataFrame(list(rows), CURRENCY_DIM)
 
 
 def _unseen(values: DataFrame, column: str, present: DataFrame, present_column: str) -> DataFrame:

@@ -63,15 +63,16 @@ def _with_month(df: DataFrame, kind: FactKind) -> DataFrame:
     return df.select(*kind.columns).withColumn("month", month_start("date"))
 
 
-def _write_months(df: DataFrame, path: str, dynamic: bool) -> None:
-    """Write month partitions; tasks take contiguous date ranges.
+def _write_months(df: DataFrame, path: str, dynamic: bool, keys: tuple[str, ...]) -> None:
+    """Write month partitions; tasks take contiguous (date, key) ranges.
 
     Range-partitioning on ``date`` first means each task writes the files of
-    one or two months instead of a file into every month, and a large month
-    is still split across many tasks, since a date holds at most one row per
-    key once the rows are reduced.
+    one or two months instead of a file into every month; the key as second
+    sort column lets a date with very many keys be split across tasks too,
+    since a reduced store holds at most one row per key and date.
     """
-    writer = df.repartitionByRange("date").write.mode("overwrite").partitionBy("month")
+    ranged = df.repartitionByRange("date", *keys)
+    writer = ranged.write.mode("overwrite").partitionBy("month")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -80,7 +81,7 @@ def _write_months(df: DataFrame, path: str, dynamic: bool) -> None:
 def create_store(facts: DataFrame, path: str, kind: FactKind, reduce: bool = False) -> None:
     """Write ``facts`` as a new month-partitioned store (reduced if asked)."""
     rows = reduce_facts(facts, kind) if reduce else facts
-    _write_months(_with_month(rows, kind), path, dynamic=False)
+    _write_months(_with_month(rows, kind), path, dynamic=False, keys=kind.keys)
 
 
 def read_store(spark: SparkSession, path: str, kind: FactKind) -> DataFrame:
@@ -90,8 +91,8 @@ def read_store(spark: SparkSession, path: str, kind: FactKind) -> DataFrame:
 
 def _replace_months(spark: SparkSession, rows: DataFrame, path: str, kind: FactKind,
                     staging: str) -> None:
-    _write_months(rows, staging, dynamic=False)
-    _write_months(read_store(spark, staging, kind), path, dynamic=True)
+    _write_months(rows, staging, dynamic=False, keys=kind.keys)
+    _write_months(read_store(spark, staging, kind), path, dynamic=True, keys=kind.keys)
 
 
 def upsert(spark: SparkSession, path: str, kind: FactKind, new_rows: DataFrame,

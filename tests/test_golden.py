@@ -63,6 +63,14 @@ def test_backfills_add_unseen_codes_and_countries_once(spark):
     assert dimension.backfill_countries(dim3, cases_df(spark)).count() == 0
 
 
+def test_seeded_dimension_keeps_repeats_and_feeds_the_backfills(spark):
+    seed = [("GBP", "United Kingdom"), ("KRW", "Korea"), ("KRW", "Korea"), (None, "Nowhere")]
+    dim = dimension.dimension_from_rows(spark, seed)
+    assert sorted(map(tuple, dim.collect()), key=str) == sorted(seed, key=str)
+    codes = dimension.backfill_codes(dim, fact_rows(spark))
+    assert as_set(codes, "cur_id") == {("USD",), ("BTC",), ("ZZZ",)}
+
+
 def test_missing_dates_sees_gaps_only_inside_the_calendar(spark):
     cal = build_calendar(spark, "2020-01-01", "2020-12-31")
     got = quality.missing_dates(fact_rows(spark), cal, dt.date(2020, 3, 10))
