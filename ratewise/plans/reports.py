@@ -65,6 +65,13 @@ def rates_with_active_cases_report(spark: SparkSession, tables: str) -> DataFram
     return enrich.rates_with_active_cases(_rates(spark, tables), dim, _counts(spark, tables))
 
 
+def rate_case_correlation_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per code, how closely its rate follows its country's active case count."""
+    dim = read_table(spark, tables, "currency_dim")
+    enriched = enrich.rates_with_active_cases(_rates(spark, tables), dim, _counts(spark, tables))
+    return enrich.rate_case_correlation(enriched)
+
+
 def weekly_active_cases_report(spark: SparkSession, tables: str) -> DataFrame:
     rates = _rates(spark, tables)
     dim = read_table(spark, tables, "currency_dim")
