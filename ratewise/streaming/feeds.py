@@ -159,7 +159,8 @@ def _write_by_month(df: DataFrame, path: str) -> None:
        .partitionBy("month").parquet(path))
 
 
-def _current_months(spark: SparkSession, fact_store: str, months: list | None) -> DataFrame:
+def current_rates_of_months(spark: SparkSession, fact_store: str, months: list | None) -> DataFrame:
+    """Current rates of the given months of a store (all months for ``None``); the scan is pruned."""
     stored = store.read_store(spark, fact_store, store.RATES)
     if months is not None:
         stored = stored.where(F.col("month").isin(months))
@@ -168,7 +169,7 @@ def _current_months(spark: SparkSession, fact_store: str, months: list | None) -
 
 def build_daily_ranking(spark: SparkSession, fact_store: str, ranking: str) -> None:
     """Compute the daily fluctuation ranking and its seed summary from the whole store."""
-    rates = _current_months(spark, fact_store, None)
+    rates = current_rates_of_months(spark, fact_store, None)
     _write_by_month(monthly_last_observations(rates), last_seen_path(ranking))
     _write_by_month(daily_fluctuation(rates).withColumn("month", month_start("date")), ranking)
 
@@ -198,7 +199,7 @@ def update_daily_ranking(spark: SparkSession, fact_store: str, ranking: str, tou
     code's last observation before it, taken from the summary, so earlier
     history is never rescanned and untouched months keep their ranking.
     """
-    _write_by_month(monthly_last_observations(_current_months(spark, fact_store, touched)),
+    _write_by_month(monthly_last_observations(current_rates_of_months(spark, fact_store, touched)),
                     last_seen_path(ranking))
     months = months_to_rerank(spark, ranking, touched)
     summary = spark.read.schema(LAST_SEEN).parquet(last_seen_path(ranking))
@@ -206,7 +207,7 @@ def update_daily_ranking(spark: SparkSession, fact_store: str, ranking: str, tou
     seeds = (summary.join(F.broadcast(wanted), F.col("month") < F.col("rerank"))
              .groupBy("country_id", "rerank").agg(F.max(F.struct("date", "value")).alias("_l"))
              .select("country_id", F.col("_l.value").alias("value"), F.col("_l.date").alias("date")))
-    rows = _current_months(spark, fact_store, months).unionByName(seeds) \
+    rows = current_rates_of_months(spark, fact_store, months).unionByName(seeds) \
         .dropDuplicates(["country_id", "date"])
     ranked = daily_fluctuation(rows).withColumn("month", month_start("date")) \
         .where(F.col("month").isin(months))

@@ -138,3 +138,17 @@ def test_backfill_re_ranks_the_next_observation_in_a_later_month(spark):
     got = rows_of(feeds.read_daily_ranking(spark, ranking), cols)
     stored = current_rates(store.read_store(spark, path, store.RATES))
     assert got == rows_of(daily_fluctuation(stored), cols)
+
+
+def test_a_rerank_reads_only_the_months_it_rewrites(spark):
+    import contextlib
+    import io
+
+    ws = new_work_dir(spark, "test-rerank-plan")
+    path = f"{ws}/facts"
+    store.create_store(read_table(spark, tables("odd"), "fx_rates"), path, store.RATES, reduce=True)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        feeds.current_rates_of_months(spark, path, [dt.date(2022, 12, 1)]).explain(mode="formatted")
+    scan = [line for line in out.getvalue().splitlines() if line.startswith("PartitionFilters")]
+    assert scan and "month" in scan[0] and "2022-12-01" in scan[0]
