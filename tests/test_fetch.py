@@ -79,3 +79,33 @@ def test_case_url_matches_the_request_table(spark):
     table_url = requests.case_requests(case_docs, "https://x.invalid/Daily").first().url
     assert table_url == case_url("https://x.invalid/Daily", "cases-a", dt.date(2022, 11, 29))
     assert urllib.parse.urlsplit(table_url).query.startswith("feed=cases-a&where=")
+
+
+def test_fetched_documents_parse_like_the_landed_ones(spark):
+    from pyspark.sql import Window
+
+    from ratewise.sources.documents import rate_rows
+    from ratewise.sources.tables import read_table
+    from tests.conftest import tables
+
+    root = new_work_dir(spark, "test-fetch-round-trip")
+    docs = read_table(spark, tables("odd"), "rate_docs")
+    newest = Window.partitionBy("feed", "feed_date").orderBy(F.col("fetched_at").desc(),
+                                                             F.col("fetch_id").desc())
+    served = docs.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n")
+    for r in served.where((F.col("status") == 200) & F.col("body").isNotNull()).collect():
+        _write(f"{root}/{r.feed}/{r.feed_date.isoformat()}.json", r.body)
+    lo, hi = docs.agg(F.min("feed_date"), F.max("feed_date")).first()
+    feeds = ",".join(sorted(r.feed for r in docs.select("feed").distinct().collect()))
+    register_feed_sources(spark)
+    fetched = (spark.read.format("ratewise_rates")
+               .option("url_template", f"file://{root}/{{feed}}/{{date}}.json")
+               .option("feeds", feeds).option("start", lo.isoformat())
+               .option("end", (hi + dt.timedelta(days=1)).isoformat()).load())
+
+    def parsed(df):
+        rows = rate_rows(df).select("country_id", "value", "date").collect()
+        return sorted((tuple(r) for r in rows), key=lambda r: tuple((v is None, str(v)) for v in r))
+
+    assert parsed(fetched) == parsed(served)
+    assert len(parsed(fetched)) > 0
