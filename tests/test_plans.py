@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -49,3 +50,25 @@ def test_document_window_filters_reach_the_scan(spark):
 def test_hot_keys_are_combined_before_the_shuffle(spark):
     text = plan_text(reports.weekly_fluctuation_report(spark, tables("sf0.001")))
     assert "partial_max(struct(loaded_at" in text
+
+
+# Volume anomalies compare each loaded date with the 30 loaded dates before
+# it; the window runs over one row per loaded date, so it has no key to split on.
+UNKEYED_WINDOW_ALLOWED = {"volume_anomaly_dates"}
+
+
+def unkeyed_windows(text: str) -> list[str]:
+    """Window specs whose first part is an ordering or a frame, i.e. with no partition key."""
+    specs = re.findall(r"windowspecdefinition\(([^,)]*)", text)
+    return [s for s in specs
+            if s.startswith("specifiedwindowframe") or " ASC" in s or " DESC" in s]
+
+
+@pytest.mark.parametrize("name", sorted({**REPORTS, **DOCUMENT_JOBS}))
+def test_every_window_partitions_by_a_key(spark, name):
+    job = {**REPORTS, **DOCUMENT_JOBS}[name]
+    found = unkeyed_windows(plan_text(job(spark, tables("sf0.001"))))
+    if name in UNKEYED_WINDOW_ALLOWED:
+        assert found
+    else:
+        assert not found, (name, found)
