@@ -22,6 +22,12 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def week_start(d) -> Column:
+    """The Sunday on or before the date: a week key that runs on across year ends."""
+    d = _col(d)
+    return F.date_sub(d, F.dayofweek(d) - 1)
+
+
 def week_of_year(d) -> Column:
     """Sunday-based week number 0-53."""
     d = _col(d)

@@ -72,6 +72,14 @@ def rate_case_correlation_report(spark: SparkSession, tables: str) -> DataFrame:
     return enrich.rate_case_correlation(enriched)
 
 
+def weekly_rate_case_lag_report(spark: SparkSession, tables: str, max_lag: int = 4) -> DataFrame:
+    """Per code, whether its weekly rate moves follow earlier changes in its country's cases."""
+    rates = _rates(spark, tables)
+    dim = read_table(spark, tables, "currency_dim")
+    enriched = enrich.rates_with_active_cases(rates, dim, _counts(spark, tables))
+    return enrich.rate_case_lag_correlation(rates, enriched, max_lag)
+
+
 def weekly_active_cases_report(spark: SparkSession, tables: str) -> DataFrame:
     rates = _rates(spark, tables)
     dim = read_table(spark, tables, "currency_dim")
