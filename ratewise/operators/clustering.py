@@ -29,9 +29,12 @@ def movement_vectors(rates: DataFrame, key: str = "country_id") -> DataFrame:
               .groupBy(key, "_slot")
               .agg(safe_divide(F.max(v) - F.min(v), F.sum(v).cast("double") / F.count(v))
                    .alias("_coef"))
-              .where(F.col("_coef").isNotNull()))
+              .where(F.col("_coef").isNotNull())
+              .cache())
     # The slot range is two numbers; they are fetched once so that the
-    # vector length is a constant inside the array expressions below.
+    # vector length is a constant inside the array expressions below.  The
+    # weekly table (one row per key and week) is cached, so the fact
+    # reduction behind it runs once for the range and the vectors.
     lo, hi = weekly.agg(F.min("_slot"), F.max("_slot")).first()
     if lo is None:
         lo = hi = 0
