@@ -79,18 +79,21 @@ def parse_case_documents_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def screen_case_names_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Every name the case feed sent: kept, repaired or dropped, with reason and record count."""
     prepare_session(spark)
     return audit.screen_names(read_table(spark, tables, "case_docs"))
 
 
 def successful_rate_prefix_job(spark: SparkSession, tables: str, start=FEED_START,
                                end=FEED_AS_OF) -> DataFrame:
+    """Per rate feed, how many days a day-by-day load gets through before its first failed day."""
     prepare_session(spark)
     return audit.successful_prefix(read_table(spark, tables, "rate_docs"), start, end)
 
 
 def build_feed_requests_job(spark: SparkSession, tables: str, start=FEED_START,
                             end=FEED_AS_OF) -> DataFrame:
+    """URLs to fetch: one per rate feed and day, one per case feed and start date."""
     prepare_session(spark)
     return requests.feed_requests(read_table(spark, tables, "rate_docs"),
                                   read_table(spark, tables, "case_docs"), start, end)
@@ -109,6 +112,7 @@ def load_failure_report_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def load_rate_feed_job(spark: SparkSession, tables: str, start=FEED_START,
                        as_of=FEED_AS_OF) -> DataFrame:
+    """Load the window's rate documents into a month store; a feed stops at its first failed day."""
     ws = _start(spark, "load-rate-feed")
     facts = _adopt(spark, tables, ws, store.RATES)
     loads.load_rate_feed(spark, read_table(spark, tables, "rate_docs"), facts, start, as_of,
@@ -117,6 +121,7 @@ def load_rate_feed_job(spark: SparkSession, tables: str, start=FEED_START,
 
 
 def load_case_feed_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Load screened case records into a month-partitioned store and record the rejected ones."""
     ws = _start(spark, "load-case-feed")
     facts = _adopt(spark, tables, ws, store.COUNTS)
     loads.load_case_feed(spark, read_table(spark, tables, "case_docs"), facts, ws("staging"),
@@ -133,6 +138,7 @@ def reconcile_rate_loads_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def reconcile_case_loads_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Adopt the raw case facts, then collapse repeated loads month by month."""
     ws = _start(spark, "reconcile-cases")
     facts = _adopt(spark, tables, ws, store.COUNTS, reduce=False)
     store.reconcile(spark, facts, store.COUNTS, ws("staging"))
@@ -141,6 +147,7 @@ def reconcile_case_loads_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def backfill_rates_from_date_job(spark: SparkSession, tables: str, start=BACKFILL_START) -> DataFrame:
+    """Load every good rate fetch from a start date, one month at a time, resuming after a stop."""
     ws = _start(spark, "backfill-rates")
     facts = _adopt(spark, tables, ws, store.RATES)
     loads.backfill_rates_from_date(spark, read_table(spark, tables, "rate_docs"), facts, start,
@@ -151,6 +158,7 @@ def backfill_rates_from_date_job(spark: SparkSession, tables: str, start=BACKFIL
 # Streams ----------------------------------------------------------------------
 
 def stream_rate_feed_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream landed rate documents into the rate store, upserting each micro-batch."""
     ws = _start(spark, "stream-rates")
     facts = _adopt(spark, tables, ws, store.RATES)
     feeds.stream_rate_facts(spark, table_path(tables, "rate_docs"), facts, ws("checkpoint"),
@@ -159,6 +167,7 @@ def stream_rate_feed_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_case_revisions_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream case documents into the case store; late and revised counts win by load time."""
     ws = _start(spark, "stream-cases")
     facts = _adopt(spark, tables, ws, store.COUNTS)
     feeds.stream_case_facts(spark, table_path(tables, "case_docs"), facts, ws("checkpoint"),
@@ -167,6 +176,7 @@ def stream_case_revisions_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_rows_per_date_job(spark: SparkSession, tables: str) -> DataFrame:
+    """A running count of rate entries and good fetches per requested day as documents stream in."""
     ws = _start(spark, "stream-volume")
     feeds.stream_rows_per_date(spark, table_path(tables, "rate_docs"), ws("volume"),
                                ws("checkpoint"))
@@ -174,6 +184,7 @@ def stream_rows_per_date_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_load_failures_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream failed fetches and rejected records of both feeds into an audit table."""
     ws = _start(spark, "stream-failures")
     for kind, name in (("rate", "rate_docs"), ("case", "case_docs")):
         feeds.stream_failures(spark, table_path(tables, name), kind, ws("audit"),
@@ -182,6 +193,7 @@ def stream_load_failures_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_daily_fluctuation_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Keep the daily fluctuation ranking current while rate documents stream in."""
     ws = _start(spark, "stream-ranking")
     facts = _adopt(spark, tables, ws, store.RATES)
     feeds.build_daily_ranking(spark, facts, ws("ranking"))
@@ -193,6 +205,7 @@ def stream_daily_fluctuation_job(spark: SparkSession, tables: str) -> DataFrame:
 # Staging and relational round trip ------------------------------------------
 
 def stage_and_bulk_load_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Stage the rate facts as headerless CSV, then bulk-load the file into a typed table."""
     ws = _start(spark, "stage-load")
     staging.stage_csv(read_table(spark, tables, "fx_rates"), ws("staged"))
     return staging.bulk_load(spark, ws("staged"), ws("loaded"))
@@ -235,6 +248,7 @@ def maintain_dimension(spark: SparkSession, dim_path: str, fx_rates: DataFrame,
 
 
 def maintain_currency_dim_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Store the dimension, then add unseen fact codes and unseen case countries once each."""
     ws = _start(spark, "dimension")
     read_table(spark, tables, "currency_dim").write.parquet(ws("currency_dim"))
     maintain_dimension(spark, ws("currency_dim"), read_table(spark, tables, "fx_rates"),
@@ -266,6 +280,7 @@ def append_monitoring(lines: DataFrame, path: str, run_date) -> DataFrame:
 
 
 def monitor_fact_loads_job(spark: SparkSession, tables: str, as_of=HEALTH_AS_OF) -> DataFrame:
+    """Append one health line per fact table to the monitoring table and return them."""
     ws = _start(spark, "monitor")
     facts = {"fx_rates": read_table(spark, tables, "fx_rates"),
              "covid_counts": read_table(spark, tables, "covid_counts")}
@@ -319,6 +334,7 @@ def nightly_refresh(spark: SparkSession, rate_docs: DataFrame, case_docs: DataFr
 
 def nightly_refresh_job(spark: SparkSession, tables: str, start=FEED_START,
                         as_of=FEED_AS_OF) -> DataFrame:
+    """Load both feeds, maintain the dimension, extend the calendar, log a health line per fact."""
     ws = _start(spark, "nightly")
     rate_store = _adopt(spark, tables, ws, store.RATES)
     case_store = _adopt(spark, tables, ws, store.COUNTS)
@@ -354,6 +370,7 @@ def templated_sql_job(spark: SparkSession, tables: str, table: str = "rates", da
 
 def chart_series_request_job(spark: SparkSession, tables: str, argument: str | None = None,
                              days: int = 30) -> DataFrame:
+    """The chart entry point: the argument picks the average or count series, one code, or SQL."""
     prepare_session(spark)
     views.register_report_views(spark, read_table(spark, tables, "fx_rates"),
                                 read_table(spark, tables, "currency_dim"),
