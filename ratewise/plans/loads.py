@@ -17,10 +17,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ratewise.operators.current import newest_per_key
 from ratewise.plans import store
 from ratewise.plans.audit import first_failed_days
 from ratewise.sources.documents import (as_count_rows, as_fact_rows, case_records, rate_value,
@@ -49,10 +50,12 @@ def chosen_rate_documents(rate_docs: DataFrame, start, as_of) -> tuple[DataFrame
     start, as_of = _as_date(start), _as_date(as_of)
     window = rate_docs.where((F.col("feed_date") >= F.lit(start)) & (F.col("feed_date") < F.lit(as_of)))
     parsed = with_rate_payload(window)
-    latest = Window.partitionBy("feed", "feed_date").orderBy(
-        F.col("good").desc(), F.col("fetched_at").desc(), F.col("fetch_id").desc())
-    chosen = (parsed.withColumn("_rn", F.row_number().over(latest))
-              .where((F.col("_rn") == 1) & F.col("good")).drop("_rn"))
+    # The greatest (good, fetched_at, fetch_id) per feed and day is its latest
+    # good fetch if it has one; as an aggregate, repeated fetches of one day
+    # are combined map-side instead of gathered in one window partition.
+    best = newest_per_key(parsed, ["feed", "feed_date"], ["good", "fetched_at", "fetch_id"],
+                          ["good", "fetched_at", "fetch_id", "entries"])
+    chosen = best.where(F.col("good"))
     feeds = rate_docs.select("feed").distinct()
     stops = first_failed_days(feeds, chosen.select("feed", F.col("feed_date").alias("day")),
                               start, as_of)
