@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,8 +86,13 @@ def create_store(facts: DataFrame, path: str, kind: FactKind, reduce: bool = Fal
 
 
 def read_store(spark: SparkSession, path: str, kind: FactKind) -> DataFrame:
-    """The stored facts, with the ``month`` partition column."""
-    return spark.read.schema(kind.stored_schema).parquet(path)
+    """The stored facts, with the ``month`` partition column; empty before the first write."""
+    try:
+        return spark.read.schema(kind.stored_schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], kind.stored_schema)
 
 
 def _replace_months(spark: SparkSession, rows: DataFrame, path: str, kind: FactKind,

@@ -121,3 +121,16 @@ def test_store_readers_see_only_the_fact_columns_plus_month(spark):
     df = store.read_store(spark, f"{path}/f", store.RATES)
     assert df.columns == [f.name for f in FX_RATES.fields] + ["month"]
     assert df.where(F.col("month") == dt.date(2021, 1, 1)).count() == 1
+
+
+def test_the_first_upsert_creates_the_store(spark):
+    ws = new_work_dir(spark, "test-fresh-store")
+    rows = spark.createDataFrame(
+        [("AAA", Decimal("1.5"), dt.date(2020, 1, 2), 1, dt.datetime(2020, 1, 3)),
+         ("AAA", Decimal("1.6"), dt.date(2020, 1, 2), 2, dt.datetime(2020, 1, 4))], FX_RATES)
+    assert store.read_store(spark, f"{ws}/facts", store.RATES).count() == 0
+    touched = store.upsert(spark, f"{ws}/facts", store.RATES, rows, f"{ws}/staging")
+    assert touched == [dt.date(2020, 1, 1)]
+    stored = store.read_store(spark, f"{ws}/facts", store.RATES).collect()
+    got = [(r.country_id, r.value, r.run_id) for r in stored]
+    assert got == [("AAA", Decimal("1.6"), 2)]
