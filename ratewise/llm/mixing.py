@@ -87,7 +87,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: f
     copies = F.col("whole") + F.when(F.col("drawn"), 1).otherwise(0)
     return (planned.join(drawn.withColumn("drawn", F.lit(True)), "row", "left")
             .select("doc_id", "size", "source_size", "target", copies.alias("copies"),
-                    (F.col("size") * copies).alias("taken"), "source", "row"))
+                    (F.col("size") * copies).alias("taken")))
 
 
 def _by_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
