@@ -164,6 +164,8 @@ def recurring_paragraphs(blocks: DataFrame, bands: int, shards: int) -> DataFram
                                          for a in sorted(row.answers, key=lambda a: a["shard"])]).astype(bool)
                 recurs = (shared | (uses > 1))[place].reshape(-1, bands)
                 chosen = np.flatnonzero(recurs.any(axis=1))
+                if not len(chosen):
+                    continue
                 sizes, keys = np.frombuffer(row.sizes, "i4"), keys[place].reshape(-1, bands).view(np.int64)
                 ends, shingles = np.cumsum(sizes), np.frombuffer(row.shingles, "u4")
                 own = [np.sort(shingles[ends[i] - sizes[i]:ends[i]]).tobytes() for i in chosen]
