@@ -22,20 +22,20 @@ STROKED_LETTERS = {"ø": "o", "đ": "d", "ħ": "h", "ł": "l", "ŧ": "t", "ƀ":
 
 
 def _accent_table() -> tuple[str, str]:
-    """Lower-case Latin letters U+00C0-U+024F that decompose to an ASCII base."""
-    src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
+    """Every lower-case letter that Unicode decomposes, its base letter, then the marks.
+
+    ``translate`` drops the characters that have no counterpart, here the combining
+    marks of accents that a text spells as characters of their own.
+    """
+    letters, marks = dict(STROKED_LETTERS), []
+    for cp in range(0x00C0, 0x10000):
         ch = chr(cp)
-        if ch.lower() != ch:
-            continue
-        base = unicodedata.normalize("NFD", ch)[0]
-        if base != ch and base.isascii() and base.isalpha():
-            src.append(ch)
-            dst.append(base)
-    for ch, base in STROKED_LETTERS.items():
-        src.append(ch)
-        dst.append(base)
-    return "".join(src), "".join(dst)
+        base = unicodedata.normalize("NFD", ch)
+        if unicodedata.category(ch) == "Mn" and cp < 0x0370:
+            marks.append(ch)
+        elif ch.lower() == ch and len(base) > 1 and base[0].isalpha() and all(map(unicodedata.combining, base[1:])):
+            letters[ch] = letters.get(base[0], base[0])
+    return "".join(letters) + "".join(marks), "".join(letters.values())
 
 
 ACCENTED, BASE_LETTERS = _accent_table()
@@ -56,4 +56,5 @@ def python_match_form(text: str | None) -> str | None:
     if text is None:
         return None
     lowered = text.rstrip(" ").lower()
-    return lowered.translate(str.maketrans(ACCENTED, BASE_LETTERS))
+    return lowered.translate(str.maketrans(ACCENTED[:len(BASE_LETTERS)], BASE_LETTERS,
+                                           ACCENTED[len(BASE_LETTERS):]))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.calendar import week_of_year
 from ratewise.functions.numeric import safe_divide
+from ratewise.session import new_work_dir
 
 WEEK_SLOTS = 54
 
@@ -29,12 +30,14 @@ def movement_vectors(rates: DataFrame, key: str = "country_id") -> DataFrame:
               .groupBy(key, "_slot")
               .agg(safe_divide(F.max(v) - F.min(v), F.sum(v).cast("double") / F.count(v))
                    .alias("_coef"))
-              .where(F.col("_coef").isNotNull())
-              .cache())
+              .where(F.col("_coef").isNotNull()))
+    path = f"{new_work_dir(rates.sparkSession, 'weekly-movement')}/weekly"
+    weekly.write.parquet(path)
+    weekly = rates.sparkSession.read.schema(weekly.schema).parquet(path)
     # The slot range is two numbers; they are fetched once so that the
     # vector length is a constant inside the array expressions below.  The
-    # weekly table (one row per key and week) is cached, so the fact
-    # reduction behind it runs once for the range and the vectors.
+    # weekly table (one row per key and week) is a stored work table, so the
+    # fact reduction behind it runs once for the range, the vectors and k-means.
     lo, hi = weekly.agg(F.min("_slot"), F.max("_slot")).first()
     if lo is None:
         lo = hi = 0
@@ -55,7 +58,9 @@ def movement_vectors(rates: DataFrame, key: str = "country_id") -> DataFrame:
 def cluster_movement(rates: DataFrame, k: int = 8, seed: int = 7,
                      key: str = "country_id") -> DataFrame:
     """Cluster label per key; codes in one cluster move alike week to week."""
-    vectors = movement_vectors(rates, key).cache()
+    vectors = movement_vectors(rates, key)
+    if vectors.isEmpty():
+        return rates.select(key, F.lit(0).alias("cluster"), F.lit(0).cast("bigint").alias("weeks")).limit(0)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
     out = model.transform(vectors)
     return out.select(key, F.col("cluster").cast("int"), F.col("weeks").cast("bigint"))

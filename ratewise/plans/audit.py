@@ -25,7 +25,7 @@ def _as_date(d) -> dt.date:
 def _fetch_message() -> F.Column:
     status = F.coalesce(F.col("status").cast("string"), F.lit("none"))
     return F.when(F.col("body").isNull(), F.concat(F.lit("status "), status, F.lit(", no body"))) \
-        .otherwise(F.concat(F.lit("status "), status, F.lit(": "), F.substring("body", 1, 200)))
+        .otherwise(F.concat(F.lit("status "), status, F.lit(": "), F.col("body")))
 
 
 def rate_failures(rate_docs: DataFrame) -> DataFrame:
@@ -95,15 +95,16 @@ def good_days(rate_docs: DataFrame, start, end) -> DataFrame:
             .select("feed", F.col("feed_date").alias("day")).distinct())
 
 
+def failed_days(feeds: DataFrame, good: DataFrame, start, end) -> DataFrame:
+    """Every (feed, day) of the window ``[start, end)`` without a good fetch."""
+    start, last = _as_date(start), _as_date(end) - dt.timedelta(days=1)
+    days = F.sequence(F.lit(start), F.lit(last)) if start <= last else F.array().cast("array<date>")
+    return feeds.select("feed", F.explode(days).alias("day")).join(good, ["feed", "day"], "left_anti")
+
+
 def first_failed_days(feeds: DataFrame, good: DataFrame, start, end) -> DataFrame:
     """Per feed, the first window day without a good fetch (null when none failed)."""
-    start, end = _as_date(start), _as_date(end)
-    last = end - dt.timedelta(days=1)
-    if start > last:
-        return feeds.withColumn("first_failed", F.lit(None).cast("date"))
-    grid = feeds.select("feed", F.explode(F.sequence(F.lit(start), F.lit(last))).alias("day"))
-    missing = grid.join(good, ["feed", "day"], "left_anti")
-    first = missing.groupBy("feed").agg(F.min("day").alias("first_failed"))
+    first = failed_days(feeds, good, start, end).groupBy("feed").agg(F.min("day").alias("first_failed"))
     return feeds.join(first, "feed", "left")
 
 

@@ -133,7 +133,7 @@ def reconcile_rate_loads_job(spark: SparkSession, tables: str) -> DataFrame:
     """Adopt the raw rate facts, then collapse repeated loads month by month."""
     ws = _start(spark, "reconcile-rates")
     facts = _adopt(spark, tables, ws, store.RATES, reduce=False)
-    store.reconcile(spark, facts, store.RATES, ws("staging"))
+    store.reconcile(spark, facts, store.RATES)
     return _stored(spark, facts, store.RATES, ["country_id", "value", "date", "run_id", "loaded_at"])
 
 
@@ -141,7 +141,7 @@ def reconcile_case_loads_job(spark: SparkSession, tables: str) -> DataFrame:
     """Adopt the raw case facts, then collapse repeated loads month by month."""
     ws = _start(spark, "reconcile-cases")
     facts = _adopt(spark, tables, ws, store.COUNTS, reduce=False)
-    store.reconcile(spark, facts, store.COUNTS, ws("staging"))
+    store.reconcile(spark, facts, store.COUNTS)
     return _stored(spark, facts, store.COUNTS,
                    ["country_name", "confirmed", "deaths", "recovered", "date", "run_id", "loaded_at"])
 
@@ -275,7 +275,9 @@ def health_lines(facts: dict, cal: DataFrame, as_of) -> DataFrame:
 
 
 def append_monitoring(lines: DataFrame, path: str, run_date) -> DataFrame:
-    lines.withColumn("run_date", F.lit(run_date)).write.mode("append").parquet(path)
+    """Store one run date's health lines; a rerun replaces them."""
+    (lines.withColumn("run_date", F.lit(run_date)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path))
     return lines.sparkSession.read.parquet(path).where(F.col("run_date") == F.lit(run_date))
 
 
@@ -318,18 +320,19 @@ def nightly_refresh(spark: SparkSession, rate_docs: DataFrame, case_docs: DataFr
         ("calendar", lambda: calendar.extend_stored_calendar(
             spark, calendar_path, calendar.REPORT_CALENDAR_START, as_of - dt.timedelta(days=1),
             f"{work}/staging/calendar")),
+        ("health", lambda: append_monitoring(health_lines(
+            {"fx_rates": store.read_store(spark, rate_store, store.RATES).drop("month"),
+             "covid_counts": store.read_store(spark, case_store, store.COUNTS).drop("month")},
+            calendar.read_calendar(spark, calendar_path), as_of), monitoring, as_of)),
     ]
     for step, run in plan:
         try:
             result = run()
         except Exception as exc:
-            record(step, "failed", str(exc)[:500])
+            record(step, "failed", str(exc))
             raise StepFailed(f"nightly refresh stopped at {step}") from exc
-        record(step, "ok", str(result)[:500])
-    facts = {"fx_rates": store.read_store(spark, rate_store, store.RATES).drop("month"),
-             "covid_counts": store.read_store(spark, case_store, store.COUNTS).drop("month")}
-    lines = health_lines(facts, calendar.read_calendar(spark, calendar_path), as_of)
-    return append_monitoring(lines, monitoring, as_of)
+        record(step, "ok", str(result))
+    return result
 
 
 def nightly_refresh_job(spark: SparkSession, tables: str, start=FEED_START,

@@ -17,25 +17,17 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratewise.operators.current import newest_per_key
 from ratewise.plans import store
-from ratewise.plans.audit import first_failed_days
-from ratewise.sources.documents import (as_count_rows, as_fact_rows, case_records, rate_value,
+from ratewise.plans.audit import failed_days, first_failed_days, good_days
+from ratewise.sources.documents import (as_count_rows, as_fact_rows, case_records,
                                         with_rate_payload)
 
-FAILURE_SCHEMA = T.StructType([
-    T.StructField("feed", T.StringType()),
-    T.StructField("day", T.DateType()),
-    T.StructField("stage", T.StringType()),
-    T.StructField("message", T.StringType()),
-    T.StructField("recorded_at", T.TimestampType()),
-])
-
-
 def _as_date(d) -> dt.date:
     return dt.date.fromisoformat(d) if isinstance(d, str) else d
 
@@ -66,16 +58,24 @@ def chosen_rate_documents(rate_docs: DataFrame, start, as_of) -> tuple[DataFrame
 
 def documents_to_rate_rows(documents: DataFrame) -> DataFrame:
     """Fact rows (country_id, value, date, run_id, loaded_at) of parsed rate documents."""
-    flat = documents.select("fetch_id", "feed", "feed_date", "fetched_at", F.inline("entries"))
-    rows = flat.select("fetch_id", "feed", F.col("key").alias("country_id"),
-                       rate_value(F.col("value")).alias("value"),
+    flat = documents.select("fetch_id", "feed", "feed_date", "fetched_at",
+                            F.inline_outer("entries")).where(F.col("key").isNotNull())
+    rows = flat.select("fetch_id", "feed", F.col("key").alias("country_id"), "value",
                        F.col("feed_date").alias("date"), "fetched_at")
     return as_fact_rows(rows)
 
 
-def append_failures(spark: SparkSession, path: str, rows: DataFrame) -> None:
-    rows.withColumn("recorded_at", F.current_timestamp()).select(
-        *[f.name for f in FAILURE_SCHEMA.fields]).write.mode("append").parquet(path)
+def append_new(spark: SparkSession, path: str, rows: DataFrame, keys: list[str]) -> None:
+    """Append the rows whose keys the table lacks, so that a rerun adds nothing."""
+    rows = rows.withColumn("recorded_at", F.current_timestamp())
+    try:
+        known = spark.read.schema(rows.schema).parquet(path).select(*keys).distinct()
+        rows = rows.alias("r").join(known.alias("k"), [F.col(f"r.{k}").eqNullSafe(F.col(f"k.{k}")) for k in keys],
+                                    "left_anti")
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+    rows.write.mode("append").parquet(path)
 
 
 def load_rate_feed(spark: SparkSession, rate_docs: DataFrame, fact_store: str, start, as_of,
@@ -83,10 +83,13 @@ def load_rate_feed(spark: SparkSession, rate_docs: DataFrame, fact_store: str, s
     """Load the window's rate documents into the store; returns touched months."""
     documents, stops = chosen_rate_documents(rate_docs, start, as_of)
     touched = store.upsert(spark, fact_store, store.RATES, documents_to_rate_rows(documents), staging)
-    failed = stops.where(F.col("first_failed").isNotNull()).select(
-        "feed", F.col("first_failed").alias("day"), F.lit("stopped").alias("stage"),
-        F.lit("no good fetch for this day; the feed's later days were not loaded").alias("message"))
-    append_failures(spark, failures, failed)
+    failed = failed_days(stops.select("feed"), good_days(rate_docs, start, as_of), start, as_of)
+    stopped = failed.join(stops, "feed").select(
+        "feed", "day", F.when(F.col("day") == F.col("first_failed"), "stopped").otherwise("failed").alias("stage"),
+        F.when(F.col("day") == F.col("first_failed"),
+               "no good fetch for this day; the feed's later days were not loaded")
+        .otherwise("no good fetch for this day").alias("message"))
+    append_new(spark, failures, stopped, ["feed", "day"])
     return touched
 
 
@@ -96,10 +99,8 @@ def load_case_feed(spark: SparkSession, case_docs: DataFrame, fact_store: str, s
     records = case_records(case_docs)
     kept = records.where(F.col("reason").isNull())
     touched = store.upsert(spark, fact_store, store.COUNTS, as_count_rows(kept), staging)
-    (records.where(F.col("reason").isNotNull())
-        .select("fetch_id", "feed", "since", "raw_name", "reason",
-                F.current_timestamp().alias("recorded_at"))
-        .write.mode("append").parquet(rejects))
+    append_new(spark, rejects, records.where(F.col("reason").isNotNull()).select(
+        "fetch_id", "feed", "since", "raw_name", "reason"), ["fetch_id"])
     return touched
 
 

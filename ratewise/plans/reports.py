@@ -32,9 +32,15 @@ def _counts(spark: SparkSession, tables: str) -> DataFrame:
     return current_counts(read_table(spark, tables, "covid_counts"))
 
 
+def _as_view(report: DataFrame, name: str) -> DataFrame:
+    """Leave the report behind as a named view for SQL users."""
+    report.createOrReplaceTempView(name)
+    return report
+
+
 def weekly_fluctuation_report(spark: SparkSession, tables: str) -> DataFrame:
     """Currencies ranked by weekly spread over mean, years merged."""
-    return fluctuation.weekly_fluctuation(_rates(spark, tables))
+    return _as_view(fluctuation.weekly_fluctuation(_rates(spark, tables)), "weekly_fluctuation")
 
 
 def weekly_fluctuation_by_year_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -44,7 +50,7 @@ def weekly_fluctuation_by_year_report(spark: SparkSession, tables: str) -> DataF
 
 def daily_fluctuation_report(spark: SparkSession, tables: str) -> DataFrame:
     """Currencies ranked each day by the change from their previous observation."""
-    return fluctuation.daily_fluctuation(_rates(spark, tables))
+    return _as_view(fluctuation.daily_fluctuation(_rates(spark, tables)), "daily_fluctuation")
 
 
 def daily_top_movers_report(spark: SparkSession, tables: str, top: int = 3) -> DataFrame:
@@ -65,7 +71,8 @@ def coefficient_percentiles_report(spark: SparkSession, tables: str) -> DataFram
 def rates_with_active_cases_report(spark: SparkSession, tables: str) -> DataFrame:
     """Every current rate with its country's active cases on the same day."""
     dim = read_table(spark, tables, "currency_dim")
-    return enrich.rates_with_active_cases(_rates(spark, tables), dim, _counts(spark, tables))
+    return _as_view(enrich.rates_with_active_cases(_rates(spark, tables), dim, _counts(spark, tables)),
+                    "rates_with_active_cases")
 
 
 def rate_case_correlation_report(spark: SparkSession, tables: str) -> DataFrame:

@@ -21,7 +21,7 @@ case_rejected AS (
            CASE WHEN status IS DISTINCT FROM 200 OR body IS NULL THEN 'fetch'
                 WHEN NOT coalesce(CASE WHEN status = 200 AND body IS NOT NULL AND json_valid(body) THEN json_type(body) = 'OBJECT' AND json_type(body, '$.rates') = 'OBJECT' END, false) THEN 'parse' END AS stage,
            CAST(0 AS BIGINT) AS rejected,
-           CASE WHEN status IS DISTINCT FROM 200 OR body IS NULL THEN CASE WHEN body IS NULL THEN 'status ' || coalesce(CAST(status AS VARCHAR), 'none') || ', no body' ELSE 'status ' || coalesce(CAST(status AS VARCHAR), 'none') || ': ' || substr(body, 1, 200) END
+           CASE WHEN status IS DISTINCT FROM 200 OR body IS NULL THEN CASE WHEN body IS NULL THEN 'status ' || coalesce(CAST(status AS VARCHAR), 'none') || ', no body' ELSE 'status ' || coalesce(CAST(status AS VARCHAR), 'none') || ': ' || body END
                 ELSE 'body is not a JSON object with a rates object' END AS message
     FROM rate_docs
 ), case_part AS (
@@ -31,7 +31,7 @@ case_rejected AS (
                 WHEN coalesce(r.rejected, 0) > 0 THEN 'record' END AS stage,
            CAST(CASE WHEN coalesce(CASE WHEN d.status = 200 AND d.body IS NOT NULL AND json_valid(d.body) THEN json_type(d.body) = 'OBJECT' AND json_type(d.body, '$.results') = 'ARRAY' END, false)
                      THEN coalesce(r.rejected, 0) ELSE 0 END AS BIGINT) AS rejected,
-           CASE WHEN d.status IS DISTINCT FROM 200 OR d.body IS NULL THEN CASE WHEN d.body IS NULL THEN 'status ' || coalesce(CAST(d.status AS VARCHAR), 'none') || ', no body' ELSE 'status ' || coalesce(CAST(d.status AS VARCHAR), 'none') || ': ' || substr(d.body, 1, 200) END
+           CASE WHEN d.status IS DISTINCT FROM 200 OR d.body IS NULL THEN CASE WHEN d.body IS NULL THEN 'status ' || coalesce(CAST(d.status AS VARCHAR), 'none') || ', no body' ELSE 'status ' || coalesce(CAST(d.status AS VARCHAR), 'none') || ': ' || d.body END
                 WHEN NOT coalesce(CASE WHEN d.status = 200 AND d.body IS NOT NULL AND json_valid(d.body) THEN json_type(d.body) = 'OBJECT' AND json_type(d.body, '$.results') = 'ARRAY' END, false)
                      THEN 'body is not a JSON object with a results array'
                 ELSE CAST(coalesce(r.rejected, 0) AS VARCHAR) || ' records rejected by name or date' END AS message

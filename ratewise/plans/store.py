@@ -1,25 +1,26 @@
 """Month-partitioned fact stores with keyed upserts.
 
-A fact store is a Parquet folder partitioned by ``month`` (the first day of
-the row's month).  Plain Parquet has no MERGE, so an upsert rewrites only
-the months it touches:
-
-1. the touched months are the distinct months of the incoming rows (a few
-   values per load, so they are listed on the driver and become a partition
-   filter that prunes the scan);
+A fact store is a folder of month versions and a small version table.  Every write
+puts the months it changes into a fresh ``version=...`` folder, partitioned by
+``month``, and then appends one snapshot to the version table, which names the version
+of every month.  Readers use the newest snapshot.  Plain Parquet has no MERGE, so an
+upsert rewrites the months it touches:
+
+1. the incoming rows are staged once, which cuts their lineage, and their distinct
+   months (a few values per load) become a partition filter on the stored rows;
 2. old rows of those months and the new rows are reduced to one row per key,
    newest load winning;
-3. the result is written to a fresh staging folder, which cuts the lineage
-   and means the final write never reads the folder it replaces;
-4. the staged months replace the stored ones with a dynamic partition
-   overwrite, leaving every other month untouched.
+3. the result is written once, as a new version, and the snapshot makes it current.
 
-Reruns with the same input write the same rows.  A store has one writer at
-a time; a run that dies between steps 3 and 4 leaves the store as it was.
+A run that dies at any point leaves the last snapshot, and with it every row, as it
+was; the rerun writes another version.  Reruns with the same input give the same rows.
+A store has one writer at a time.  Older versions stay readable until the storage's
+own retention removes them.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -64,56 +65,82 @@ def _with_month(df: DataFrame, kind: FactKind) -> DataFrame:
     return df.select(*kind.columns).withColumn("month", month_start("date"))
 
 
-def _write_months(df: DataFrame, path: str, dynamic: bool, keys: tuple[str, ...]) -> None:
-    """Write month partitions; tasks take contiguous (date, key) ranges.
+SNAPSHOT = T.StructType([
+    T.StructField("snapshot", T.LongType()),
+    T.StructField("month", T.DateType()),
+    T.StructField("version", T.StringType()),
+])
+
+
+def month_versions(spark: SparkSession, path: str) -> dict:
+    """The current version of each stored month; empty before the first write."""
+    return _latest_snapshot(spark, path)[1]
+
+
+def _latest_snapshot(spark: SparkSession, path: str) -> tuple[int, dict]:
+    try:
+        snapshots = spark.read.schema(SNAPSHOT).parquet(f"{path}/snapshots")
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return 0, {}
+    last = snapshots.agg(F.max("snapshot").alias("snapshot"))
+    rows = snapshots.join(F.broadcast(last), "snapshot").collect()  # one row per stored month
+    return max((r["snapshot"] for r in rows), default=0), {r["month"]: r["version"] for r in rows if r["month"]}
+
+
+def _write_version(spark: SparkSession, rows: DataFrame, path: str, kind: FactKind, keep: bool) -> None:
+    """Write the months of ``rows`` as a new version and make it current.
 
     Range-partitioning on ``date`` first means each task writes the files of
-    one or two months instead of a file into every month; the key as second
-    sort column lets a date with very many keys be split across tasks too,
-    since a reduced store holds at most one row per key and date.
+    one or two months instead of a file into every month; the key and load columns
+    behind it let a date with very many rows be split across tasks too.
+    With ``keep`` the other months stay as they are.
     """
-    ranged = df.repartitionByRange("date", *keys)
-    writer = ranged.write.mode("overwrite").partitionBy("month")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    version = uuid.uuid4().hex
+    ranged = _with_month(rows, kind).repartitionByRange("date", *kind.keys, *kind.order)
+    (ranged.write.option("partitionOverwriteMode", "static").partitionBy("month")
+     .parquet(f"{path}/data/version={version}"))
+    written = (spark.read.schema(kind.stored_schema).parquet(f"{path}/data/version={version}")
+               .select("month").distinct().collect())
+    number, months = _latest_snapshot(spark, path)
+    months = (months if keep else {}) | {r["month"]: version for r in written}
+    snapshot = [(number + 1, month, name) for month, name in months.items()] or [(number + 1, None, None)]
+    spark.createDataFrame(snapshot, SNAPSHOT).coalesce(1).write.mode("append").parquet(f"{path}/snapshots")
 
 
 def create_store(facts: DataFrame, path: str, kind: FactKind, reduce: bool = False) -> None:
-    """Write ``facts`` as a new month-partitioned store (reduced if asked)."""
+    """Write ``facts`` as the store's whole content (reduced if asked)."""
     rows = reduce_facts(facts, kind) if reduce else facts
-    _write_months(_with_month(rows, kind), path, dynamic=False, keys=kind.keys)
+    _write_version(facts.sparkSession, rows, path, kind, keep=False)
 
 
 def read_store(spark: SparkSession, path: str, kind: FactKind) -> DataFrame:
     """The stored facts, with the ``month`` partition column; empty before the first write."""
-    try:
-        return spark.read.schema(kind.stored_schema).parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
+    months = month_versions(spark, path)
+    if not months:
         return spark.createDataFrame([], kind.stored_schema)
-
-
-def _replace_months(spark: SparkSession, rows: DataFrame, path: str, kind: FactKind,
-                    staging: str) -> None:
-    _write_months(rows, staging, dynamic=False, keys=kind.keys)
-    _write_months(read_store(spark, staging, kind), path, dynamic=True, keys=kind.keys)
+    folders = [f"{path}/data/version={version}/month={month.isoformat()}" for month, version in months.items()]
+    return (spark.read.schema(kind.stored_schema).option("basePath", f"{path}/data").parquet(*sorted(folders))
+            .select(*kind.columns, "month"))
 
 
 def upsert(spark: SparkSession, path: str, kind: FactKind, new_rows: DataFrame,
            staging: str) -> list:
     """Merge ``new_rows`` into the store, rewriting only their months.
 
+    The rows are staged in a fresh folder under ``staging``, which calls may share.
     Returns the touched months.
     """
-    new = _with_month(new_rows, kind)
+    staged = f"{staging}/{uuid.uuid4().hex}"
+    _with_month(new_rows, kind).write.parquet(staged)
+    new = spark.read.schema(kind.stored_schema).parquet(staged)
     touched = sorted(r["month"] for r in new.select("month").distinct().collect())
     if not touched:
         return []
     old = read_store(spark, path, kind).where(F.col("month").isin(touched))
     merged = reduce_facts(old.drop("month").unionByName(new.drop("month")), kind)
-    _replace_months(spark, _with_month(merged, kind), path, kind, staging)
+    _write_version(spark, merged, path, kind, keep=True)
     return touched
 
 
@@ -125,7 +152,7 @@ def months_with_repeats(spark: SparkSession, path: str, kind: FactKind) -> list:
     return sorted(r["month"] for r in rows)
 
 
-def reconcile(spark: SparkSession, path: str, kind: FactKind, staging: str) -> list:
+def reconcile(spark: SparkSession, path: str, kind: FactKind) -> list:
     """Collapse repeated loads in place; only months that change are rewritten.
 
     Returns the rewritten months; a second run rewrites nothing.
@@ -134,6 +161,5 @@ def reconcile(spark: SparkSession, path: str, kind: FactKind, staging: str) -> l
     if not months:
         return []
     stored = read_store(spark, path, kind).where(F.col("month").isin(months))
-    merged = reduce_facts(stored.drop("month"), kind)
-    _replace_months(spark, _with_month(merged, kind), path, kind, staging)
+    _write_version(spark, reduce_facts(stored.drop("month"), kind), path, kind, keep=True)
     return months

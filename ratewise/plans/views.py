@@ -1,7 +1,7 @@
 """Named report views, templated SQL and the chart entry point.
 
 ``register_report_views`` registers, as temporary views, the current facts
-(``rates``, ``cases``), the dimension (``currencies``) and the three report
+(``rates``, ``cases``), the dimension (``currencies``), the report ``calendar`` and the three report
 views (``weekly_fluctuation``, ``daily_fluctuation``,
 ``rates_with_active_cases``).  Views are unmaterialised: each query that
 names one is planned by Catalyst together with the view's definition, so
@@ -11,9 +11,9 @@ filters on a view still reach the Parquet scan.
 markers and table names through ``IDENTIFIER(:table)``, never pasted into
 the text.
 
-``chart_series`` is the chart entry point: no argument gives the average
-series, ``count`` the count series, a three-character argument one code's
-series, and anything else is run as SQL over the views.
+``chart_series`` is the chart entry point: no argument or ``average`` gives the
+average series, ``count`` the count series, any other single word one code's
+series, and anything longer is run as SQL over the views.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ratewise.operators import enrich, fluctuation, series
 from ratewise.operators.current import current_counts, current_rates
+from ratewise.plans.calendar import build_calendar
 
 REPORT_VIEWS = ("weekly_fluctuation", "daily_fluctuation", "rates_with_active_cases")
 
@@ -36,6 +37,7 @@ def register_report_views(spark: SparkSession, fx_rates: DataFrame, currency_dim
         "rates": rates,
         "cases": counts,
         "currencies": currency_dim,
+        "calendar": build_calendar(spark),
         "weekly_fluctuation": fluctuation.weekly_fluctuation(rates),
         "daily_fluctuation": fluctuation.daily_fluctuation(rates),
         "rates_with_active_cases": enrich.rates_with_active_cases(rates, currency_dim, counts),
@@ -74,10 +76,10 @@ GROUP BY date
 def chart_series(spark: SparkSession, rates: DataFrame, argument: str | None = None,
                  days: int = 30) -> DataFrame:
     """Chart data (value, date) chosen by one argument, as the chart command takes it."""
-    if argument is None:
+    if argument is None or argument == "average":
         return series.average_series(rates, days)
     if argument == "count":
         return series.count_series(rates, days)
-    if len(argument) == 3:
-        return series.currency_series(rates, argument, days)
+    if len(argument.split()) == 1:  # no SQL query is a single word
+        return series.currency_series(rates, argument.strip(), days)
     return spark.sql(argument)

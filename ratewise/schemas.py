@@ -58,12 +58,6 @@ CALENDAR = T.StructType([
     T.StructField("weekend", T.StringType()),
 ])
 
-# Payload schemas: every leaf is read as text so that numbers, quoted numbers,
-# nulls and junk can be told apart by explicit rules afterwards.
-RATE_PAYLOAD = "struct<rates: map<string, string>>"
-CASE_PAYLOAD = ("struct<results: array<struct<countryName: string, cases: string, "
-                "deaths: string, recovered: string, date: struct<iso: string>>>>")
-
 TABLE_SCHEMAS = {
     "fx_rates": FX_RATES,
     "covid_counts": COVID_COUNTS,

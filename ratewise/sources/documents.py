@@ -3,8 +3,8 @@
 A rate fetch is *good* when its status is 200 and its body is a JSON object
 whose ``rates`` member is an object; a case fetch is good when the body is a
 JSON object with a ``results`` array.  Bodies are parsed once with
-``from_json`` against an explicit schema whose leaves are all text, so that
-numbers, quoted numbers, JSON null and junk are told apart by explicit rules:
+``from_json`` into variants, which keep every JSON value's type and all digits of
+a number, so that numbers, quoted numbers, booleans and JSON null are told apart:
 
 * a rate value is the JSON number or quoted decimal text, cast to
   DECIMAL(24,12) (rounded half away from zero); anything else is null;
@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.schemas import CASE_PAYLOAD, RATE_PAYLOAD, RATE_VALUE
+from ratewise.schemas import RATE_VALUE
 
 # Names the case feed sends polluted with wiki markup, and their repairs.
 REPAIRED_NAMES = {"Varnessé{{note|a}}\n{{list|style=none": "Varnessé"}
@@ -62,9 +62,25 @@ def _dedupe_last_wins(rates: Column) -> Column:
     return F.when(no_repeats, entries).otherwise(deduped)
 
 
-def rate_value(text: Column) -> Column:
+def _is_type(value: Column, *names: str) -> Column:
+    """Whether a variant holds one of these types, whatever a decimal's digits."""
+    return F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0).isin(*names)
+
+
+def rate_value(value: Column) -> Column:
     """JSON number or quoted decimal text to DECIMAL(24,12); else null."""
-    return text.try_cast(RATE_VALUE)
+    return F.when(_is_type(value, "BIGINT", "DECIMAL", "DOUBLE", "STRING"),
+                  F.try_variant_get(value, "$", RATE_VALUE.simpleString()))
+
+
+def _json_object(body: str, fields: str) -> Column:
+    """The body's fields if it is one whole JSON object, else null.
+
+    The parser stops after the first value.  Inside brackets, text behind the
+    object breaks the array and a second value lengthens it.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), f"array<struct<{fields}>>")
+    return F.when((F.size(parsed) == 1) & F.col(body).rlike(r"\}\s*$"), parsed[0])
 
 
 def fetch_ok(status: str = "status", body: str = "body") -> Column:
@@ -72,14 +88,15 @@ def fetch_ok(status: str = "status", body: str = "body") -> Column:
 
 
 def with_rate_payload(docs: DataFrame) -> DataFrame:
-    """Add ``entries`` (key/value text, null unless good) and ``good`` to rate fetches.
+    """Add ``entries`` (code and decimal rate, null unless good) and ``good`` to rate fetches.
 
     Filtering directly on ``good`` would copy the parse into the filter;
     callers explode ``entries`` or filter after a shuffle instead.
     """
-    payload = F.from_json(F.col("body"), RATE_PAYLOAD)
+    payload = _json_object("body", "rates: map<string, variant>")
     ok = F.coalesce(fetch_ok(), F.lit(False))
-    parsed = docs.withColumn("_rates", F.when(ok, payload["rates"]))
+    parsed = docs.withColumn("_rates", F.when(ok, F.transform_values(
+        payload["rates"], lambda _, value: rate_value(value))))
     return (parsed.withColumn("good", ok & F.col("_rates").isNotNull())
                   .withColumn("entries", _dedupe_last_wins(F.col("_rates")))
                   .drop("_rates"))
@@ -88,15 +105,14 @@ def with_rate_payload(docs: DataFrame) -> DataFrame:
 def rate_rows(docs: DataFrame) -> DataFrame:
     """One row per rates member of every good fetch, dated by the requested day.
 
-    Fetches that are not good have null entries and so explode to nothing;
-    not filtering on ``good`` first keeps each body parsed exactly once.
+    Fetches that are not good have null entries and give no row.  The filter on the
+    key comes after the explode: one on the entries would parse each body again.
     """
     parsed = with_rate_payload(docs)
     flat = parsed.select("fetch_id", "feed", "feed_date", "fetched_at",
-                         F.inline("entries"))
+                         F.inline_outer("entries")).where(F.col("key").isNotNull())
     return flat.select(
-        "fetch_id", "feed", F.col("key").alias("country_id"),
-        rate_value(F.col("value")).alias("value"),
+        "fetch_id", "feed", F.col("key").alias("country_id"), "value",
         F.col("feed_date").alias("date"), "fetched_at")
 
 
@@ -107,11 +123,21 @@ def as_fact_rows(rows: DataFrame) -> DataFrame:
                        F.col("fetched_at").alias("loaded_at"))
 
 
+def _case_record(record: Column) -> Column:
+    """A record's fields as text; a name that is no JSON string is null."""
+    name = F.try_variant_get(record, "$.countryName", "variant")
+    text = lambda path: F.try_variant_get(record, path, "string")
+    return F.struct(F.when(_is_type(name, "STRING"), text("$.countryName")).alias("countryName"),
+                    text("$.cases").alias("cases"), text("$.deaths").alias("deaths"),
+                    text("$.recovered").alias("recovered"),
+                    F.struct(text("$.date.iso").alias("iso")).alias("date"))
+
+
 def with_case_payload(docs: DataFrame) -> DataFrame:
     """Add ``results`` (parsed records, null unless good) and ``good`` to case fetches."""
-    payload = F.from_json(F.col("body"), CASE_PAYLOAD)
+    payload = _json_object("body", "results: array<variant>")
     ok = F.coalesce(fetch_ok(), F.lit(False))
-    parsed = docs.withColumn("results", F.when(ok, payload["results"]))
+    parsed = docs.withColumn("results", F.when(ok, F.transform(payload["results"], _case_record)))
     return parsed.withColumn("good", ok & F.col("results").isNotNull())
 
 

@@ -35,21 +35,27 @@ from ratewise.sources.documents import (as_count_rows, as_fact_rows, case_rows,
                                         with_rate_payload)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Ask the path's own file system, which need not be local."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(location) and files.getFileStatus(location).isFile()
+
+
 def document_stream(spark: SparkSession, path: str, kind: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed rate or case documents as a stream.
 
-    ``path`` is a folder of Parquet files, or ``folder/name`` to follow only
-    the files called ``name`` in that folder (a glob is allowed).
+    ``path`` is a folder of Parquet files, whatever its name, or a single file.
+    Streams read folders only, so a single file is picked out of its own folder.
     """
     schema = RATE_DOCS if kind == "rate" else CASE_DOCS
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    folder, _, name = path.rstrip("/").rpartition("/")
-    if name.endswith(".parquet") and "." not in name[:-len(".parquet")]:
+    if _is_file(spark, path):
+        path, _, name = path.rpartition("/")
         reader = reader.option("pathGlobFilter", name)
-        path = folder
     return reader.parquet(path)
 
 

@@ -97,3 +97,20 @@ def test_case_counts_and_dates(spark):
     assert "D" not in rows and "E" not in rows
     fails = audit.case_failures(case_doc(spark, recs)).collect()
     assert [(f.stage, f.rejected) for f in fails] == [("record", 2)]
+
+
+def test_long_rates_keep_every_digit_and_text_behind_the_object_spoils_it(spark):
+    docs = rate_docs(spark, [(200, '{"rates":{"USD":12345678901.123456789012}}'),
+                             (200, '{"rates":{"USD":1}} tail'), (200, '{"rates":{"USD":1}} {"a":1}'),
+                             (200, '{"rates":{"USD":1}},{"rates":{"USD":2}}'), (200, ' {"rates":{"USD":4}} \n')])
+    got = {r.fetch_id: r.value for r in rate_rows(docs).collect()}
+    assert got == {1: Decimal("12345678901.123456789012"), 5: Decimal("4")}
+    assert {r.fetch_id for r in audit.rate_failures(docs).collect()} == {2, 3, 4}
+
+
+def test_case_names_must_be_text_and_other_elements_spoil_nothing(spark):
+    records = [record("France"), record(True), record({"a": 1}), record(12), 5, "text", None]
+    docs = case_doc(spark, records)
+    assert [r.country_name for r in case_rows(docs).collect()] == ["France"]
+    assert [r.raw_name for r in audit.screen_names(docs).collect()] == ["France"]
+    assert [f.stage for f in audit.case_failures(docs).collect()] == ["record"]

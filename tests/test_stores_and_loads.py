@@ -1,14 +1,16 @@
 """Fact stores, loads and reconciliation: month rewrites, idempotence, resumable backfill."""
 
 import datetime as dt
-import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from ratewise.plans import loads, store
+from ratewise.plans import calendar, jobs, loads, store
 from ratewise.schemas import FX_RATES, RATE_DOCS
 from ratewise.session import new_work_dir
+from ratewise.sources.tables import read_table
+from tests.conftest import tables
 
 T0 = dt.datetime(2022, 12, 2, 5, 0, 0)
 
@@ -38,10 +40,12 @@ def test_reconcile_rewrites_only_months_with_repeats_and_is_idempotent(spark):
     df = facts(spark, [("USD", Decimal("1"), jan, 1, T0), ("USD", Decimal("1"), jan, 1, T0),
                        ("USD", Decimal("2"), feb, 2, T0)])
     store.create_store(df, f"{path}/facts", store.RATES)
-    feb_files = sorted(os.listdir(f"{path}/facts/month=2021-02-01"))
-    assert store.reconcile(spark, f"{path}/facts", store.RATES, f"{path}/s1") == [dt.date(2021, 1, 1)]
-    assert sorted(os.listdir(f"{path}/facts/month=2021-02-01")) == feb_files
-    assert store.reconcile(spark, f"{path}/facts", store.RATES, f"{path}/s2") == []
+    before = store.month_versions(spark, f"{path}/facts")
+    assert store.reconcile(spark, f"{path}/facts", store.RATES) == [dt.date(2021, 1, 1)]
+    after = store.month_versions(spark, f"{path}/facts")
+    assert after[feb.replace(day=1)] == before[feb.replace(day=1)]
+    assert after[jan.replace(day=1)] != before[jan.replace(day=1)]
+    assert store.reconcile(spark, f"{path}/facts", store.RATES) == []
     assert store.read_store(spark, f"{path}/facts", store.RATES).count() == 2
 
 
@@ -50,11 +54,11 @@ def test_upsert_touches_only_the_new_rows_months(spark):
     jan, feb = dt.date(2021, 1, 5), dt.date(2021, 2, 5)
     store.create_store(facts(spark, [("USD", Decimal("1"), jan, 1, T0),
                                      ("USD", Decimal("2"), feb, 2, T0)]), f"{path}/f", store.RATES)
-    jan_files = sorted(os.listdir(f"{path}/f/month=2021-01-01"))
+    before = store.month_versions(spark, f"{path}/f")
     new = facts(spark, [("USD", Decimal("5"), feb, 3, T0 + dt.timedelta(days=1)),
                         ("GBP", Decimal("7"), feb, 3, T0 + dt.timedelta(days=1))])
     assert store.upsert(spark, f"{path}/f", store.RATES, new, f"{path}/s") == [dt.date(2021, 2, 1)]
-    assert sorted(os.listdir(f"{path}/f/month=2021-01-01")) == jan_files
+    assert store.month_versions(spark, f"{path}/f")[jan.replace(day=1)] == before[jan.replace(day=1)]
     got = {(r.country_id, r.date): r.value for r in store.read_store(spark, f"{path}/f", store.RATES).collect()}
     assert got == {("USD", jan): Decimal("1"), ("USD", feb): Decimal("5"), ("GBP", feb): Decimal("7")}
     again = store.upsert(spark, f"{path}/f", store.RATES, new, f"{path}/s2")
@@ -134,3 +138,55 @@ def test_the_first_upsert_creates_the_store(spark):
     stored = store.read_store(spark, f"{ws}/facts", store.RATES).collect()
     got = [(r.country_id, r.value, r.run_id) for r in stored]
     assert got == [("AAA", Decimal("1.6"), 2)]
+
+
+def test_a_shared_staging_folder_never_brings_old_months_back(spark):
+    path = new_work_dir(spark, "test-staging")
+    jan, feb = dt.date(2021, 1, 5), dt.date(2021, 2, 5)
+    day = dt.timedelta(days=1)
+    for rows, staging in (([("USD", Decimal("1"), jan, 1, T0)], "s"),
+                          ([("USD", Decimal("2"), jan, 2, T0 + day), ("GBP", Decimal("9"), jan, 2, T0 + day)], "t"),
+                          ([("USD", Decimal("3"), feb, 3, T0 + day)], "s")):
+        store.upsert(spark, f"{path}/f", store.RATES, facts(spark, rows), f"{path}/{staging}")
+    got = {(r.country_id, r.date): r.value for r in store.read_store(spark, f"{path}/f", store.RATES).collect()}
+    assert got == {("USD", jan): Decimal("2"), ("GBP", jan): Decimal("9"), ("USD", feb): Decimal("3")}
+
+
+def test_an_upsert_that_dies_before_its_snapshot_loses_no_row(spark, monkeypatch):
+    path = new_work_dir(spark, "test-crash")
+    jan = dt.date(2021, 1, 5)
+    store.create_store(facts(spark, [("USD", Decimal("1"), jan, 1, T0)]), f"{path}/f", store.RATES)
+    new = facts(spark, [("GBP", Decimal("2"), jan, 2, T0)])
+    with monkeypatch.context() as patched:
+        # The second look at the snapshots comes after the new version's files are written.
+        calls, real = [], store._latest_snapshot
+
+        def stop(*args):
+            calls.append(args)
+            if len(calls) == 2:
+                raise RuntimeError("stopped")
+            return real(*args)
+
+        patched.setattr(store, "_latest_snapshot", stop)
+        with pytest.raises(RuntimeError):
+            store.upsert(spark, f"{path}/f", store.RATES, new, f"{path}/s")
+    assert [r.country_id for r in store.read_store(spark, f"{path}/f", store.RATES).collect()] == ["USD"]
+    store.upsert(spark, f"{path}/f", store.RATES, new, f"{path}/s")
+    assert rows_of(store.read_store(spark, f"{path}/f", store.RATES).select("country_id")) == [("GBP",), ("USD",)]
+
+
+def test_a_second_nightly_refresh_adds_nothing(spark):
+    folder, ws = tables("odd"), new_work_dir(spark, "test-nightly")
+    for kind in (store.RATES, store.COUNTS):
+        store.create_store(read_table(spark, folder, kind.name), f"{ws}/{kind.name}", kind, reduce=True)
+    read_table(spark, folder, "currency_dim").write.parquet(f"{ws}/dim")
+    calendar.write_calendar(calendar.build_calendar(spark), f"{ws}/calendar")
+    results = []
+    for _ in range(2):
+        jobs.nightly_refresh(spark, read_table(spark, folder, "rate_docs"), read_table(spark, folder, "case_docs"),
+                             f"{ws}/fx_rates", f"{ws}/covid_counts", f"{ws}/dim", f"{ws}/calendar",
+                             f"{ws}/monitoring", f"{ws}/steps", f"{ws}/work", jobs.FEED_START, jobs.FEED_AS_OF)
+        results.append([spark.read.parquet(f"{ws}/{name}").count() for name in (
+            "monitoring", "work/failures", "work/rejects", "dim", "calendar")] + [
+            store.read_store(spark, f"{ws}/{kind.name}", kind).count() for kind in (store.RATES, store.COUNTS)])
+    assert results[0] == results[1] and results[0][0] == 2

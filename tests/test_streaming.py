@@ -152,3 +152,19 @@ def test_a_rerank_reads_only_the_months_it_rewrites(spark):
         feeds.current_rates_of_months(spark, path, [dt.date(2022, 12, 1)]).explain(mode="formatted")
     scan = [line for line in out.getvalue().splitlines() if line.startswith("PartitionFilters")]
     assert scan and "month" in scan[0] and "2022-12-01" in scan[0]
+
+
+def test_a_table_streams_alike_as_one_file_and_as_a_folder(spark):
+    src = tables("odd")
+    ws = new_work_dir(spark, "test-stream-folder")
+    counts = {}
+    for kind, name in (("rate", "rate_docs"), ("case", "case_docs")):
+        docs = read_table(spark, src, name)
+        folder = f"{ws}/{name}.parquet"
+        docs.repartition(3).write.parquet(folder)
+        for form, path in (("file", f"{src}/{name}.parquet"), ("folder", folder)):
+            seen = f"{ws}/{form}-{name}"
+            stream = feeds.document_stream(spark, path, kind)
+            feeds.run_available(stream.writeStream.format("parquet").option("path", seen), f"{seen}-checkpoint")
+            counts[form, name] = spark.read.parquet(seen).count()
+        assert counts["file", name] == counts["folder", name] == docs.count() > 0
