@@ -198,14 +198,15 @@ def similar_groups(shingles: list[np.ndarray], threshold: float) -> np.ndarray:
 
 
 def repeated_passages(docs: DataFrame, threshold: float = 0.8, shingle: int = 5, min_words: int = 28,
-                      recall: float = 0.995, bucket_limit: int = 2_000) -> DataFrame:
+                      max_gap: int = 20, recall: float = 0.995, bucket_limit: int = 2_000) -> DataFrame:
     """One row per paragraph of a passage that occurs in more than one document.
 
     Columns: ``doc_id``, ``first_word`` and ``words`` (the paragraph's place in the
     text's white-space words), ``passage_first_word`` and ``passage_words`` (the run of
     repeated paragraphs it belongs to), ``cluster_id`` and ``removed``.  The first
     paragraph of a cluster, by ``doc_id`` and place, stays; the others are ``removed``.
-    Runs below ``min_words`` words, such as single boilerplate sentences, are left out.
+    Changed words may part a run by up to ``max_gap`` words.  Runs with fewer than
+    ``min_words`` repeated words, such as single boilerplate sentences, are left out.
     Null and empty texts have no paragraphs; an empty table gives an empty result.
     """
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -234,9 +235,9 @@ def repeated_passages(docs: DataFrame, threshold: float = 0.8, shingle: int = 5,
                 .where("low < high").select("cluster_id"))
     members = placed.join(clusters, "cluster_id")
 
-    # Neighbours in one text form a passage: a run begins where the words before are no repeat.
+    # Neighbours in one text form a passage: a run begins where no repeat is close before.
     text = Window.partitionBy("doc_id").orderBy("first", "cluster_id")
-    begins = F.coalesce(F.lag(F.col("first") + F.col("words")).over(text) < F.col("first"), F.lit(True))
+    begins = F.coalesce(F.lag(F.col("first") + F.col("words")).over(text) + max_gap < F.col("first"), F.lit(True))
     runs = members.withColumn("run", F.sum(begins.cast("int")).over(text))
     run = Window.partitionBy("doc_id", "run")
     passages = (runs.withColumn("passage_first_word", F.min("first").over(run))
