@@ -197,7 +197,7 @@ def similar_groups(shingles: list[np.ndarray], threshold: float) -> np.ndarray:
     return labels
 
 
-def repeated_passages(docs: DataFrame, threshold: float = 0.8, shingle: int = 5, min_words: int = 28,
+def repeated_passages(docs: DataFrame, threshold: float = 0.8, shingle: int = 5, min_words: int = 20,
                       max_gap: int = 20, recall: float = 0.995, bucket_limit: int = 2_000) -> DataFrame:
     """One row per paragraph of a passage that occurs in more than one document.
 
