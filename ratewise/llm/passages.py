@@ -207,6 +207,8 @@ def repeated_passages(docs: DataFrame, threshold: float = 0.8, shingle: int = 5,
     paragraph of a cluster, by ``doc_id`` and place, stays; the others are ``removed``.
     Changed words may part a run by up to ``max_gap`` words.  Runs with fewer than
     ``min_words`` repeated words, such as single boilerplate sentences, are left out.
+    A changed word hides the paragraph around it, so a passage with changes is found
+    when about 40 of its words in a row are unchanged.
     Null and empty texts have no paragraphs; an empty table gives an empty result.
     """
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -112,14 +112,15 @@ def test_similar_groups_need_the_threshold():
 
 def test_repeated_passages_are_found_inside_other_text(spark):
     rng = random.Random(5)
-    passage = sentence(rng, 60)
-    near = passage.split()
-    near[30] = "changed"
-    hosts = [f"{sentence(rng, 40)} {p} {sentence(rng, 40)}" for p in (passage, passage, " ".join(near))]
+    passage, long_passage = sentence(rng, 60), sentence(rng, 120)
+    near = long_passage.split()
+    near[60] = "changed"
+    hosts = [f"{sentence(rng, 40)} {p} {sentence(rng, 40)}" for p in (passage, passage, long_passage, " ".join(near))]
     clean = [sentence(rng, 120) for _ in range(10)]
     found = repeated_passages(table(spark, [None, "", "short", *hosts, *clean])).collect()
-    assert {r.doc_id for r in found} == {4, 5, 6}
-    assert all(38 <= r.first_word and r.first_word + r.words <= 102 for r in found)
+    assert {r.doc_id for r in found} == {4, 5, 6, 7}
+    ends = {4: 100, 5: 100, 6: 160, 7: 160}
+    assert all(38 <= r.first_word and r.first_word + r.words <= ends[r.doc_id] + 2 for r in found)
     assert not any(r.removed for r in found if r.doc_id == 4)
     assert all(r.removed for r in found if r.doc_id == 5)
     assert repeated_passages(table(spark, [None])).count() == 0
