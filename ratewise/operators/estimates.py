@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions.calendar import month_start
+from ratewise.functions.numeric import safe_divide
 
 FORECAST_EPOCH = dt.date(2020, 1, 1)
 
@@ -59,3 +60,27 @@ def forecast_next(rates: DataFrame, window: int = 30, min_points: int = 10,
         key, nxt.alias("forecast_date"),
         (F.col("_a") + F.col("_b") * F.datediff(nxt, F.lit(FORECAST_EPOCH))).alias("forecast"),
         F.col("points").cast("int"))
+
+
+def backtest_forecast(rates: DataFrame, window: int = 30, min_points: int = 10,
+                      key: str = "country_id") -> DataFrame:
+    """Per key, the past error of the straight-line forecast beside that of the last rate.
+
+    Every observation with ``min_points`` earlier ones is forecast from the ``window``
+    observations before it, by their least-squares line and by the latest of them.  An
+    error is the sum of absolute misses over the sum of absolute values; null if that is 0.
+    """
+    obs = rates.where(F.col("value").isNotNull()).select(
+        key, "date", "value", F.datediff("date", F.lit(FORECAST_EPOCH)).cast("double").alias("_t"))
+    by_date = Window.partitionBy(key).orderBy("date")
+    before = by_date.rowsBetween(-window, -1)
+    y, t = F.col("value").cast("double"), F.col("_t")
+    line = F.avg(y).over(before) + F.regr_slope(y, t).over(before) * (t - F.avg(t).over(before))
+    missed = obs.select(
+        key, "value", F.abs(line - y).alias("_line"), F.abs(F.lag("value").over(by_date) - F.col("value")).alias("_repeat"),
+        F.count(F.lit(1)).over(before).alias("_points")).where(F.col("_points") >= min_points)
+    total = F.sum(F.abs("value"))
+    return missed.groupBy(key).agg(
+        F.count(F.lit(1)).cast("bigint").alias("forecasts"),
+        F.round(safe_divide(F.sum("_line"), total), 6).alias("line_error"),
+        F.round(safe_divide(F.sum("_repeat"), total), 6).alias("repeat_error"))

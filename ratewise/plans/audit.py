@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.sources.documents import (case_date, case_records, fetch_ok, name_reason,
+from ratewise.operators.current import current_rates, newest_per_key
+from ratewise.sources.documents import (case_date, case_records, fetch_ok, name_reason, rate_rows,
                                         repaired_name, with_case_payload, with_rate_payload)
 
 AUDIT_COLUMNS = ["fetch_id", "feed", "day", "stage", "rejected", "message"]
@@ -119,3 +120,23 @@ def successful_prefix(rate_docs: DataFrame, start, end) -> DataFrame:
                                          F.lit(end - dt.timedelta(days=1))))
     return first.select("feed", loaded.alias("days_loaded"), last.alias("last_loaded"),
                         "first_failed")
+
+
+def landed_rate_problems(rate_docs: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """Landed rates that the facts lack or hold with another value.
+
+    Per code and day the latest good fetch counts.  ``missing`` has no stored row, an
+    ``outdated`` one was stored before the fetch, and ``replaced`` means a later load
+    changed the value.  Facts outside the landed days are never reduced.
+    """
+    landed = newest_per_key(rate_rows(rate_docs), ["country_id", "date"], ["fetched_at", "fetch_id"],
+                            ["fetch_id", "fetched_at", "value"])
+    days = rate_docs.agg(F.min("feed_date").alias("lo"), F.max("feed_date").alias("hi"))
+    facts = fx_rates.where(F.col("date").between(days.select("lo").scalar(), days.select("hi").scalar()))
+    stored = current_rates(facts, ("loaded_at",)).withColumnRenamed("value", "stored_value")
+    problem = (F.when(F.col("loaded_at").isNull(), "missing")
+               .when(F.col("loaded_at") < F.col("fetched_at"), "outdated").otherwise("replaced"))
+    return (landed.join(stored, ["country_id", "date"], "left")
+            .where(F.col("loaded_at").isNull() | ~F.col("value").eqNullSafe(F.col("stored_value")))
+            .select("country_id", "date", "fetch_id", F.col("value").alias("landed_value"), "stored_value",
+                    problem.alias("problem")))

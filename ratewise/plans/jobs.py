@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.operators import dimension, quality
+from ratewise.operators import dimension, history, quality
 from ratewise.operators.current import current_rates
 from ratewise.plans import audit, calendar, loads, store, views
 from ratewise.schemas import CURRENCY_DIM
@@ -350,6 +350,16 @@ def nightly_refresh_job(spark: SparkSession, tables: str, start=FEED_START,
     return out.select("fact", "rows", "missing_dates", "rows_cnt", "days_cnt", "last_date")
 
 
+def quarantine_rates_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Part the current rates into a table of implausible ones, with reasons, and one of clean ones."""
+    ws = _start(spark, "quarantine")
+    history.assess_rates(current_rates(read_table(spark, tables, "fx_rates"))).write.parquet(ws("assessed"))
+    assessed = spark.read.parquet(ws("assessed"))
+    assessed.where("reason is null").select("country_id", "value", "date").write.parquet(ws("clean"))
+    assessed.where("reason is not null").write.parquet(ws("quarantined"))
+    return spark.read.parquet(ws("quarantined"))
+
+
 # Views, SQL and charts ----------------------------------------------------------
 
 def refresh_report_views_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -361,6 +371,15 @@ def refresh_report_views_job(spark: SparkSession, tables: str) -> DataFrame:
     return views.view_row_counts(spark, [n for n in names if n in views.REPORT_VIEWS])
 
 
+def calendar_load_report_job(spark: SparkSession, tables: str) -> DataFrame:
+    """What both facts hold for each calendar day, in SQL over the registered views."""
+    prepare_session(spark)
+    views.register_report_views(spark, read_table(spark, tables, "fx_rates"),
+                                read_table(spark, tables, "currency_dim"),
+                                read_table(spark, tables, "covid_counts"))
+    return spark.sql(views.CALENDAR_LOAD_SQL)
+
+
 def templated_sql_job(spark: SparkSession, tables: str, table: str = "rates", days: int = 30,
                       option: str = "average") -> DataFrame:
     """The latest-days report through templated SQL with bound parameters."""

@@ -9,6 +9,8 @@ reason.  ``backfill_rates_from_date`` loads every good fetch from a start
 date one month at a time, recording finished months so a restart resumes at
 the first unfinished one.
 
+``fetch_and_load_rates`` asks the feeds itself, lands every answer and loads the good ones.
+
 All loads upsert through ``store.upsert``: only touched months are
 rewritten, newest load winning per key, so a rerun gives the same rows.
 """
@@ -16,6 +18,7 @@ rewritten, newest load winning per key, so a rerun gives the same rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +27,13 @@ from pyspark.sql import types as T
 
 from ratewise.operators.current import newest_per_key
 from ratewise.plans import store
-from ratewise.plans.audit import failed_days, first_failed_days, good_days
+from ratewise.plans.audit import failed_days, first_failed_days, good_days, rate_failures
+from ratewise.schemas import RATE_DOCS
 from ratewise.sources.documents import (as_count_rows, as_fact_rows, case_records,
                                         with_rate_payload)
+from ratewise.sources.fetch import get_rate_requests
+from ratewise.sources.requests import RATE_URL_BASE, rate_requests
+
 
 def _as_date(d) -> dt.date:
     return dt.date.fromisoformat(d) if isinstance(d, str) else d
@@ -93,6 +100,34 @@ def load_rate_feed(spark: SparkSession, rate_docs: DataFrame, fact_store: str, s
     return touched
 
 
+def fetch_and_load_rates(spark: SparkSession, feeds: DataFrame, fact_store: str, start, as_of, landed: str,
+                         failures: str, staging: str, base_url: str = RATE_URL_BASE,
+                         answer: Callable[[DataFrame], DataFrame] = get_rate_requests,
+                         days_per_round: int = 7) -> list:
+    """Fetch the feeds' days of ``[start, as_of)`` in order and load them; returns touched months.
+
+    ``feeds`` has a ``feed`` column.  Each round asks for the next ``days_per_round`` days
+    of all feeds at once and lands every answer, failed ones too, before it is parsed.  A
+    feed with a failed day isn't asked in later rounds, and loads only the days before
+    its first failure.  Failed requests go to ``failures``.  A rerun with the same answers
+    adds nothing.
+    """
+    start, as_of = _as_date(start), _as_date(as_of)
+    first, asked = start, feeds
+    while first < as_of:
+        end = min(first + dt.timedelta(days=days_per_round), as_of)
+        append_new(spark, landed, answer(rate_requests(asked, first, end, base_url)), ["fetch_id"])
+        documents = spark.read.schema(RATE_DOCS).parquet(landed)
+        asked = (good_days(documents, first, end).groupBy("feed").agg(F.count(F.lit(1)).alias("_days"))
+                 .where(F.col("_days") == (end - first).days).select("feed"))
+        first = end
+    if start >= as_of:
+        return []
+    append_new(spark, failures, rate_failures(documents), ["fetch_id"])
+    chosen, _ = chosen_rate_documents(documents, start, as_of)
+    return store.upsert(spark, fact_store, store.RATES, documents_to_rate_rows(chosen), staging)
+
+
 def load_case_feed(spark: SparkSession, case_docs: DataFrame, fact_store: str, staging: str,
                    rejects: str) -> list:
     """Load kept case records into the store and record rejected ones; returns touched months."""

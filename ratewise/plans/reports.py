@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.operators import (clustering, dimension, enrich, estimates, fluctuation,
-                                quality, series)
+                                history, quality, series)
 from ratewise.operators.current import current_counts, current_rates
+from ratewise.plans.audit import landed_rate_problems
 from ratewise.plans.calendar import build_calendar
 from ratewise.session import prepare_session
 from ratewise.sources.tables import read_table
@@ -90,6 +91,14 @@ def weekly_rate_case_lag_report(spark: SparkSession, tables: str, max_lag: int =
     return enrich.rate_case_lag_correlation(rates, enriched, max_lag)
 
 
+def case_peak_report(spark: SparkSession, tables: str, days: int = 30) -> DataFrame:
+    """Per code, how its rate moved before and after its country's highest active case count."""
+    rates = _rates(spark, tables)
+    dim = read_table(spark, tables, "currency_dim")
+    enriched = enrich.rates_with_active_cases(rates, dim, _counts(spark, tables))
+    return enrich.rates_around_case_peak(rates, enriched, days)
+
+
 def weekly_active_cases_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per code, year and week: weekly fluctuation beside the mean active cases of its country."""
     rates = _rates(spark, tables)
@@ -279,6 +288,28 @@ def forecast_report(spark: SparkSession, tables: str) -> DataFrame:
     return estimates.forecast_next(_rates(spark, tables))
 
 
+def forecast_backtest_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per code, whether the straight-line forecast was closer than repeating the last rate."""
+    return estimates.backtest_forecast(_rates(spark, tables))
+
+
+def rate_versions_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Every value that a rate ever had and how long it stood, to reproduce past reports."""
+    prepare_session(spark)
+    return history.rate_versions(read_table(spark, tables, "fx_rates"))
+
+
+def rebased_rates_report(spark: SparkSession, tables: str, base: str = "QRX") -> DataFrame:
+    """Every current rate quoted against a currency of the caller's choice."""
+    return history.rebase_rates(_rates(spark, tables), base)
+
+
+def landed_rate_audit_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Landed rates that never reached the facts, or stand there with another value."""
+    prepare_session(spark)
+    return landed_rate_problems(read_table(spark, tables, "rate_docs"), read_table(spark, tables, "fx_rates"))
+
+
 def cluster_movement_report(spark: SparkSession, tables: str, k: int = 8) -> DataFrame:
     """A k-means cluster per code; codes in one cluster move alike week to week."""
     return clustering.cluster_movement(_rates(spark, tables), k)

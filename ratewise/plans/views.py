@@ -1,9 +1,11 @@
 """Named report views, templated SQL and the chart entry point.
 
-``register_report_views`` registers, as temporary views, the current facts
-(``rates``, ``cases``), the dimension (``currencies``), the report ``calendar`` and the three report
+``register_report_views`` registers, as temporary views, the facts as loaded
+(``fx_rates``, ``covid_counts``) and reduced to current rows (``rates``, ``cases``), the
+dimension (``currencies``), the report ``calendar`` and the three report
 views (``weekly_fluctuation``, ``daily_fluctuation``,
-``rates_with_active_cases``).  Views are unmaterialised: each query that
+``rates_with_active_cases``).  ``calendar(from, to)`` is a table function for any other
+range of dates.  Views are unmaterialised: each query that
 names one is planned by Catalyst together with the view's definition, so
 filters on a view still reach the Parquet scan.
 
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ratewise.operators import enrich, fluctuation, series
 from ratewise.operators.current import current_counts, current_rates
-from ratewise.plans.calendar import build_calendar
+from ratewise.plans.calendar import build_calendar, register_calendar_function
 
 REPORT_VIEWS = ("weekly_fluctuation", "daily_fluctuation", "rates_with_active_cases")
 
@@ -34,6 +36,8 @@ def register_report_views(spark: SparkSession, fx_rates: DataFrame, currency_dim
     rates = current_rates(fx_rates)
     counts = current_counts(covid_counts)
     views = {
+        "fx_rates": fx_rates,
+        "covid_counts": covid_counts,
         "rates": rates,
         "cases": counts,
         "currencies": currency_dim,
@@ -44,6 +48,7 @@ def register_report_views(spark: SparkSession, fx_rates: DataFrame, currency_dim
     }
     for name, df in views.items():
         df.createOrReplaceTempView(name)
+    register_calendar_function(spark)
     return list(views)
 
 
@@ -73,6 +78,20 @@ GROUP BY date
 """
 
 
+# What was loaded for each calendar day; days without rows count 0.
+CALENDAR_LOAD_SQL = """
+SELECT c.*, coalesce(r.n, 0) AS rate_rows, coalesce(r.codes, 0) AS rate_codes,
+       coalesce(k.n, 0) AS case_rows, coalesce(k.countries, 0) AS case_countries
+FROM calendar c
+LEFT JOIN (SELECT date, sum(n) AS n, count(*) AS codes
+           FROM (SELECT date, country_id, count(*) AS n FROM fx_rates GROUP BY date, country_id)
+           GROUP BY date) r ON r.date = c.date
+LEFT JOIN (SELECT date, sum(n) AS n, count(*) AS countries
+           FROM (SELECT date, country_name, count(*) AS n FROM covid_counts GROUP BY date, country_name)
+           GROUP BY date) k ON k.date = c.date
+"""
+
+
 def chart_series(spark: SparkSession, rates: DataFrame, argument: str | None = None,
                  days: int = 30) -> DataFrame:
     """Chart data (value, date) chosen by one argument, as the chart command takes it."""

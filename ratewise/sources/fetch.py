@@ -38,10 +38,12 @@ import json
 import urllib.error
 import urllib.parse
 import urllib.request
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 import xxhash
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from ratewise.schemas import CASE_DOCS, RATE_DOCS
@@ -71,6 +73,21 @@ def fetch_id(*parts: object) -> int:
     return xxhash.xxh64_intdigest(text.encode("utf-8")) & 0x7FFF_FFFF_FFFF_FFFF
 
 
+def get_rate_requests(asked: DataFrame, headers: dict[str, str] | None = None,
+                      timeout: float = DEFAULT_TIMEOUT_SECONDS) -> DataFrame:
+    """The answers to rate requests (``feed``, ``day``, ``url``), each one row as in ``rate_docs``."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for feed, day, url in zip(batch["feed"], batch["day"], batch["url"]):
+                fetched_at = dt.datetime.now(dt.timezone.utc)
+                status, body = fetch(url, headers, timeout)
+                yield pd.DataFrame({
+                    "fetch_id": [fetch_id(feed, day, fetched_at.isoformat())], "feed": [feed], "feed_date": [day],
+                    "fetched_at": [fetched_at], "status": pd.array([status], "Int32"), "body": [body]})
+
+    return asked.select("feed", "day", "url").mapInPandas(run, RATE_DOCS)
+
+
 def since_filter_json(since: dt.date) -> str:
     """The case feed's server-side filter: days on or after ``since``."""
     return json.dumps({"date": {"$gte": {"__type": "Date",

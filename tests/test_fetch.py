@@ -7,7 +7,8 @@ import urllib.request
 
 from pyspark.sql import functions as F
 
-from ratewise.schemas import CASE_DOCS, RATE_DOCS
+from ratewise.plans import loads, store
+from ratewise.schemas import CASE_DOCS, FX_RATES, RATE_DOCS
 from ratewise.session import new_work_dir
 from ratewise.sources import requests
 from ratewise.sources.fetch import case_url, register_feed_sources
@@ -109,3 +110,23 @@ def test_fetched_documents_parse_like_the_landed_ones(spark):
 
     assert parsed(fetched) == parsed(served)
     assert len(parsed(fetched)) > 0
+
+
+def test_one_call_fetches_lands_and_loads_until_a_feed_fails(spark):
+    root = new_work_dir(spark, "test-fetch-load")
+    # Made-up documents: fx-a fails on its third day, fx-b on its first.
+    for name, text in {"fx-a/2022-12-01": '{"rates": {"GBP": 0.8}}', "fx-a/2022-12-02": '{"rates": {"GBP": 0.9}}',
+                       "fx-a/2022-12-03": "<html>busy</html>", "fx-a/2022-12-04": '{"rates": {"GBP": 7}}',
+                       "fx-b/2022-12-02": '{"rates": {"JPY": 150}}'}.items():
+        _write(f"{root}/{name}.json", text)
+    feeds = spark.createDataFrame([("fx-a",), ("fx-b",)], "feed string")
+    store.create_store(spark.createDataFrame([], FX_RATES), f"{root}/facts", store.RATES)
+    loads.fetch_and_load_rates(spark, feeds, f"{root}/facts", "2022-12-01", "2022-12-08", f"{root}/landed",
+                               f"{root}/failures", f"{root}/staging", base_url=f"file://{root}/", days_per_round=2)
+    facts = store.read_store(spark, f"{root}/facts", store.RATES).collect()
+    assert sorted((r.country_id, r.date.day, float(r.value)) for r in facts) == [("GBP", 1, 0.8), ("GBP", 2, 0.9)]
+    landed = spark.read.parquet(f"{root}/landed").collect()
+    assert sorted((r.feed, r.feed_date.day) for r in landed) == [
+        ("fx-a", 1), ("fx-a", 2), ("fx-a", 3), ("fx-a", 4), ("fx-b", 1), ("fx-b", 2)]
+    failed = spark.read.parquet(f"{root}/failures").collect()
+    assert sorted((r.feed, r.day.day, r.stage) for r in failed) == [("fx-a", 3, "parse"), ("fx-b", 1, "fetch")]

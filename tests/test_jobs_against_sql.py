@@ -30,6 +30,8 @@ JOBS = {
     "missing_dates_to_as_of": jobs.missing_dates_to_as_of_job,
     "monitor_fact_loads": jobs.monitor_fact_loads_job,
     "nightly_refresh": jobs.nightly_refresh_job,
+    "quarantine_implausible_rates": jobs.quarantine_rates_job,
+    "calendar_load_report": jobs.calendar_load_report_job,
 }
 
 
