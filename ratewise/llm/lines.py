@@ -60,9 +60,10 @@ def drop_repeated_lines(docs: DataFrame, window: int = 2, mean_lines: int = 3) -
     texts = keyed.where("text is not null").select("_key", "doc_id", "text")
     chunks = stored(texts.mapInPandas(hash_chunks, "_key long, doc_id long, chunk int, hash long"),
                     "line-chunks")
-    firsts = (chunks.groupBy("hash").agg(F.count("*").alias("uses"),
-                                         F.min(F.struct("doc_id", "_key", "chunk")).alias("first"))
-              .where("uses > 1").select("hash", "first"))
+    # Stored, so that the join below starts from two shuffles and Spark can split a hot hash.
+    firsts = stored(chunks.groupBy("hash").agg(F.count("*").alias("uses"),
+                                               F.min(F.struct("doc_id", "_key", "chunk")).alias("first"))
+                    .where("uses > 1").select("hash", "first"), "line-repeats")
     place = F.struct("doc_id", "_key", "chunk")
     suspects = (chunks.join(firsts, "hash").groupBy("_key")
                 .agg(F.collect_list(F.struct("chunk", "hash", (place == F.col("first")).alias("is_first")))
