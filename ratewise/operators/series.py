@@ -1,8 +1,7 @@
 """Chart-ready series and gap filling.
 
-A chart shows the latest ``days`` loaded dates.  The date list is a top-k
-over one row per date, then joined back; the per-date figures come from
-partially aggregated ``groupBy`` results.
+A chart shows the latest ``days`` loaded dates.  They are found first, from the date
+column alone, so the figures are worked out for those dates and not for the history.
 """
 
 from __future__ import annotations
@@ -19,19 +18,23 @@ def latest_dates(df: DataFrame, days: int) -> DataFrame:
     return df.select("date").distinct().orderBy(F.col("date").desc()).limit(days)
 
 
+def latest_rows(df: DataFrame, days: int) -> DataFrame:
+    """The rows of the ``days`` latest distinct dates."""
+    return df.where(F.col("date") >= latest_dates(df, days).agg(F.min("date")).scalar())
+
+
 def average_series(rates: DataFrame, days: int = 30) -> DataFrame:
     """Mean of non-null values per date over the latest ``days`` dates."""
     v = F.col("value")
-    per_day = rates.groupBy("date").agg(
+    per_day = latest_rows(rates, days).groupBy("date").agg(
         (F.sum(v).cast("double") / F.count(v)).alias("value"))
-    top = per_day.orderBy(F.col("date").desc()).limit(days)
-    return top.select("value", "date")
+    return per_day.select("value", "date")
 
 
 def count_series(rates: DataFrame, days: int = 30) -> DataFrame:
     """Rows per date over the latest ``days`` dates, null values included."""
-    per_day = rates.groupBy("date").agg(F.count(F.lit(1)).cast("bigint").alias("value"))
-    return per_day.orderBy(F.col("date").desc()).limit(days).select("value", "date")
+    per_day = latest_rows(rates, days).groupBy("date").agg(F.count(F.lit(1)).cast("bigint").alias("value"))
+    return per_day.select("value", "date")
 
 
 def code_equals(column: str, code: str) -> F.Column:

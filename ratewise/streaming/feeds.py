@@ -20,7 +20,7 @@ stops (``availableNow``), which suits scheduled incremental runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -189,11 +189,9 @@ def months_to_rerank(spark: SparkSession, ranking: str, touched: list) -> list:
     number of months, not rows.
     """
     summary = spark.read.schema(LAST_SEEN).parquet(last_seen_path(ranking))
-    hit = summary.where(F.col("month").isin(touched)).select(
-        "country_id", F.col("month").alias("_touched"))
-    later = (summary.join(hit, "country_id").where(F.col("month") > F.col("_touched"))
-             .groupBy("country_id", "_touched").agg(F.min("month").alias("month")))
-    nexts = [r["month"] for r in later.select("month").distinct().collect()]
+    following = F.lead("month").over(Window.partitionBy("country_id").orderBy("month"))
+    later = summary.select("month", following.alias("next")).where(F.col("month").isin(touched))
+    nexts = [r["next"] for r in later.where("next is not null").select("next").distinct().collect()]
     return sorted(set(touched) | set(nexts))
 
 
@@ -209,9 +207,8 @@ def update_daily_ranking(spark: SparkSession, fact_store: str, ranking: str, tou
                     last_seen_path(ranking))
     months = months_to_rerank(spark, ranking, touched)
     summary = spark.read.schema(LAST_SEEN).parquet(last_seen_path(ranking))
-    wanted = spark.createDataFrame([(m,) for m in months], "rerank date")
-    seeds = (summary.join(F.broadcast(wanted), F.col("month") < F.col("rerank"))
-             .groupBy("country_id", "rerank").agg(F.max(F.struct("date", "value")).alias("_l"))
+    before = F.lag(F.struct("date", "value")).over(Window.partitionBy("country_id").orderBy("month"))
+    seeds = (summary.withColumn("_l", before).where(F.col("month").isin(months) & F.col("_l").isNotNull())
              .select("country_id", F.col("_l.value").alias("value"), F.col("_l.date").alias("date")))
     rows = current_rates_of_months(spark, fact_store, months).unionByName(seeds) \
         .dropDuplicates(["country_id", "date"])

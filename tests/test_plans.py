@@ -72,3 +72,9 @@ def test_every_window_partitions_by_a_key(spark, name):
         assert found
     else:
         assert not found, (name, found)
+
+
+@pytest.mark.parametrize("job", [reports.average_series_report, reports.count_series_report])
+def test_charts_filter_to_their_dates_before_reducing(spark, job):
+    text = plan_text(job(spark, tables("sf0.001")))
+    assert "GreaterThanOrEqual(date,ScalarSubquery" in text
