@@ -79,7 +79,8 @@ def drop_repeated_lines(docs: DataFrame, window: int = 2, mean_lines: int = 3) -
 
     found = stored(texts.join(suspects, "_key").select("_key", "text", "suspects").mapInPandas(
         bodies, "_key long, chunk int, hash long, is_first boolean, body string"), "line-bodies")
-    first = found.where("is_first").select("hash", F.col("body").alias("first_body")).distinct()
+    first = stored(found.where("is_first").select("hash", F.col("body").alias("first_body")).distinct(),
+                   "line-firsts")
     removed = (found.where("not is_first").join(first, "hash").where("body = first_body")
                .groupBy("_key").agg(F.collect_set("chunk").alias("_removed"))
                .withColumnRenamed("_key", "_removed_key"))
