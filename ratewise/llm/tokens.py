@@ -1,55 +1,28 @@
-"""Whole-text token ids with a cache of word-sized pieces.
-
-The byte-level vocabulary never joins text across the start of a space that follows
-a word, so a text's ids are the ids of its space-led pieces put together.  Most pieces
-recur, and a bounded cache keeps their packed ids.
-"""
+"""Whole-text token ids from a public byte-level vocabulary."""
 
 from __future__ import annotations
 
 import base64
 import os
-import re
 
-import numpy as np
 import tiktoken
 
 # How the byte-level vocabulary splits text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 END_OF_TEXT = "<|endoftext|>"
-CACHED_PIECES = 400_000
-LOOSE_SPACE = re.compile(r" (?:\s|$)|[\x1c-\x1f\x85]")
-
-
-class PieceCache(dict):
-    """Packed little-endian ids of each piece; starts afresh when it is full."""
-
-    def __init__(self, encoding: tiktoken.Encoding):
-        super().__init__()
-        self.encode = encoding.encode_ordinary
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = np.array(self.encode(piece), "<u4").tobytes()
-        if len(self) >= CACHED_PIECES:
-            self.clear()
-        self[piece] = packed
-        return packed
 
 
 class Tokenizer:
-    """Encodes whole texts to packed 4-byte ids with a public rank file."""
+    """Encodes whole texts to packed little-endian 4-byte ids with a public rank file."""
 
     def __init__(self, ranks_path: str):
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks,
                                           special_tokens={END_OF_TEXT: len(ranks)})
-        self.pieces = PieceCache(self.encoding)
 
     def packed_ids(self, text: str) -> bytes:
-        if END_OF_TEXT in text or "\0" in text or LOOSE_SPACE.search(text):
-            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
-        return b"".join(map(self.pieces.__getitem__, text.replace(" ", "\0 ").split("\0")))
+        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
 
 
 def default_ranks_path() -> str:
