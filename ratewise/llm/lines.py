@@ -15,6 +15,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
+from ratewise.llm.selection import whole_rows
 from ratewise.llm.storage import stored
 
 BASE, MASK = 0x9E3779B97F4A7C15, (1 << 64) - 1
@@ -45,45 +46,44 @@ def drop_repeated_lines(docs: DataFrame, window: int = 2, mean_lines: int = 3) -
     "Before" is the order of ``doc_id``, then of the text.  All columns stay; ``text``
     and, where present, ``n_chars`` change in documents that lose a chunk.  Texts of one
     line are never cut.  Null texts stay null, and a text made of repeats only becomes
-    empty.  Equal rows (same id and text) share one decision.
+    empty.  Equal rows (same id, source and text) share one decision.
     """
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    rows = whole_rows(docs)
 
     def hash_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [(key, doc_id, at, xxhash.xxh3_64_intdigest(chunk) - (1 << 63))
-                    for key, doc_id, text in zip(batch["_key"], batch["doc_id"], batch["text"])
+                    for key, doc_id, text in zip(batch["content_key"], batch["doc_id"], batch["text"])
                     for at, chunk in enumerate(line_chunks(text, window, mean_lines))
                     if is_multi_line(chunk)]
-            yield pd.DataFrame(rows, columns=["_key", "doc_id", "chunk", "hash"])
+            yield pd.DataFrame(rows, columns=["content_key", "doc_id", "chunk", "hash"])
 
-    texts = keyed.where("text is not null").select("_key", "doc_id", "text")
-    chunks = stored(texts.mapInPandas(hash_chunks, "_key long, doc_id long, chunk int, hash long"),
+    texts = rows.where("document.text is not null").select("content_key", "document.doc_id", "document.text")
+    chunks = stored(texts.mapInPandas(hash_chunks, "content_key long, doc_id long, chunk int, hash long"),
                     "line-chunks")
     # Stored, so that the join below starts from two shuffles and Spark can split a hot hash.
     firsts = stored(chunks.groupBy("hash").agg(F.count("*").alias("uses"),
-                                               F.min(F.struct("doc_id", "_key", "chunk")).alias("first"))
+                                               F.min(F.struct("doc_id", "content_key", "chunk")).alias("first"))
                     .where("uses > 1").select("hash", "first"), "line-repeats")
-    place = F.struct("doc_id", "_key", "chunk")
-    suspects = (chunks.join(firsts, "hash").groupBy("_key")
+    place = F.struct("doc_id", "content_key", "chunk")
+    suspects = (chunks.join(firsts, "hash").groupBy("content_key")
                 .agg(F.collect_list(F.struct("chunk", "hash", (place == F.col("first")).alias("is_first")))
                      .alias("suspects")))
 
     def bodies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for key, text, suspects in zip(batch["_key"], batch["text"], batch["suspects"]):
+            for key, text, suspects in zip(batch["content_key"], batch["text"], batch["suspects"]):
                 parts = line_chunks(text, window, mean_lines)
                 rows += [(key, s["chunk"], s["hash"], s["is_first"], parts[s["chunk"]]) for s in suspects]
-            yield pd.DataFrame(rows, columns=["_key", "chunk", "hash", "is_first", "body"])
+            yield pd.DataFrame(rows, columns=["content_key", "chunk", "hash", "is_first", "body"])
 
-    found = stored(texts.join(suspects, "_key").select("_key", "text", "suspects").mapInPandas(
-        bodies, "_key long, chunk int, hash long, is_first boolean, body string"), "line-bodies")
+    found = stored(texts.join(suspects, "content_key").select("content_key", "text", "suspects").mapInPandas(
+        bodies, "content_key long, chunk int, hash long, is_first boolean, body string"), "line-bodies")
     first = stored(found.where("is_first").select("hash", F.col("body").alias("first_body")).distinct(),
                    "line-firsts")
     removed = (found.where("not is_first").join(first, "hash").where("body = first_body")
-               .groupBy("_key").agg(F.collect_set("chunk").alias("_removed"))
-               .withColumnRenamed("_key", "_removed_key"))
+               .groupBy("content_key").agg(F.collect_set("chunk").alias("removed")))
 
     @F.pandas_udf("string")
     def rest(texts: pd.Series, removed: pd.Series) -> pd.Series:
@@ -91,11 +91,13 @@ def drop_repeated_lines(docs: DataFrame, window: int = 2, mean_lines: int = 3) -
             chunk for at, chunk in enumerate(line_chunks(text, window, mean_lines)) if at not in set(gone))
             for text, gone in zip(texts, removed)], dtype=object)
 
-    joined = keyed.join(removed, keyed["_key"] == removed["_removed_key"], "left")
-    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(rest("text", "_removed"))
-    lengths = {"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
-    return (joined.withColumn("text", text)
-            .withColumns({name: F.when(F.col("_removed").isNull(), F.col(name)).otherwise(value)
-                          for name, value in lengths.items()})
-            .withColumn("removed_chunks", F.coalesce(F.size("_removed"), F.lit(0)))
-            .select(*docs.columns, "removed_chunks"))
+    text, gone = F.col("document.text"), F.col("removed").isNotNull()
+    cut = rows.join(removed, "content_key", "left").select(
+        "document", F.when(gone, rest(text, "removed")).otherwise(text).alias("text"),
+        F.when(gone, F.size("removed")).otherwise(0).alias("removed_chunks"))
+    changed = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(F.col("removed_chunks") > 0, F.length("text")).otherwise(
+            F.col("document.n_chars")).cast(docs.schema["n_chars"].dataType)
+    return cut.select(*[changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns if c != "removed_chunks"],
+                      "removed_chunks")

@@ -3,7 +3,7 @@
 A source whose target exceeds its size gives every document its certain whole
 copies first.  The remaining fraction is a Pareto order sample: each document has
 an inclusion probability ``p`` and a uniform random number ``u`` from a hash of its
-id, and documents are ranked by ``(u / (1 - u)) / (p / (1 - p))``.  The sample is
+content, and documents are ranked by ``(u / (1 - u)) / (p / (1 - p))``.  The sample is
 the head of that order whose words fill the rest of the target.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ratewise.llm.ranking import running_totals
+from ratewise.llm.selection import content_key, whole_rows
 from ratewise.llm.storage import stored
 
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -46,17 +47,18 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], most: float) ->
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3.0,
                 seed: int = 11, refills: int = 3) -> DataFrame:
-    """One row per document: ``doc_id, size, source_size, target, copies, taken``.
+    """One row per document: ``doc_id, size, source_size, target, copies,
+    taken, content_key``.
 
     ``size`` counts words (null text: none), ``copies`` is how often the mix takes
-    the document and ``taken = size * copies``.  The draw depends on ids and ``seed``
+    the document and ``taken = size * copies``.  The draw depends on the documents and ``seed``
     alone, so reruns agree.  The Pareto order is taken up to its first document that
     exceeds what is left of the source's target; up to ``refills`` more documents, the
     longest that fit, then close the gap.  Documents without words get the certain
     whole copies only.  Repeated rows are drawn one by one; an empty table gives an
     empty result.
     """
-    sizes = stored(docs.select("doc_id", "source", F.coalesce(
+    sizes = stored(docs.select("doc_id", "source", content_key().alias("content_key"), F.coalesce(
         F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("size"))
         .withColumn("row", F.monotonically_increasing_id()), "mix-sizes")
     targets = stored(source_targets(sizes, weights, most), "mix-targets")
@@ -67,7 +69,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: f
 
     # Every document of a source is included with the share that is left to fill.
     share = F.col("rest") / F.col("source_size")
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + F.lit(0.5)) / float(1 << 53)
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "content_key"), 11) + F.lit(0.5)) / float(1 << 53)
     ranked = planned.where("size > 0 and rest >= 1").select(
         "row", "source", "size", "rest",
         ((uniform / (1 - uniform)) / (share / (1 - share))).alias("rank"))
@@ -87,7 +89,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: f
     copies = F.col("whole") + F.when(F.col("drawn"), 1).otherwise(0)
     return (planned.join(drawn.withColumn("drawn", F.lit(True)), "row", "left")
             .select("doc_id", "size", "source_size", "target", copies.alias("copies"),
-                    (F.col("size") * copies).alias("taken")))
+                    (F.col("size") * copies).alias("taken"), "content_key"))
 
 
 def _by_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
@@ -99,9 +101,7 @@ def _by_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3.0,
                     seed: int = 11) -> DataFrame:
     """The mix itself: every document as often as it is taken, columns unchanged."""
-    copies = mix_sources(docs, weights, most, seed).where("copies > 0").groupBy("doc_id").agg(
-        F.max("copies").alias("_copies"))
-    named = copies.withColumnRenamed("doc_id", "_mixed_id")
-    return (docs.join(named, docs["doc_id"] == named["_mixed_id"])
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-            .select(*[docs[c] for c in docs.columns]))
+    copies = (mix_sources(docs, weights, most, seed).where("copies > 0")
+              .groupBy("content_key").agg(F.max("copies").cast("int").alias("copies")))
+    return (whole_rows(docs).join(copies, "content_key")
+            .select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*"))

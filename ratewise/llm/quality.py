@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from ratewise.llm.selection import content_key, whole_rows
 from ratewise.llm.storage import stored
 
 FEATURES = ("log_bytes", "letters", "upper_case", "digits", "prose_marks", "symbols", "pipes", "exclaims",
@@ -133,7 +134,7 @@ def fit_additive(rows: np.ndarray, labels: np.ndarray, bins: int = 32, rounds: i
 
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, folds: int = 5,
                   training_rows: int = 20_000) -> DataFrame:
-    """One row ``(doc_id, held_out, score, predicted)`` per document.
+    """One row ``(doc_id, held_out, score, predicted, content_key)`` per document.
 
     ``score`` is the probability of quality label 1, from the text alone.  The model
     learns from labelled documents whose ``crc32`` of the id is not divisible by
@@ -145,10 +146,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, fo
     """
     def shapes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "shape": [text_shape(t) for t in batch["text"]]})
+            yield batch[["doc_id", "content_key"]].assign(shape=[text_shape(t) for t in batch["text"]])
 
-    described = stored(docs.select("doc_id", "text").mapInPandas(shapes, "doc_id long, shape array<double>"),
-                       "text-shapes")
+    described = stored(docs.select("doc_id", "text", content_key().alias("content_key")).mapInPandas(
+        shapes, "doc_id long, content_key long, shape array<double>"), "text-shapes")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0, F.lit(False))
     known = (labels.where("quality is not null").groupBy("doc_id")
              .agg(F.max("quality").alias("quality")))
@@ -163,11 +164,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, fo
             return pd.Series(np.full(len(shape), 0.5))
         return pd.Series(model.score(np.stack(shape.tolist())))
 
-    return (described.select("doc_id", held_out.alias("held_out"), score("shape").alias("score"))
-            .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
+    return (described.select("doc_id", "content_key", held_out.alias("held_out"), score("shape").alias("score"))
+            .select("doc_id", "held_out", "score", (F.col("score") >= threshold).cast("int").alias("predicted"),
+                    "content_key"))
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """The documents that the model doesn't reject, with their columns unchanged."""
-    bad = score_quality(docs, labels, threshold).where("predicted = 0").select(F.col("doc_id").alias("_bad"))
-    return docs.join(bad.distinct(), docs["doc_id"] == F.col("_bad"), "left_anti")
+    bad = score_quality(docs, labels, threshold).where("predicted = 0").select("content_key")
+    return whole_rows(docs).join(bad, "content_key", "left_anti").select("document.*")

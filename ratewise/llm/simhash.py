@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from ratewise.llm.buckets import deal_cells, map_cells
 from ratewise.llm.components import connected_components, merge_labels
+from ratewise.llm.selection import content_key, whole_rows
 from ratewise.llm.storage import stored
 
 BITS = 64
@@ -51,13 +52,14 @@ def simhash(text: str | None, shingle: int, seed: int = 42) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3, seed: int = 42) -> DataFrame:
-    """Rows ``(doc_id, simhash)`` with the fingerprint as a signed long."""
+    """Rows ``(doc_id, content_key, simhash)`` with the fingerprint as a signed long."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             values = np.array([simhash(t, shingle, seed) for t in batch["text"]], np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "simhash": values.view(np.int64)})
+            yield batch[["doc_id", "content_key"]].assign(simhash=values.view(np.int64))
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, simhash long")
+    return docs.select("doc_id", "text", content_key().alias("content_key")).mapInPandas(
+        run, "doc_id long, content_key long, simhash long")
 
 
 def gray_rank(values: np.ndarray) -> np.ndarray:
@@ -136,12 +138,14 @@ def _block_keys(values: np.ndarray, max_bits: int) -> list[np.ndarray]:
 
 def simhash_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3, seed: int = 42,
                    bucket_limit: int = 50_000) -> DataFrame:
-    """One row ``(doc_id, fingerprint, component_id)`` per document.
+    """One row ``(doc_id, fingerprint, component_id, component, content_key)`` per document.
 
     ``fingerprint`` is 16 lowercase hex digits; ``component_id`` is the smallest
     ``doc_id`` reachable over fingerprints at most ``max_bits`` (up to 8) bits
     apart.  Null and empty texts have fingerprint zero and link like any other.
-    Repeated rows come back repeated; an empty table gives an empty result.
+    ``component`` names the group by one of its fingerprints, also where documents have
+    no id or share one.  Repeated rows come back repeated; an empty table gives an empty
+    result.
     """
     prints = stored(fingerprints(docs, shingle, seed), "simhash")
     distinct = prints.groupBy("simhash").agg(F.min("doc_id").alias("doc_id"))
@@ -153,27 +157,30 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3, seed: i
                 yield batch.assign(bucket=key.view(np.int64))
 
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
-        ids = cell["doc_id"].to_numpy()
-        groups = GrayIndex(cell["simhash"].to_numpy(np.int64).view(np.uint64)).groups(max_bits)
+        prints = cell["simhash"].to_numpy(np.int64)
+        groups = GrayIndex(prints.view(np.uint64)).groups(max_bits)
         linked = groups != np.arange(len(groups))
-        return pd.DataFrame({"doc_id": ids[linked], "other_id": ids[groups[linked]]})
+        return pd.DataFrame({"simhash": prints[linked], "other": prints[groups[linked]]})
 
-    rows = distinct.mapInPandas(bucket, "simhash long, doc_id long, bucket long")
+    rows = distinct.select("simhash").mapInPandas(bucket, "simhash long, bucket long")
     links = map_cells(deal_cells(rows, "bucket", "simhash", bucket_limit),
-                      "bucket", compare, "doc_id long, other_id long")
-    roots = connected_components(links, "doc_id", "other_id")
-    classes = (distinct.withColumnRenamed("doc_id", "node").join(roots, "node", "left")
-               .select("simhash", F.coalesce("component", "node").alias("component_id")))
-    return (prints.join(classes, "simhash")
+                      "bucket", compare, "simhash long, other long")
+    roots = connected_components(links, "simhash", "other").withColumnRenamed("node", "simhash")
+    classes = distinct.join(roots, "simhash", "left").withColumn("component", F.coalesce("component", "simhash"))
+    names = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return (prints.join(classes.select("simhash", "component").join(names, "component"), "simhash")
             .select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"),
-                    "component_id"))
+                    "component_id", "component", "content_key"))
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """The documents, one of each SimHash group: the one with the smallest ``doc_id``.
 
-    Columns are unchanged.  Rows that repeat a kept ``doc_id`` all stay.
+    Columns are unchanged.  Repeated rows are copies like any other, so one of them stays.
+    A document without an id stays only where no other of its group has one.
     """
-    kept = (simhash_groups(docs, shingle, max_bits).where("doc_id = component_id")
-            .select(F.col("doc_id").alias("_kept")).distinct())
-    return docs.join(kept, docs["doc_id"] == kept["_kept"], "left_semi")
+    kept = (simhash_groups(docs, shingle, max_bits).groupBy("component")
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "content_key")).alias("first"))
+            .select("first.content_key"))
+    return (whole_rows(docs).join(kept, "content_key", "left_semi")
+            .dropDuplicates(["content_key"]).select("document.*"))

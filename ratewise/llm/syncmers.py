@@ -74,24 +74,29 @@ def likeness(first: np.ndarray, second: np.ndarray) -> float:
 def with_next_document(docs: DataFrame, parts: int) -> DataFrame:
     """Deal ``(doc_id, text)`` to id ranges, each closed by the document that follows it.
 
-    The ranges start at ids from an approximate quantile.  The first document of a
-    range also goes to the range before it, as a guest, and the first of all to the
-    last range, so a task sees every neighbour without a global window.
+    The first document of a range also goes to the range before it, as a guest, and the
+    first of all to the last range, so a task sees every neighbour without a global
+    window.  Documents without an id come first.
     """
-    cuts = docs.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)] or [0.5], 10_000),
-                    F.min("doc_id")).first()
-    starts = sorted({c for c in (cuts[0] or []) if c != cuts[1]}) if parts > 1 else []
-    own = (F.size(F.filter(F.array(*[F.lit(c) for c in starts]), lambda c: c <= F.col("doc_id")))
-           if starts else F.lit(0))
-    own = F.greatest(F.coalesce(own, F.lit(0)), F.lit(0))
-    before = F.when(F.col("doc_id") == F.lit(cuts[1]), F.lit(len(starts))).when(
-        F.array_contains(F.array(*[F.lit(c) for c in starts]).cast("array<bigint>"), F.col("doc_id")), own - 1)
-    seats = F.array_compact(F.array(F.struct(own.alias("part"), F.lit(0).alias("guest")),
-                                    F.when(before.isNotNull(), F.struct(before.alias("part"), F.lit(1).alias("guest")))))
-    return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.explode(seats).alias("seat"))
-            .select("doc_id", "text", "seat.*")
-            .repartitionById(len(starts) + 1, F.col("part"))
-            .sortWithinPartitions("part", "guest", "doc_id", "text"))
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
+                       F.coalesce("doc_id", F.lit(-(1 << 63))).alias("place"))
+
+    def reached(starts: list[int]):
+        """How many of the ascending starts are at or before the document."""
+        return F.size(F.filter(F.array(*map(F.lit, starts)).cast("array<bigint>"), lambda start: start <= F.col("place")))
+
+    # Quantiles are rounded, so each range really starts at the smallest id found in it.
+    quantiles = [i / parts for i in range(1, parts)] or [0.5]
+    rough = docs.agg(F.percentile_approx("place", quantiles, 10_000)).first()[0] or []
+    starts = sorted(r.start for r in docs.groupBy(reached(rough)).agg(F.min("place").alias("start")).collect()) or [0]
+    first_of = F.array_position(F.array(*map(F.lit, starts)).cast("array<bigint>"), F.col("place"))
+    guest = F.when(first_of > 0, F.struct(F.pmod(first_of - 2, F.lit(len(starts))).cast("int").alias("part"),
+                                          F.lit(1).alias("guest")))
+    seats = F.array_compact(F.array(F.struct((reached(starts) - 1).alias("part"), F.lit(0).alias("guest")), guest))
+    return (docs.select("doc_id", "place", "text", F.explode(seats).alias("seat"))
+            .select("doc_id", "place", "text", "seat.*")
+            .repartitionById(len(starts), F.col("part"))
+            .sortWithinPartitions("part", "guest", "place", "text"))
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from ratewise.llm.components import connected_components
 from ratewise.llm.passages import repeated_passages, similar_groups
 from ratewise.llm.simhash import GrayIndex, drop_near_copies, simhash_groups
 from ratewise.llm.vectors import near_vectors
-from tests.llm.rows import odd_texts, sentence, table
+from tests.llm.rows import loose_ids, odd_texts, sentence, table
 
 
 def groups_of(count, linked):
@@ -74,6 +74,14 @@ def test_near_copies_leave_one_document_and_all_columns(spark):
     assert drop_near_copies(docs.limit(0)).count() == 0
 
 
+def test_near_copies_without_ids_or_with_shared_ids(spark):
+    rng = random.Random(12)
+    texts = [sentence(rng, 60) for _ in range(30)]
+    docs = loose_ids(spark, texts)
+    kept = drop_near_copies(docs.unionByName(docs))
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)
+
+
 @pytest.mark.parametrize("limit", [8_192, 4])
 def test_near_vectors_equal_brute_force(spark, limit):
     rng = np.random.default_rng(2)
