@@ -3,8 +3,8 @@
 A source whose target exceeds its size gives every document its certain whole
 copies first.  The remaining fraction is a Pareto order sample: each document has
 an inclusion probability ``p`` and a uniform random number ``u`` from a hash of its
-content, and documents are ranked by ``(u / (1 - u)) / (p / (1 - p))``.  The sample is
-the head of that order whose words fill the rest of the target.
+content, and documents are ranked by ``(u / (1 - u)) / (p / (1 - p))``.  The sample takes
+documents in that order until the target is full, passing over those too long for what is left.
 """
 
 from __future__ import annotations
@@ -46,17 +46,17 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], most: float) ->
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3.0,
-                seed: int = 11, refills: int = 3) -> DataFrame:
+                seed: int = 11) -> DataFrame:
     """One row per document: ``doc_id, size, source_size, target, copies,
     taken, content_key``.
 
     ``size`` counts words (null text: none), ``copies`` is how often the mix takes
     the document and ``taken = size * copies``.  The draw depends on the documents and ``seed``
-    alone, so reruns agree.  The Pareto order is taken up to its first document that
-    exceeds what is left of the source's target; up to ``refills`` more documents, the
-    longest that fit, then close the gap.  Documents without words get the certain
-    whole copies only.  Repeated rows are drawn one by one; an empty table gives an
-    empty result.
+    alone, so reruns agree.  A document that exceeds what is left of its source's target
+    is passed over, and the Pareto order goes on until no other document of the source
+    fits; the last gap goes to the longest that fit.  Documents without words get the
+    certain whole copies only.  Repeated rows are drawn one by one; an empty table gives
+    an empty result.
     """
     sizes = stored(docs.select("doc_id", "source", content_key().alias("content_key"), F.coalesce(
         F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("size"))
@@ -70,22 +70,24 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: f
     # Every document of a source is included with the share that is left to fill.
     share = F.col("rest") / F.col("source_size")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "content_key"), 11) + F.lit(0.5)) / float(1 << 53)
-    ranked = planned.where("size > 0 and rest >= 1").select(
-        "row", "source", "size", "rest",
+    waiting = planned.where("size > 0 and size <= rest").select(
+        "row", "source", "size", F.col("rest").alias("gap"),
         ((uniform / (1 - uniform)) / (share / (1 - share))).alias("rank"))
-    ordered = stored(running_totals(ranked, ["rank", "row"], ["size"], ["source"]), "mix-order")
-    fits = F.col("before_size") + F.col("size") <= F.col("rest")
-    drawn = ordered.where(fits).select("row")
-    gaps = ordered.groupBy("source").agg(
-        (F.first("rest") - F.coalesce(F.sum(F.when(fits, F.col("size"))), F.lit(0))).alias("gap"))
-    spare = ordered.where(~fits).select("row", "source", "size")
-    for _ in range(refills):
-        added = stored(_by_source(spare, gaps).where("size <= gap").groupBy("source").agg(
-            F.max(F.struct("size", "row")).alias("best"), F.first("gap").alias("gap"))
-            .select("source", "best.*", (F.col("gap") - F.col("best.size")).alias("gap")), "mix-refill")
-        drawn = drawn.unionByName(added.select("row"))
-        gaps = added.select("source", "gap")
-        spare = spare.join(added.select("row"), "row", "left_anti")
+    drawn = planned.where("false").select("row")
+    # A round takes each order up to its first document that doesn't fit.  What is left is
+    # then shorter than that document, so the gaps shrink fast and few rounds are needed.
+    # Where less than two average documents are missing, the longest that fit go first.
+    while not waiting.isEmpty():
+        ordered = stored(running_totals(waiting, ["rank", "row"], ["size"], ["source"]), "mix-order")
+        fits = F.col("before_size") + F.col("size") <= F.col("gap")
+        drawn = drawn.unionByName(ordered.where(fits).select("row"))
+        gaps = ordered.groupBy("source").agg(
+            (F.first("gap") - F.sum(F.when(fits, F.col("size")).otherwise(0))).alias("gap"),
+            F.avg("size").alias("average"))
+        waiting = stored(_by_source(ordered.where(~fits).select("row", "source", "size", "rank"), gaps)
+                         .where("size <= gap")
+                         .withColumn("rank", F.when(F.col("gap") < 2 * F.col("average"), -F.col("size"))
+                                     .otherwise(F.col("rank"))).drop("average"), "mix-waiting")
     copies = F.col("whole") + F.when(F.col("drawn"), 1).otherwise(0)
     return (planned.join(drawn.withColumn("drawn", F.lit(True)), "row", "left")
             .select("doc_id", "size", "source_size", "target", copies.alias("copies"),
