@@ -1,14 +1,15 @@
-"""Removing repeated blocks of lines with content-defined chunks.
+"""Removing repeated blocks of lines.
 
-Every line has a hash, and a rolling hash over the latest line hashes decides where a
-chunk ends.  A boundary depends on nearby lines only, so a block of lines that recurs
-elsewhere is cut at the same places whatever stands before it.  Chunks of several lines
-whose hash recurs anywhere in the collection are compared byte for byte with the first
-one in document order, and equal ones are removed.
+A block of lines recurs exactly where all its pairs of neighbouring lines recur, so every
+pair is hashed, whatever stands around it.  Pairs whose hash recurs anywhere in the
+collection are compared byte for byte with the first one in document order, and the lines
+of equal ones are removed.  Blank lines belong to the line before them, and the newline
+after a pair doesn't count, so a block matches at the end of a text too.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -18,34 +19,33 @@ from pyspark.sql import DataFrame, functions as F
 from ratewise.llm.selection import whole_rows
 from ratewise.llm.storage import stored
 
-BASE, MASK = 0x9E3779B97F4A7C15, (1 << 64) - 1
+LINE = re.compile(r"[^\n]*\n|[^\n]+")
 
 
-def line_chunks(text: str, window: int, mean_lines: int) -> list[str]:
-    """Cut a text after lines chosen by the rolling hash; ``"".join`` restores it."""
-    lines = text.split("\n")
-    lines = [line + "\n" for line in lines[:-1]] + ([lines[-1]] if lines[-1] else [])
-    chunks, start, rolling, hashes = [], 0, 0, []
-    oldest = pow(BASE, window, 1 << 64)
-    for at, line in enumerate(lines):
-        hashes.append(xxhash.xxh3_64_intdigest(line.rstrip("\n")))
-        rolling = (rolling * BASE + hashes[at] - (hashes[at - window] * oldest if at >= window else 0)) & MASK
-        if at >= start + 1 and (rolling >> 32) % mean_lines == 0:
-            chunks.append("".join(lines[start:at + 1]))
-            start = at + 1
-    return chunks + (["".join(lines[start:])] if start < len(lines) else [])
+def split_lines(text: str) -> list[str]:
+    """Cut a text before each line that isn't blank; ``"".join`` restores it."""
+    pieces: list[str] = []
+    for line in LINE.findall(text):
+        if pieces and not line.strip():
+            pieces[-1] += line
+        else:
+            pieces.append(line)
+    return pieces
 
 
-def is_multi_line(chunk: str) -> bool:
-    return "\n" in chunk.rstrip("\n")
+def line_pairs(text: str) -> list[str]:
+    """Each line with the next one, without what follows that."""
+    pieces = split_lines(text)
+    return [one + two.split("\n", 1)[0] for one, two in zip(pieces, pieces[1:])]
 
 
-def drop_repeated_lines(docs: DataFrame, window: int = 2, mean_lines: int = 3) -> DataFrame:
-    """The documents without line blocks that occurred before, plus ``removed_chunks``.
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+    """The documents without blocks of two or more lines that occurred before.
 
-    "Before" is the order of ``doc_id``, then of the text.  All columns stay; ``text``
-    and, where present, ``n_chars`` change in documents that lose a chunk.  Texts of one
-    line are never cut.  Null texts stay null, and a text made of repeats only becomes
+    "Before" is the order of ``doc_id``, then of the text.  ``removed_chunks`` counts the
+    pairs of neighbouring lines that a document lost.  All columns stay; ``text`` and,
+    where present, ``n_chars`` change in documents that lose lines.  Texts of one line
+    are never cut.  Null texts stay null, and a text made of repeats only becomes
     empty.  Equal rows (same id, source and text) share one decision.
     """
     rows = whole_rows(docs)
@@ -54,8 +54,7 @@ def drop_repeated_lines(docs: DataFrame, window: int = 2, mean_lines: int = 3) -
         for batch in batches:
             rows = [(key, doc_id, at, xxhash.xxh3_64_intdigest(chunk) - (1 << 63))
                     for key, doc_id, text in zip(batch["content_key"], batch["doc_id"], batch["text"])
-                    for at, chunk in enumerate(line_chunks(text, window, mean_lines))
-                    if is_multi_line(chunk)]
+                    for at, chunk in enumerate(line_pairs(text)) if chunk.split("\n", 1)[0].strip()]
             yield pd.DataFrame(rows, columns=["content_key", "doc_id", "chunk", "hash"])
 
     texts = rows.where("document.text is not null").select("content_key", "document.doc_id", "document.text")
@@ -66,7 +65,9 @@ def drop_repeated_lines(docs: DataFrame, window: int = 2, mean_lines: int = 3) -
                                                F.min(F.struct("doc_id", "content_key", "chunk")).alias("first"))
                     .where("uses > 1").select("hash", "first"), "line-repeats")
     place = F.struct("doc_id", "content_key", "chunk")
-    suspects = (chunks.join(firsts, "hash").groupBy("content_key")
+    # In a run of equal lines the second pair shares a line with the first, which must stay whole.
+    overlaps = (F.col("content_key") == F.col("first.content_key")) & (F.col("chunk") == F.col("first.chunk") + 1)
+    suspects = (chunks.join(firsts, "hash").where(~overlaps).groupBy("content_key")
                 .agg(F.collect_list(F.struct("chunk", "hash", (place == F.col("first")).alias("is_first")))
                      .alias("suspects")))
 
@@ -74,7 +75,7 @@ def drop_repeated_lines(docs: DataFrame, window: int = 2, mean_lines: int = 3) -
         for batch in batches:
             rows = []
             for key, text, suspects in zip(batch["content_key"], batch["text"], batch["suspects"]):
-                parts = line_chunks(text, window, mean_lines)
+                parts = line_pairs(text)
                 rows += [(key, s["chunk"], s["hash"], s["is_first"], parts[s["chunk"]]) for s in suspects]
             yield pd.DataFrame(rows, columns=["content_key", "chunk", "hash", "is_first", "body"])
 
@@ -85,11 +86,15 @@ def drop_repeated_lines(docs: DataFrame, window: int = 2, mean_lines: int = 3) -
     removed = (found.where("not is_first").join(first, "hash").where("body = first_body")
                .groupBy("content_key").agg(F.collect_set("chunk").alias("removed")))
 
+    def without(text: str, pairs: list[int]) -> str:
+        gone = {line for pair in pairs for line in (pair, pair + 1)}
+        left = "".join(piece for at, piece in enumerate(split_lines(text)) if at not in gone)
+        return left if left.strip() else ""
+
     @F.pandas_udf("string")
     def rest(texts: pd.Series, removed: pd.Series) -> pd.Series:
-        return pd.Series([text if gone is None else "".join(
-            chunk for at, chunk in enumerate(line_chunks(text, window, mean_lines)) if at not in set(gone))
-            for text, gone in zip(texts, removed)], dtype=object)
+        return pd.Series([text if gone is None else without(text, gone) for text, gone in zip(texts, removed)],
+                         dtype=object)
 
     text, gone = F.col("document.text"), F.col("removed").isNotNull()
     cut = rows.join(removed, "content_key", "left").select(
