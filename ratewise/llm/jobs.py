@@ -13,6 +13,7 @@ from ratewise.llm.mixing import mix_sources
 from ratewise.llm.packing import pack_documents
 from ratewise.llm.passages import repeated_passages
 from ratewise.llm.quality import score_quality
+from ratewise.llm.rules import screen_documents
 from ratewise.llm.simhash import simhash_groups
 from ratewise.llm.storage import read_table
 from ratewise.llm.suffix_tree import score_texts
@@ -71,3 +72,8 @@ def source_mix_job(spark: SparkSession, tables: str) -> DataFrame:
     """How often a mix with source weights 5, 2, 1 takes every document."""
     return mix_sources(read_table(spark, tables, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def quality_rules_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's counts and whether the learnt quality rules keep it."""
+    return screen_documents(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
