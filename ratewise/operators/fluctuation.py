@@ -41,12 +41,15 @@ def weekly_fluctuation(series: DataFrame, key: str = "country_id", value: str =
         df = df.withColumn("year", F.year("date"))
         groups = [key, "year", "week_num"]
     agg = df.groupBy(*groups).agg(spread_over_mean(value).alias("delta_coef"))
-    part = ["year", "week_num"] if by_year else ["week_num"]
-    w = Window.partitionBy(*part).orderBy(F.col("delta_coef").asc_nulls_first())
-    agg = agg.withColumn("place", F.dense_rank().over(w).cast("int"))
     if by_year:
-        return agg.select(key, "year", "week_num", "delta_coef", "place")
-    return agg.select(key, "delta_coef", "week_num", "place")
+        return rank_weeks(agg, ["year", "week_num"]).select(key, "year", "week_num", "delta_coef", "place")
+    return rank_weeks(agg).select(key, "delta_coef", "week_num", "place")
+
+
+def rank_weeks(coefficients: DataFrame, weeks: tuple[str, ...] | list[str] = ("week_num",)) -> DataFrame:
+    """Add ``place``: the dense rank of ``delta_coef`` within each week, nulls first."""
+    w = Window.partitionBy(*weeks).orderBy(F.col("delta_coef").asc_nulls_first())
+    return coefficients.withColumn("place", F.dense_rank().over(w).cast("int"))
 
 
 def with_daily_change(series: DataFrame, key: str = "country_id", value: str = "value",

@@ -66,3 +66,22 @@ def rebase_rates(rates: DataFrame, base: str) -> DataFrame:
     ).select("base_date", "_base", F.explode(F.sequence("base_date", "_until")).alias("date"))
     return rates.join(served, "date", "left").select(
         *PAIR, "base_date", safe_divide(F.col("value"), F.col("_base")).alias("rebased"))
+
+
+def run_removal(left: DataFrame, removed: DataFrame) -> DataFrame:
+    """What the rates of a removed load run were, and what they are without it.
+
+    ``left`` are the remaining raw facts.  One row per code and day of the run, with
+    ``outcome`` 'removed' where no other row is left, else 'changed' or 'same'.
+    """
+    order = ["loaded_at", "run_id", "value"]
+    touched = removed.select(*PAIR).distinct()
+    after = newest_per_key(left.join(touched, PAIR, "left_semi"), PAIR, order, order)
+    own = newest_per_key(removed, PAIR, order, order)
+    best = lambda side: F.when(F.col(f"{side}.loaded_at").isNotNull(), F.struct(*[F.col(f"{side}.{c}") for c in order]))
+    before = F.greatest(best("own"), best("after"))["value"]
+    value = F.col("after.value")
+    return (own.alias("own").join(after.alias("after"), [F.col(f"own.{c}") == F.col(f"after.{c}") for c in PAIR], "left")
+            .select(*[F.col(f"own.{c}") for c in PAIR], before.alias("value_before"), value.alias("value_after"),
+                    F.when(F.col("after.loaded_at").isNull(), "removed").when(before.eqNullSafe(value), "same")
+                    .otherwise("changed").alias("outcome")))

@@ -77,3 +77,9 @@ def new_per_day(counts: DataFrame, key: str = "country_name") -> DataFrame:
         key, "date",
         (F.col("confirmed") - F.lag("confirmed").over(w)).cast("bigint").alias("new_confirmed"),
         (F.col("deaths") - F.lag("deaths").over(w)).cast("bigint").alias("new_deaths"))
+
+
+def confirmed_per_country(counts: DataFrame) -> DataFrame:
+    """One confirmed count per match form and day: the greatest of its spellings; days without one are left out."""
+    return (counts.where(F.col("confirmed").isNotNull()).groupBy(match_form("country_name").alias("match_form"), "date")
+            .agg(F.max("confirmed").alias("confirmed")))

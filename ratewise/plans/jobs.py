@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ratewise.operators import dimension, history, quality
 from ratewise.operators.current import current_rates
-from ratewise.plans import audit, calendar, loads, store, views
+from ratewise.plans import audit, calendar, loads, store, summaries, views
 from ratewise.schemas import CURRENCY_DIM
 from ratewise.session import new_work_dir, prepare_session
 from ratewise.sources import relational, requests, staging
@@ -30,6 +30,7 @@ FEED_START = dt.date(2022, 12, 1)
 FEED_AS_OF = dt.date(2023, 2, 1)
 HEALTH_AS_OF = dt.date(2023, 1, 1)
 BACKFILL_START = dt.date(2022, 10, 1)
+FAULTY_RUN = 4294972296
 
 
 class Workspace:
@@ -129,6 +130,34 @@ def load_case_feed_job(spark: SparkSession, tables: str) -> DataFrame:
     return _stored(spark, facts, store.COUNTS, CASE_LOAD_COLUMNS)
 
 
+def weekly_ranking_changes_job(spark: SparkSession, tables: str, start=FEED_START, as_of=FEED_AS_OF) -> DataFrame:
+    """Load the window's rates and list the codes whose weekly place changed, from stored summaries."""
+    ws = _start(spark, "ranking-changes")
+    facts = _adopt(spark, tables, ws, store.RATES)
+    summaries.refresh_weekly_summary(spark, facts, ws("weekly"))
+    summaries.weekly_ranking(spark, ws("weekly")).write.parquet(ws("ranking-before"))
+    touched = loads.load_rate_feed(spark, read_table(spark, tables, "rate_docs"), facts, start, as_of,
+                                   ws("staging"), ws("failures"))
+    summaries.refresh_weekly_summary(spark, facts, ws("weekly"), touched)
+    return summaries.ranking_changes(spark.read.parquet(ws("ranking-before")), summaries.weekly_ranking(spark, ws("weekly")))
+
+
+def codes_between_months_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Sketch each month's codes once, then answer for every two months from the sketches."""
+    ws = _start(spark, "code-sketches")
+    facts = _adopt(spark, tables, ws, store.RATES)
+    summaries.refresh_code_sketches(spark, facts, ws("codes"))
+    return summaries.codes_between_months(spark, ws("codes"))
+
+
+def roll_back_load_run_job(spark: SparkSession, tables: str, run: int = FAULTY_RUN) -> DataFrame:
+    """Take one load run out of the stored rates; returns what each rate it touched was and becomes."""
+    ws = _start(spark, "roll-back")
+    facts = _adopt(spark, tables, ws, store.RATES, reduce=False)
+    store.remove_run(spark, facts, store.RATES, run, ws("removed"))
+    return history.run_removal(store.read_store(spark, facts, store.RATES), spark.read.parquet(ws("removed")))
+
+
 def reconcile_rate_loads_job(spark: SparkSession, tables: str) -> DataFrame:
     """Adopt the raw rate facts, then collapse repeated loads month by month."""
     ws = _start(spark, "reconcile-rates")

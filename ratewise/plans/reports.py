@@ -12,11 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.operators import (clustering, dimension, enrich, estimates, fluctuation,
-                                history, quality, series)
+from ratewise.operators import (clustering, dimension, enrich, estimates, fluctuation, history, latest,
+                                levels, linking, quality, series, thinning)
 from ratewise.operators.current import current_counts, current_rates
 from ratewise.plans.audit import landed_rate_problems
 from ratewise.plans.calendar import build_calendar
+from ratewise.plans.gaps import SEVEN_DAY_CASES_SQL, register_gap_filling
 from ratewise.session import prepare_session
 from ratewise.sources.tables import read_table
 
@@ -313,3 +314,33 @@ def landed_rate_audit_report(spark: SparkSession, tables: str) -> DataFrame:
 def cluster_movement_report(spark: SparkSession, tables: str, k: int = 8) -> DataFrame:
     """A k-means cluster per code; codes in one cluster move alike week to week."""
     return clustering.cluster_movement(_rates(spark, tables), k)
+
+
+def linked_names_report(spark: SparkSession, tables: str) -> DataFrame:
+    """For every case country that the dimension lacks, the country it most likely misspells."""
+    prepare_session(spark)
+    return linking.link_names(read_table(spark, tables, "covid_counts"), read_table(spark, tables, "currency_dim"))
+
+
+def latest_cases_report(spark: SparkSession, tables: str, max_age: int = 7) -> DataFrame:
+    """Every current rate with its country's latest active case count, up to a week old."""
+    return latest.rates_with_latest_cases(_rates(spark, tables), read_table(spark, tables, "currency_dim"),
+                                          _counts(spark, tables), max_age)
+
+
+def level_shift_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per code, the lasting levels of its rate and when each began."""
+    return levels.level_shifts(_rates(spark, tables))
+
+
+def full_history_report(spark: SparkSession, tables: str, most: int = 200) -> DataFrame:
+    """Chart data: each code's whole history in at most 200 points that keep the line's shape."""
+    return thinning.thin_series(_rates(spark, tables), most)
+
+
+def seven_day_cases_report(spark: SparkSession, tables: str) -> DataFrame:
+    """New confirmed cases of the last seven days per country and calendar day, gaps bridged in SQL."""
+    register_gap_filling(spark)
+    per_day = series.confirmed_per_country(_counts(spark, tables))
+    per_day.createOrReplaceTempView("confirmed_per_country")
+    return spark.sql(SEVEN_DAY_CASES_SQL)

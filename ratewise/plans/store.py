@@ -89,13 +89,14 @@ def _latest_snapshot(spark: SparkSession, path: str) -> tuple[int, dict]:
     return max((r["snapshot"] for r in rows), default=0), {r["month"]: r["version"] for r in rows if r["month"]}
 
 
-def _write_version(spark: SparkSession, rows: DataFrame, path: str, kind: FactKind, keep: bool) -> None:
+def _write_version(spark: SparkSession, rows: DataFrame, path: str, kind: FactKind, keep: bool,
+                   emptied: list | None = None) -> None:
     """Write the months of ``rows`` as a new version and make it current.
 
     Range-partitioning on ``date`` first means each task writes the files of
     one or two months instead of a file into every month; the key and load columns
     behind it let a date with very many rows be split across tasks too.
-    With ``keep`` the other months stay as they are.
+    With ``keep`` the other months stay as they are, except those of ``emptied``.
     """
     version = uuid.uuid4().hex
     ranged = _with_month(rows, kind).repartitionByRange("date", *kind.keys, *kind.order)
@@ -104,7 +105,8 @@ def _write_version(spark: SparkSession, rows: DataFrame, path: str, kind: FactKi
     written = (spark.read.schema(kind.stored_schema).parquet(f"{path}/data/version={version}")
                .select("month").distinct().collect())
     number, months = _latest_snapshot(spark, path)
-    months = (months if keep else {}) | {r["month"]: version for r in written}
+    kept = {month: name for month, name in months.items() if keep and month not in (emptied or ())}
+    months = kept | {r["month"]: version for r in written}
     snapshot = [(number + 1, month, name) for month, name in months.items()] or [(number + 1, None, None)]
     spark.createDataFrame(snapshot, SNAPSHOT).coalesce(1).write.mode("append").parquet(f"{path}/snapshots")
 
@@ -163,3 +165,20 @@ def reconcile(spark: SparkSession, path: str, kind: FactKind) -> list:
     stored = read_store(spark, path, kind).where(F.col("month").isin(months))
     _write_version(spark, reduce_facts(stored.drop("month"), kind), path, kind, keep=True)
     return months
+
+
+def remove_run(spark: SparkSession, path: str, kind: FactKind, run: int, removed: str) -> list:
+    """Take a load run's rows out of the store; returns the rewritten months.
+
+    The rows are kept in the table ``removed`` before the store changes, so a run that dies can
+    be repeated; a rerun finds nothing left and changes nothing.  Only months that hold rows
+    of the run are read whole and rewritten.
+    """
+    rows = read_store(spark, path, kind).where(F.col("run_id") == run)
+    months = [r["month"] for r in rows.select("month").distinct().collect()]
+    rows.where(F.col("month").isin(months)).drop("month").write.mode("overwrite" if months else "append").parquet(removed)
+    if months:
+        touched = read_store(spark, path, kind).where(F.col("month").isin(months))
+        left = touched.where(~F.col("run_id").eqNullSafe(run)).drop("month")
+        _write_version(spark, left, path, kind, keep=True, emptied=months)
+    return sorted(months)
