@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.operators.current import current_rates, newest_per_key
-from ratewise.sources.documents import (case_date, case_records, fetch_ok, name_reason, rate_rows,
-                                        repaired_name, with_case_payload, with_rate_payload)
+from ratewise.sources.documents import (case_date, case_records, computed_once, fetch_ok, name_reason,
+                                        rate_rows, repaired_name, with_case_payload, with_rate_payload)
 
 AUDIT_COLUMNS = ["fetch_id", "feed", "day", "stage", "rejected", "message"]
 
@@ -36,10 +36,10 @@ def rate_failures(rate_docs: DataFrame) -> DataFrame:
     stage = F.when(failed_fetch, F.lit("fetch")).when(~F.col("good"), F.lit("parse"))
     message = F.when(failed_fetch, _fetch_message()).otherwise(
         F.lit("body is not a JSON object with a rates object"))
-    return parsed.select(
-        "fetch_id", "feed", F.col("feed_date").alias("day"), stage.alias("stage"),
+    return computed_once(
+        parsed, F.col("fetch_id"), F.col("feed"), F.col("feed_date").alias("day"), stage.alias("stage"),
         F.lit(0).cast("bigint").alias("rejected"), message.alias("message"),
-        "body").where(F.col("stage").isNotNull())
+        F.col("body")).where(F.col("stage").isNotNull())
 
 
 def case_failures(case_docs: DataFrame) -> DataFrame:
@@ -62,10 +62,10 @@ def case_failures(case_docs: DataFrame) -> DataFrame:
                 .otherwise(F.concat(F.col("rejected").cast("string"),
                                     F.lit(" records rejected by name or date"))))
     with_count = parsed.withColumn("rejected", F.when(F.col("good"), rejected).otherwise(F.lit(0)))
-    return with_count.select(
-        "fetch_id", "feed", F.col("since").alias("day"), stage.alias("stage"),
+    return computed_once(
+        with_count, F.col("fetch_id"), F.col("feed"), F.col("since").alias("day"), stage.alias("stage"),
         F.col("rejected").cast("bigint").alias("rejected"), message.alias("message"),
-        "body").where(F.col("stage").isNotNull())
+        F.col("body")).where(F.col("stage").isNotNull())
 
 
 def load_failures(rate_docs: DataFrame, case_docs: DataFrame, keep_input: bool = False) -> DataFrame:

@@ -9,7 +9,8 @@ reason.  ``backfill_rates_from_date`` loads every good fetch from a start
 date one month at a time, recording finished months so a restart resumes at
 the first unfinished one.
 
-``fetch_and_load_rates`` asks the feeds itself, lands every answer and loads the good ones.
+``fetch_and_load_rates`` and ``fetch_and_load_cases`` ask the feeds themselves, land every answer and
+load the good ones.
 
 All loads upsert through ``store.upsert``: only touched months are
 rewritten, newest load winning per key, so a rerun gives the same rows.
@@ -18,6 +19,7 @@ rewritten, newest load winning per key, so a rerun gives the same rows.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -27,22 +29,29 @@ from pyspark.sql import types as T
 
 from ratewise.operators.current import newest_per_key
 from ratewise.plans import store
-from ratewise.plans.audit import failed_days, first_failed_days, good_days, rate_failures
-from ratewise.schemas import RATE_DOCS
+from ratewise.plans.audit import case_failures, failed_days, first_failed_days, good_days, rate_failures
+from ratewise.schemas import CASE_DOCS, RATE_DOCS
 from ratewise.sources.documents import (as_count_rows, as_fact_rows, case_records,
                                         with_rate_payload)
-from ratewise.sources.fetch import get_rate_requests
-from ratewise.sources.requests import RATE_URL_BASE, rate_requests
+from ratewise.sources.fetch import get_case_requests, get_rate_requests
+from ratewise.sources.requests import CASE_URL_BASE, RATE_URL_BASE, daily_case_requests, rate_requests
 
 
 def _as_date(d) -> dt.date:
     return dt.date.fromisoformat(d) if isinstance(d, str) else d
 
 
-def chosen_rate_documents(rate_docs: DataFrame, start, as_of) -> tuple[DataFrame, DataFrame]:
-    """The document serving each (feed, day) of the window, and each feed's first failed day.
+def _staged(df: DataFrame, staging: str) -> DataFrame:
+    """Write rows that several steps read to a fresh folder, so they are worked out once."""
+    path = f"{staging}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    Returns ``(documents, stops)``: documents carry the parsed ``entries`` of
+
+def chosen_rate_documents(rate_docs: DataFrame, start, as_of, staging: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The document serving each (feed, day) of the window, each feed's first failed day, and its good days.
+
+    Returns ``(documents, stops, good)``: documents carry the parsed ``entries`` of
     the latest good fetch (by fetched_at, then fetch_id) for days before the
     feed's first failure; ``stops`` has one row per feed with ``first_failed``.
     """
@@ -54,13 +63,12 @@ def chosen_rate_documents(rate_docs: DataFrame, start, as_of) -> tuple[DataFrame
     # are combined map-side instead of gathered in one window partition.
     best = newest_per_key(parsed, ["feed", "feed_date"], ["good", "fetched_at", "fetch_id"],
                           ["good", "fetched_at", "fetch_id", "entries"])
-    chosen = best.where(F.col("good"))
-    feeds = rate_docs.select("feed").distinct()
-    stops = first_failed_days(feeds, chosen.select("feed", F.col("feed_date").alias("day")),
-                              start, as_of)
+    chosen = _staged(best, staging).where(F.col("good"))
+    good = chosen.select("feed", F.col("feed_date").alias("day"))
+    stops = first_failed_days(rate_docs.select("feed").distinct(), good, start, as_of)
     kept = chosen.join(stops, "feed", "left").where(
         F.col("first_failed").isNull() | (F.col("feed_date") < F.col("first_failed")))
-    return kept.drop("first_failed"), stops
+    return kept.drop("first_failed"), stops, good
 
 
 def documents_to_rate_rows(documents: DataFrame) -> DataFrame:
@@ -88,9 +96,9 @@ def append_new(spark: SparkSession, path: str, rows: DataFrame, keys: list[str])
 def load_rate_feed(spark: SparkSession, rate_docs: DataFrame, fact_store: str, start, as_of,
                    staging: str, failures: str) -> list:
     """Load the window's rate documents into the store; returns touched months."""
-    documents, stops = chosen_rate_documents(rate_docs, start, as_of)
+    documents, stops, good = chosen_rate_documents(rate_docs, start, as_of, staging)
     touched = store.upsert(spark, fact_store, store.RATES, documents_to_rate_rows(documents), staging)
-    failed = failed_days(stops.select("feed"), good_days(rate_docs, start, as_of), start, as_of)
+    failed = failed_days(stops.select("feed"), good, start, as_of)
     stopped = failed.join(stops, "feed").select(
         "feed", "day", F.when(F.col("day") == F.col("first_failed"), "stopped").otherwise("failed").alias("stage"),
         F.when(F.col("day") == F.col("first_failed"),
@@ -124,14 +132,14 @@ def fetch_and_load_rates(spark: SparkSession, feeds: DataFrame, fact_store: str,
     if start >= as_of:
         return []
     append_new(spark, failures, rate_failures(documents), ["fetch_id"])
-    chosen, _ = chosen_rate_documents(documents, start, as_of)
+    chosen, _, _ = chosen_rate_documents(documents, start, as_of, staging)
     return store.upsert(spark, fact_store, store.RATES, documents_to_rate_rows(chosen), staging)
 
 
 def load_case_feed(spark: SparkSession, case_docs: DataFrame, fact_store: str, staging: str,
                    rejects: str) -> list:
     """Load kept case records into the store and record rejected ones; returns touched months."""
-    records = case_records(case_docs)
+    records = _staged(case_records(case_docs), staging)
     kept = records.where(F.col("reason").isNull())
     touched = store.upsert(spark, fact_store, store.COUNTS, as_count_rows(kept), staging)
     append_new(spark, rejects, records.where(F.col("reason").isNotNull()).select(
@@ -139,6 +147,23 @@ def load_case_feed(spark: SparkSession, case_docs: DataFrame, fact_store: str, s
     return touched
 
 
+def fetch_and_load_cases(spark: SparkSession, feeds: DataFrame, fact_store: str, start, as_of, landed: str,
+                         failures: str, rejects: str, staging: str, base_url: str = CASE_URL_BASE,
+                         answer: Callable[[DataFrame], DataFrame] = get_case_requests) -> list:
+    """Ask every case feed once for each start day of ``[start, as_of)`` and load the answers; returns touched months.
+
+    ``feeds`` has a ``feed`` column.  Every answer is landed before it is parsed.  A failed request
+    goes to ``failures`` and stops no other; dropped records go to ``rejects`` with their reason.
+    To send the feed's key headers, pass ``functools.partial(get_case_requests, headers=...)`` as
+    ``answer``.  A rerun with the same answers adds nothing.
+    """
+    start, as_of = _as_date(start), _as_date(as_of)
+    append_new(spark, landed, answer(daily_case_requests(feeds, start, as_of, base_url)), ["fetch_id"])
+    documents = spark.read.schema(CASE_DOCS).parquet(landed).where(F.col("since").between(start, as_of - dt.timedelta(days=1)))
+    append_new(spark, failures, case_failures(documents).where(F.col("stage") != "record"), ["fetch_id"])
+    return load_case_feed(spark, documents, fact_store, staging, rejects)
+
+
 PROGRESS_SCHEMA = T.StructType([
     T.StructField("month", T.DateType()),
     T.StructField("finished_at", T.TimestampType()),

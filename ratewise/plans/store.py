@@ -23,7 +23,6 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,11 +64,8 @@ def _with_month(df: DataFrame, kind: FactKind) -> DataFrame:
     return df.select(*kind.columns).withColumn("month", month_start("date"))
 
 
-SNAPSHOT = T.StructType([
-    T.StructField("snapshot", T.LongType()),
-    T.StructField("month", T.DateType()),
-    T.StructField("version", T.StringType()),
-])
+SNAPSHOT = "snapshot bigint, months array<struct<month date, version string>>"
+SNAPSHOTS_PER_FOLDER = 100  # every snapshot names all months, so readers open the newest folder only
 
 
 def month_versions(spark: SparkSession, path: str) -> dict:
@@ -78,15 +74,15 @@ def month_versions(spark: SparkSession, path: str) -> dict:
 
 
 def _latest_snapshot(spark: SparkSession, path: str) -> tuple[int, dict]:
-    try:
-        snapshots = spark.read.schema(SNAPSHOT).parquet(f"{path}/snapshots")
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return 0, {}
-    last = snapshots.agg(F.max("snapshot").alias("snapshot"))
-    rows = snapshots.join(F.broadcast(last), "snapshot").collect()  # one row per stored month
-    return max((r["snapshot"] for r in rows), default=0), {r["month"]: r["version"] for r in rows if r["month"]}
+    location = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/snapshots")
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    folders = [str(f.getPath()) for f in files.listStatus(location)] if files.exists(location) else []
+    for folder in sorted(folders, reverse=True):
+        number, months = spark.read.schema(SNAPSHOT).parquet(folder).agg(
+            F.max("snapshot"), F.max_by("months", "snapshot")).first()
+        if number is not None:  # a write that died may have left an empty folder
+            return number, {row["month"]: row["version"] for row in months}
+    return 0, {}
 
 
 def _write_version(spark: SparkSession, rows: DataFrame, path: str, kind: FactKind, keep: bool,
@@ -107,8 +103,10 @@ def _write_version(spark: SparkSession, rows: DataFrame, path: str, kind: FactKi
     number, months = _latest_snapshot(spark, path)
     kept = {month: name for month, name in months.items() if keep and month not in (emptied or ())}
     months = kept | {r["month"]: version for r in written}
-    snapshot = [(number + 1, month, name) for month, name in months.items()] or [(number + 1, None, None)]
-    spark.createDataFrame(snapshot, SNAPSHOT).coalesce(1).write.mode("append").parquet(f"{path}/snapshots")
+    if None in months:
+        raise ValueError("facts without a date can't be stored")
+    snapshot = spark.createDataFrame([(number + 1, list(months.items()))], SNAPSHOT)
+    snapshot.coalesce(1).write.mode("append").parquet(f"{path}/snapshots/{(number + 1) // SNAPSHOTS_PER_FOLDER:08d}")
 
 
 def create_store(facts: DataFrame, path: str, kind: FactKind, reduce: bool = False) -> None:

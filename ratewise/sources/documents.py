@@ -87,6 +87,11 @@ def fetch_ok(status: str = "status", body: str = "body") -> Column:
     return (F.col(status) == 200) & F.col(body).isNotNull()
 
 
+def computed_once(df: DataFrame, *columns: Column) -> DataFrame:
+    """Select columns so that a later filter on one of them doesn't work them out a second time."""
+    return df.select(F.inline_outer(F.array(F.struct(*columns))))
+
+
 def with_rate_payload(docs: DataFrame) -> DataFrame:
     """Add ``entries`` (code and decimal rate, null unless good) and ``good`` to rate fetches.
 
@@ -174,8 +179,9 @@ def case_records(docs: DataFrame) -> DataFrame:
     ``REJECT_REASONS``.  Kept records carry the repaired name.
     """
     parsed = with_case_payload(docs)
+    # An inner explode would make Spark filter on the parsed array, and parse each body again for it.
     recs = parsed.select("fetch_id", "feed", "since", "fetched_at",
-                         F.explode("results").alias("r"))
+                         F.explode_outer("results").alias("r")).where(F.col("r").isNotNull())
     raw = F.col("r.countryName")
     day = case_date(F.col("r.date.iso"))
     reason = F.coalesce(name_reason(raw), F.when(day.isNull(), F.lit("bad_date")))

@@ -34,6 +34,7 @@ Usage::
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import json
 import urllib.error
 import urllib.parse
@@ -45,6 +46,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import StructType
 
 from ratewise.schemas import CASE_DOCS, RATE_DOCS
 
@@ -57,12 +59,13 @@ def fetch(url: str, headers: dict[str, str] | None = None,
     """``(status, body)`` of one GET; HTTP errors keep their status, others give nulls."""
     request = urllib.request.Request(url, headers=headers or {})
     try:
-        with urllib.request.urlopen(request, timeout=timeout) as response:
-            payload = response.read()
-            status = getattr(response, "status", None) or 200
-    except urllib.error.HTTPError as err:
-        payload, status = err.read(), err.code
-    except (urllib.error.URLError, OSError, ValueError):
+        try:
+            with urllib.request.urlopen(request, timeout=timeout) as response:
+                payload = response.read()
+                status = getattr(response, "status", None) or 200
+        except urllib.error.HTTPError as err:
+            payload, status = err.read(), err.code
+    except (http.client.HTTPException, OSError, ValueError):  # a transfer may also break off midway
         return None, None
     return status, payload.decode("utf-8", errors="replace")
 
@@ -73,19 +76,30 @@ def fetch_id(*parts: object) -> int:
     return xxhash.xxh64_intdigest(text.encode("utf-8")) & 0x7FFF_FFFF_FFFF_FFFF
 
 
-def get_rate_requests(asked: DataFrame, headers: dict[str, str] | None = None,
-                      timeout: float = DEFAULT_TIMEOUT_SECONDS) -> DataFrame:
-    """The answers to rate requests (``feed``, ``day``, ``url``), each one row as in ``rate_docs``."""
+def _get_requests(asked: DataFrame, documents: StructType, headers: dict[str, str] | None, timeout: float) -> DataFrame:
+    """The answers to requests (``feed``, ``day``, ``url``), one row each in the layout of ``documents``."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for feed, day, url in zip(batch["feed"], batch["day"], batch["url"]):
                 fetched_at = dt.datetime.now(dt.timezone.utc)
                 status, body = fetch(url, headers, timeout)
-                yield pd.DataFrame({
-                    "fetch_id": [fetch_id(feed, day, fetched_at.isoformat())], "feed": [feed], "feed_date": [day],
-                    "fetched_at": [fetched_at], "status": pd.array([status], "Int32"), "body": [body]})
+                yield pd.DataFrame(dict(zip(documents.names, (
+                    [fetch_id(feed, day, fetched_at.isoformat())], [feed], [day], [fetched_at],
+                    pd.array([status], "Int32"), [body]))))
+
+    return asked.select("feed", "day", "url").mapInPandas(run, documents)
 
-    return asked.select("feed", "day", "url").mapInPandas(run, RATE_DOCS)
+
+def get_rate_requests(asked: DataFrame, headers: dict[str, str] | None = None,
+                      timeout: float = DEFAULT_TIMEOUT_SECONDS) -> DataFrame:
+    """The answers to rate requests, each one row as in ``rate_docs``."""
+    return _get_requests(asked, RATE_DOCS, headers, timeout)
+
+
+def get_case_requests(asked: DataFrame, headers: dict[str, str] | None = None,
+                      timeout: float = DEFAULT_TIMEOUT_SECONDS) -> DataFrame:
+    """The answers to case requests, whose day is the first one asked for; rows as in ``case_docs``."""
+    return _get_requests(asked, CASE_DOCS, headers, timeout)
 
 
 def since_filter_json(since: dt.date) -> str:

@@ -55,5 +55,11 @@ def case_requests(case_docs: DataFrame, base: str = CASE_URL_BASE) -> DataFrame:
                         url.alias("url"))
 
 
+def daily_case_requests(feeds: DataFrame, start: dt.date, end: dt.date, base: str = CASE_URL_BASE) -> DataFrame:
+    """One filtered case URL per feed for every start day of ``[start, end)``."""
+    days = F.sequence(F.lit(start), F.lit(end - dt.timedelta(days=1))) if start < end else F.array().cast("array<date>")
+    return case_requests(feeds.select("feed", F.explode(days).alias("since")), base)
+
+
 def feed_requests(rate_docs: DataFrame, case_docs: DataFrame, start, end) -> DataFrame:
     return rate_requests(rate_docs, start, end).unionByName(case_requests(case_docs))

@@ -1,17 +1,19 @@
 """The feed fetch sources: one row per request, shaped like the landed document tables."""
 
 import datetime as dt
+import http.client
 import os
 import urllib.parse
 import urllib.request
 
+import pytest
 from pyspark.sql import functions as F
 
-from ratewise.plans import loads, store
+from ratewise.plans import loads, retries, store
 from ratewise.schemas import CASE_DOCS, FX_RATES, RATE_DOCS
 from ratewise.session import new_work_dir
 from ratewise.sources import requests
-from ratewise.sources.fetch import case_url, register_feed_sources
+from ratewise.sources.fetch import case_url, fetch, register_feed_sources
 
 
 def _write(path: str, text: str) -> None:
@@ -130,3 +132,70 @@ def test_one_call_fetches_lands_and_loads_until_a_feed_fails(spark):
         ("fx-a", 1), ("fx-a", 2), ("fx-a", 3), ("fx-a", 4), ("fx-b", 1), ("fx-b", 2)]
     failed = spark.read.parquet(f"{root}/failures").collect()
     assert sorted((r.feed, r.day.day, r.stage) for r in failed) == [("fx-a", 3, "parse"), ("fx-b", 1, "fetch")]
+
+
+def test_a_transfer_cut_midway_is_a_failed_request(monkeypatch):
+    class Cut:
+        status = 200
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *error):
+            return False
+
+        def read(self):
+            raise http.client.IncompleteRead(b'{"rates": {"GBP"')
+
+    monkeypatch.setattr(urllib.request, "urlopen", lambda *args, **kwargs: Cut())
+    assert fetch("https://rates.example.invalid/fx-a/2022-12-01.json") == (None, None)
+
+
+def test_one_call_fetches_lands_and_loads_cases(spark):
+    root = new_work_dir(spark, "test-fetch-cases-load")
+    # Made-up documents: a good one with a junk name, a day without an answer, an error object.
+    record = '{{"countryName": "{}", "cases": {}, "date": {{"iso": "2022-12-0{}T08:00:00.000Z"}}}}'
+    for day, body in ((1, f'{{"results": [{record.format("Chile", 5, 1)}, {record.format("1 case", 9, 1)}]}}'),
+                      (3, '{"error": "busy"}'), (4, f'{{"results": [{record.format("Chile", 8, 4)}]}}')):
+        url = case_url(f"file://{root}/Daily", "cases-a", dt.date(2022, 12, day))
+        _write(urllib.request.url2pathname(url[len("file://"):]), body)
+    feeds = spark.createDataFrame([("cases-a",)], "feed string")
+    for _ in range(2):  # the second call asks again and changes nothing
+        loads.fetch_and_load_cases(spark, feeds, f"{root}/facts", "2022-12-01", "2022-12-05", f"{root}/landed",
+                                   f"{root}/failures", f"{root}/rejects", f"{root}/staging", base_url=f"file://{root}/Daily")
+        facts = store.read_store(spark, f"{root}/facts", store.COUNTS).collect()
+        assert sorted((r.country_name, r.date.day, r.confirmed) for r in facts) == [("Chile", 1, 5), ("Chile", 4, 8)]
+    failed = spark.read.parquet(f"{root}/failures").select("day", "stage").distinct().collect()
+    assert sorted((r.day.day, r.stage) for r in failed) == [(2, "fetch"), (3, "parse")]
+    assert {(r.raw_name, r.reason) for r in spark.read.parquet(f"{root}/rejects").collect()} == {("1 case", "digit")}
+
+
+def test_failed_requests_wait_longer_each_time_and_resume_after_a_stop(spark):
+    work, start = new_work_dir(spark, "test-retries"), dt.datetime(2022, 12, 2, 5)
+    day, asked = dt.date(2022, 12, 1), []
+    requests = spark.createDataFrame([(feed, day, feed, start) for feed in ("good", "late", "never")],
+                                     "feed string, day date, url string, next_try timestamp")
+
+    def answer(due):  # "late" has a good document from its third try on, "never" has none
+        rows = [(r.feed, r.asked_at) for r in due.collect()]
+        asked.extend(rows)
+        good = lambda feed, at: feed == "good" or (feed == "late" and at >= start + dt.timedelta(hours=3))
+        return spark.createDataFrame([(i, feed, day, at, 200 if good(feed, at) else 503, '{"rates": {"GBP": 0.8}}')
+                                      for i, (feed, at) in enumerate(rows)], RATE_DOCS)
+
+    def stop(due):
+        raise RuntimeError("stopped")
+
+    retries.open_queue(spark, requests, work)
+    assert retries.ask_due(spark, work, start - dt.timedelta(hours=1), answer) == 0
+    assert retries.ask_due(spark, work, start, answer) == 3
+    with pytest.raises(RuntimeError):
+        retries.ask_due(spark, work, dt.datetime(2023, 1, 1), stop)
+    retries.open_queue(spark, requests, work)  # a restart goes on with the open requests
+    while retries.ask_due(spark, work, dt.datetime(2023, 1, 1), answer, most_tries=4):
+        pass
+    hours = lambda feed: [(at - start).total_seconds() / 3600 for name, at in asked if name == feed]
+    assert (hours("good"), hours("late"), hours("never")) == ([0], [0, 1, 3], [0, 1, 3, 7])
+    found = retries.answered_rates(spark, work).collect()
+    assert sorted((r.feed, r.country_id, r.requests) for r in found) == [("good", "GBP", 1), ("late", "GBP", 3)]
+    assert [(r.feed, r.tries) for r in spark.read.parquet(f"{work}/given-up").collect()] == [("never", 4)]

@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from ratewise.plans import jobs, reports
+from ratewise.plans import audit, jobs, reports
+from ratewise.sources.tables import read_table
 from tests.conftest import tables
 from tests.test_reports_against_sql import JOBS as REPORTS
 
@@ -82,3 +83,15 @@ def test_every_window_partitions_by_a_key(spark, name):
 def test_charts_filter_to_their_dates_before_reducing(spark, job):
     text = plan_text(job(spark, tables("sf0.001")))
     assert "GreaterThanOrEqual(date,ScalarSubquery" in text
+
+
+@pytest.mark.parametrize("name", ["parse_rate_documents", "parse_case_documents", "screen_case_names"])
+def test_bodies_are_parsed_by_one_operator(spark, name):
+    nodes = plan_text(DOCUMENT_JOBS[name](spark, tables("sf0.001"))).split("\n\n")
+    assert sum("from_json" in node for node in nodes) == 1
+
+
+def test_failure_filters_come_after_the_parse(spark):
+    for kind, failures in (("rate_docs", audit.rate_failures), ("case_docs", audit.case_failures)):
+        nodes = plan_text(failures(read_table(spark, tables("sf0.001"), kind))).split("\n\n")
+        assert not any("from_json" in node for node in nodes if "Filter" in node.split("\n")[0])
