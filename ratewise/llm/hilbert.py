@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ratewise.llm.ranking import running_totals
+from ratewise.llm.selection import content_key, whole_rows
 from ratewise.llm.storage import stored
 
 GRID_BITS = 5
@@ -62,7 +63,7 @@ def _level(rows: DataFrame, column: str) -> DataFrame:
 def hilbert_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     """Cut the documents into ``shards`` runs of near-equal bytes along the curve.
 
-    One row per document: ``doc_id, size, text_crc32, curve, shard, slot``.  ``size``
+    One row per document: ``doc_id, content_key, size, text_crc32, curve, shard, slot``.  ``size``
     is the text's UTF-8 bytes plus one (null text: one), ``text_crc32`` is unsigned,
     and ``slot`` numbers a shard's documents from 0 in curve order.  Documents of one
     cell are ordered by id, so a cell that holds a large part of the corpus is cut like
@@ -70,7 +71,7 @@ def hilbert_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     gives an empty result.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    facts = stored(docs.select("doc_id", "source", "lang", (F.octet_length(text) + 1).cast("long").alias("size"),
+    facts = stored(docs.select("doc_id", content_key().alias("content_key"), "source", "lang", (F.octet_length(text) + 1).cast("long").alias("size"),
                                F.crc32(text.cast("binary")).alias("text_crc32")), "shard-facts")
     cells = facts
     for column in ("source", "lang"):
@@ -82,7 +83,7 @@ def hilbert_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     def curve(source: pd.Series, lang: pd.Series, length: pd.Series) -> pd.Series:
         return pd.Series(hilbert_index(np.stack([source, lang, length], axis=1), GRID_BITS))
 
-    placed = cells.select("doc_id", "size", "text_crc32", F.lit(1).cast("long").alias("row"),
+    placed = cells.select("doc_id", "content_key", "size", "text_crc32", F.lit(1).cast("long").alias("row"),
                           curve("source_level", "lang_level", length_level).alias("curve"))
     ordered = running_totals(placed, ["curve", "doc_id", "text_crc32"], ["size", "row"])
     total = facts.agg(F.sum("size")).first()[0] or 1
@@ -92,13 +93,16 @@ def hilbert_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
         F.floor(middle * shards / total), F.lit(shards - 1)).cast("int")), "shard-order")
     firsts = cut.groupBy("shard").agg(F.min("before_row").alias("first"))
     return cut.join(F.broadcast(firsts), "shard").select(  # one row per shard
-        "doc_id", "size", "text_crc32", "curve", "shard", (F.col("before_row") - F.col("first")).alias("slot"))
+        "doc_id", "content_key", "size", "text_crc32", "curve", "shard", (F.col("before_row") - F.col("first")).alias("slot"))
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = 16) -> None:
-    """Write the documents as ``path/shard=N`` folders, sorted along the curve."""
-    places = hilbert_shards(docs, shards).groupBy("doc_id").agg(
-        F.min("shard").alias("shard"), F.min("slot").alias("_slot")).withColumnRenamed("doc_id", "_doc_id")
-    (docs.join(places, docs["doc_id"] == places["_doc_id"]).drop("_doc_id")
-     .repartitionByRange("shard", "_slot").sortWithinPartitions("shard", "_slot").drop("_slot")
+    """Write the documents as ``path/shard=N`` folders, sorted along the curve.
+
+    Documents without an id are written too.  Repeated rows go to the same shard.  A column
+    named ``shard`` gives way to the folder's.
+    """
+    places = hilbert_shards(docs, shards).groupBy("content_key").agg(F.min(F.struct("shard", "slot")).alias("place"))
+    (whole_rows(docs).join(places, "content_key").repartitionByRange("place").sortWithinPartitions("place")
+     .select(*[F.col("document")[c].alias(c) for c in docs.columns if c != "shard"], "place.shard")
      .write.partitionBy("shard").parquet(path))

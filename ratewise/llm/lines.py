@@ -39,11 +39,11 @@ def line_pairs(text: str) -> list[str]:
     return [one + two.split("\n", 1)[0] for one, two in zip(pieces, pieces[1:])]
 
 
-def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, report: str | None = "removed_chunks") -> DataFrame:
     """The documents without blocks of two or more lines that occurred before.
 
-    "Before" is the order of ``doc_id``, then of the text.  ``removed_chunks`` counts the
-    pairs of neighbouring lines that a document lost.  All columns stay; ``text`` and,
+    "Before" is the order of ``doc_id``, then of the text.  The column named by ``report`` counts the
+    pairs of neighbouring lines that a document lost; ``None`` leaves it out.  All columns stay; ``text`` and,
     where present, ``n_chars`` change in documents that lose lines.  Texts of one line
     are never cut.  Null texts stay null, and a text made of repeats only becomes
     empty.  Equal rows (same id, source and text) share one decision.
@@ -104,5 +104,5 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.when(F.col("removed_chunks") > 0, F.length("text")).otherwise(
             F.col("document.n_chars")).cast(docs.schema["n_chars"].dataType)
-    return cut.select(*[changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns if c != "removed_chunks"],
-                      "removed_chunks")
+    return cut.select(*[changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns if c != report],
+                      *([F.col("removed_chunks").alias(report)] if report else []))

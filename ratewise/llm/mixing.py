@@ -102,8 +102,12 @@ def _by_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3.0,
                     seed: int = 11) -> DataFrame:
-    """The mix itself: every document as often as it is taken, columns unchanged."""
+    """The mix itself: every document as often as it is taken, columns unchanged.
+
+    Rows with equal id, source and text are one document, which comes as often as all of them
+    are taken together.
+    """
     copies = (mix_sources(docs, weights, most, seed).where("copies > 0")
-              .groupBy("content_key").agg(F.max("copies").cast("int").alias("copies")))
-    return (whole_rows(docs).join(copies, "content_key")
+              .groupBy("content_key").agg(F.sum("copies").cast("int").alias("copies")))
+    return (whole_rows(docs).dropDuplicates(["content_key"]).join(copies, "content_key")
             .select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*"))

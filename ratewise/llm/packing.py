@@ -20,10 +20,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from ratewise.llm.selection import id_text, with_long_ids
 from ratewise.llm.storage import stored
 from ratewise.llm.tokens import Tokenizer, default_ranks_path
 
-PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long")
+PIECES = ("doc_id string, piece int, start long, length long, ids_crc32 long")
 ISLAND_PIECES = 4_000
 ELITE_BINS = 200
 
@@ -48,7 +49,7 @@ def token_pieces(docs: DataFrame, capacity: int, ranks_path: str | None = None,
                     start, stop = stop, stop + capacity
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select("doc_id", "text").mapInPandas(run, PIECES)
+    return docs.select(id_text(), "text").mapInPandas(run, PIECES)
 
 
 def best_fit(lengths: Counter, capacity: int) -> list[tuple[int, ...]]:
@@ -154,5 +155,5 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, ranks_path: str | None
                 used += length
         return rows.drop(columns=["row", "island"]).assign(sequence_id=sequence, offset=offset)
 
-    return dealt.groupBy("island").cogroup(elites.groupBy("island")).applyInPandas(
-        last_epoch, PIECES + ", sequence_id long, offset long")
+    return with_long_ids(dealt.groupBy("island").cogroup(elites.groupBy("island")).applyInPandas(
+        last_epoch, PIECES + ", sequence_id long, offset long"))

@@ -18,7 +18,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from ratewise.llm.selection import content_key, whole_rows
+from ratewise.llm.samples import bounded_sample
+from ratewise.llm.selection import content_key, id_text, whole_rows, with_long_ids
 from ratewise.llm.storage import stored
 
 FEATURES = ("log_bytes", "letters", "upper_case", "digits", "prose_marks", "symbols", "pipes", "exclaims",
@@ -139,7 +140,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, fo
     ``score`` is the probability of quality label 1, from the text alone.  The model
     learns from labelled documents whose ``crc32`` of the id is not divisible by
     ``folds``; the others are ``held_out``.  At most ``training_rows`` of them are used,
-    those with the lowest id hash, which bounds the fit on the driver whatever the
+    those with the lowest hash of id and text, which bounds the fit on the driver whatever the
     corpus holds.  Null labels teach nothing, and of several labels for one id the
     highest counts.  Without any labels all scores are 0.5.  Null and empty texts get
     the score of a text without words; repeated rows come back repeated.
@@ -148,13 +149,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, fo
         for batch in batches:
             yield batch[["doc_id", "content_key"]].assign(shape=[text_shape(t) for t in batch["text"]])
 
-    described = stored(docs.select("doc_id", "text", content_key().alias("content_key")).mapInPandas(
-        shapes, "doc_id long, content_key long, shape array<double>"), "text-shapes")
+    described = stored(with_long_ids(docs.select(id_text(), "text", content_key().alias("content_key")).mapInPandas(
+        shapes, "doc_id string, content_key long, shape array<double>")), "text-shapes")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0, F.lit(False))
     known = (labels.where("quality is not null").groupBy("doc_id")
              .agg(F.max("quality").alias("quality")))
-    sample = (described.where(~held_out).join(known, "doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows).select("shape", "quality").toPandas())
+    sample = bounded_sample(described.where(~held_out).join(known, "doc_id"), ["doc_id", "content_key"], training_rows)
     model = fit_additive(np.stack(sample["shape"].tolist()), sample["quality"].to_numpy(float)
                          ) if len(sample) else None
 

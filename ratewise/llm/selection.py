@@ -15,6 +15,16 @@ def content_key() -> Column:
     return F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in ("doc_id", "source", "text")])
 
 
+def id_text() -> Column:
+    """``doc_id`` as text, for Python code: pandas keeps a long column with nulls as doubles, which changes large ids."""
+    return F.col("doc_id").cast("string").alias("doc_id")
+
+
+def with_long_ids(rows: DataFrame) -> DataFrame:
+    """Turn ``doc_id`` back into a number."""
+    return rows.withColumn("doc_id", F.col("doc_id").cast("long"))
+
+
 def whole_rows(docs: DataFrame) -> DataFrame:
     """Rows ``(document, content_key)``; select ``document.*`` to get the columns back."""
     return docs.select(F.struct("*").alias("document"), content_key().alias("content_key"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from ratewise.llm.buckets import deal_cells, map_cells
 from ratewise.llm.components import connected_components, merge_labels
-from ratewise.llm.selection import content_key, whole_rows
+from ratewise.llm.selection import content_key, id_text, whole_rows, with_long_ids
 from ratewise.llm.storage import stored
 
 BITS = 64
@@ -58,8 +58,8 @@ def fingerprints(docs: DataFrame, shingle: int = 3, seed: int = 42) -> DataFrame
             values = np.array([simhash(t, shingle, seed) for t in batch["text"]], np.uint64)
             yield batch[["doc_id", "content_key"]].assign(simhash=values.view(np.int64))
 
-    return docs.select("doc_id", "text", content_key().alias("content_key")).mapInPandas(
-        run, "doc_id long, content_key long, simhash long")
+    return with_long_ids(docs.select(id_text(), "text", content_key().alias("content_key")).mapInPandas(
+        run, "doc_id string, content_key long, simhash long"))
 
 
 def gray_rank(values: np.ndarray) -> np.ndarray:

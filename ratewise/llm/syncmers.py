@@ -16,6 +16,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from ratewise.llm.selection import id_text, with_long_ids
+
 KMER, INNER, SLOTS = 15, 8, 64
 EMPTY = 0xFFFFFFFF
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -78,7 +80,7 @@ def with_next_document(docs: DataFrame, parts: int) -> DataFrame:
     first of all to the last range, so a task sees every neighbour without a global
     window.  Documents without an id come first.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
+    docs = docs.select(id_text(), F.coalesce("text", F.lit("")).alias("text"),
                        F.coalesce("doc_id", F.lit(-(1 << 63))).alias("place"))
 
     def reached(starts: list[int]):
@@ -120,11 +122,11 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
                 last = None if guest else (doc_id, text, mark)
             yield pd.DataFrame(rows, columns=columns)
 
-    schema = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
+    schema = ("doc_id string, n_chars long, edited_sha256 string, fingerprint string, "
               "edited_fingerprint string, near_edited double, near_next double")
     columns = [c.split()[0] for c in schema.split(", ")]
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return with_next_document(docs, parts).mapInPandas(run, schema)
+    return with_long_ids(with_next_document(docs, parts).mapInPandas(run, schema))
 
 
 def _compare(doc_id: int, text: str, mark: np.ndarray, following: str, next_mark: np.ndarray) -> tuple:
