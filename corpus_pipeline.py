@@ -23,7 +23,7 @@ def quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Cut blocks of lines that occurred before."""
-    return drop_repeated_lines(docs).drop("removed_chunks")
+    return drop_repeated_lines(docs, report=None)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
