@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.operators import dimension, history, quality
+from ratewise.operators import dimension, history, profiling, quality
 from ratewise.operators.current import current_rates
 from ratewise.plans import audit, calendar, loads, store, summaries, views
 from ratewise.schemas import CURRENCY_DIM
@@ -85,6 +85,13 @@ def screen_case_names_job(spark: SparkSession, tables: str) -> DataFrame:
     return audit.screen_names(read_table(spark, tables, "case_docs"))
 
 
+def profile_feed_documents_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Which fields both feeds really send, with which types and since when."""
+    prepare_session(spark)
+    return profiling.profile_documents(read_table(spark, tables, "rate_docs"), "rate_docs").unionByName(
+        profiling.profile_documents(read_table(spark, tables, "case_docs"), "case_docs"))
+
+
 def successful_rate_prefix_job(spark: SparkSession, tables: str, start=FEED_START,
                                end=FEED_AS_OF) -> DataFrame:
     """Per rate feed, how many days a day-by-day load gets through before its first failed day."""

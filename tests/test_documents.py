@@ -114,3 +114,13 @@ def test_case_names_must_be_text_and_other_elements_spoil_nothing(spark):
     assert [r.country_name for r in case_rows(docs).collect()] == ["France"]
     assert [r.raw_name for r in audit.screen_names(docs).collect()] == ["France"]
     assert [f.stage for f in audit.case_failures(docs).collect()] == ["record"]
+
+
+def test_document_fields_follow_the_last_of_equal_names():
+    from ratewise.operators.profiling import document_fields
+    body = '{"a": 1, "a": [true, {"b": null}, 2.5], "rates": {"GBP": 1, "JPY": "2"}, "c": {"rates": {"x": 0}}}'
+    assert document_fields(body) == {
+        ("a", "array"): 1, ("a.[]", "boolean"): 1, ("a.[]", "object"): 1, ("a.[].b", "null"): 1, ("a.[]", "number"): 1,
+        ("rates", "object"): 1, ("rates.*", "number"): 1, ("rates.*", "string"): 1, ("c", "object"): 1,
+        ("c.rates", "object"): 1, ("c.rates.x", "number"): 1}
+    assert not any(map(document_fields, ("[1]", '{"a": NaN}', '{"a": 1} x', "", "[" * 100_000)))

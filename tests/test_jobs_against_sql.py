@@ -33,6 +33,7 @@ JOBS = {
     "quarantine_implausible_rates": jobs.quarantine_rates_job,
     "calendar_load_report": jobs.calendar_load_report_job,
     "weekly_ranking_changes": jobs.weekly_ranking_changes_job,
+    "profile_feed_documents": jobs.profile_feed_documents_job,
     "codes_gained_and_lost": jobs.codes_between_months_job,
     "roll_back_load_run": jobs.roll_back_load_run_job,
 }
