@@ -19,7 +19,7 @@ rank windows partition by week or date over at most one row per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions.calendar import week_of_year
@@ -52,6 +52,11 @@ def rank_weeks(coefficients: DataFrame, weeks: tuple[str, ...] | list[str] = ("w
     return coefficients.withColumn("place", F.dense_rank().over(w).cast("int"))
 
 
+def daily_change(previous: Column, value: Column) -> Column:
+    """The unrounded change between two observations; see the module docstring."""
+    return F.abs(safe_divide(previous - value, value + previous) / 2)
+
+
 def with_daily_change(series: DataFrame, key: str = "country_id", value: str = "value",
                       round_previous: int | None = 5) -> DataFrame:
     """Add ``raw``: the unrounded daily change against the previous observation.
@@ -63,19 +68,20 @@ def with_daily_change(series: DataFrame, key: str = "country_id", value: str = "
     prev = F.lag(value).over(w)
     if round_previous is not None:
         prev = F.round(prev, round_previous)
-    v = F.col(value)
     df = series.withColumn("_p", prev)
-    p = F.col("_p")
-    raw = F.abs(safe_divide(p - v, v + p) / 2)
-    return df.withColumn("raw", raw).drop("_p")
+    return df.withColumn("raw", daily_change(F.col("_p"), F.col(value))).drop("_p")
 
 
 def daily_fluctuation(series: DataFrame, key: str = "country_id", value: str = "value",
                       round_previous: int | None = 5) -> DataFrame:
     """Rank keys each day by the change from their previous observation."""
-    df = with_daily_change(series, key, value, round_previous)
+    return rank_days(with_daily_change(series, key, value, round_previous), key)
+
+
+def rank_days(changes: DataFrame, key: str = "country_id") -> DataFrame:
+    """Round the ``raw`` changes for display and add their dense rank within each date, nulls first."""
     w = Window.partitionBy("date").orderBy(F.col("raw").asc_nulls_first())
-    return df.select(
+    return changes.select(
         key,
         F.round("raw", 6).alias("delta_coef"),
         "date",

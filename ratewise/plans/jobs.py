@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from ratewise.operators import dimension, history, profiling, quality
 from ratewise.operators.current import current_rates
 from ratewise.plans import audit, calendar, loads, store, summaries, views
-from ratewise.schemas import CURRENCY_DIM
+from ratewise.schemas import CURRENCY_DIM, FX_RATES
 from ratewise.session import new_work_dir, prepare_session
 from ratewise.sources import relational, requests, staging
-from ratewise.sources.documents import case_rows, rate_rows
+from ratewise.sources.documents import as_fact_rows, case_rows, rate_rows
 from ratewise.sources.tables import read_table, table_path
-from ratewise.streaming import feeds
+from ratewise.streaming import changes, feeds
 
 FEED_START = dt.date(2022, 12, 1)
 FEED_AS_OF = dt.date(2023, 2, 1)
@@ -238,6 +238,15 @@ def stream_daily_fluctuation_job(spark: SparkSession, tables: str) -> DataFrame:
     return feeds.read_daily_ranking(spark, ws("ranking"))
 
 
+def stream_rate_changes_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Follow loaded facts and landed documents in one stream and rank each day's changes from per-code state."""
+    ws = _start(spark, "stream-changes")
+    facts = feeds.table_stream(spark, table_path(tables, "fx_rates"), FX_RATES)
+    landed = as_fact_rows(rate_rows(feeds.document_stream(spark, table_path(tables, "rate_docs"), "rate")))
+    changes.stream_rate_changes(facts.unionByName(landed), ws("changes"), ws("checkpoint"))
+    return changes.read_rate_changes(spark, ws("changes"))
+
+
 # Staging and relational round trip ------------------------------------------
 
 def stage_and_bulk_load_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -44,12 +44,17 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 def document_stream(spark: SparkSession, path: str, kind: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed rate or case documents as a stream.
+    """Landed rate or case documents as a stream; ``path`` as for ``table_stream``."""
+    return table_stream(spark, path, RATE_DOCS if kind == "rate" else CASE_DOCS, max_files_per_trigger)
+
+
+def table_stream(spark: SparkSession, path: str, schema: T.StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet table as a stream of its files.
 
     ``path`` is a folder of Parquet files, whatever its name, or a single file.
     Streams read folders only, so a single file is picked out of its own folder.
     """
-    schema = RATE_DOCS if kind == "rate" else CASE_DOCS
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
