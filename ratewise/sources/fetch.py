@@ -45,7 +45,7 @@ from dataclasses import dataclass
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
 from ratewise.schemas import CASE_DOCS, RATE_DOCS
@@ -136,15 +136,18 @@ class RateFeedReader(DataSourceReader):
         self.headers = json.loads(options.get("headers", "{}"))
 
     def partitions(self):
+        return self.ranges(self.start, self.end)
+
+    def ranges(self, start: dt.date, end: dt.date) -> list[DayRange]:
         step = dt.timedelta(days=max(self.days_per_partition, 1))
         parts = []
         for feed in self.feeds:
-            lo = self.start
-            while lo < self.end:
-                hi = min(lo + step, self.end)
+            lo = start
+            while lo < end:
+                hi = min(lo + step, end)
                 parts.append(DayRange(feed, lo, hi))
                 lo = hi
-        return parts or [DayRange("", self.start, self.start)]
+        return parts or [DayRange("", start, start)]
 
     def read(self, partition: DayRange):
         day = partition.start
@@ -157,12 +160,38 @@ class RateFeedReader(DataSourceReader):
             day += dt.timedelta(days=1)
 
 
+class RateFeedStream(DataSourceStreamReader):
+    """The days of the rate feeds as a stream, whose offset is the next day to ask for.
+
+    A day may be asked for once it is over in UTC; ``end`` stops the stream earlier.
+    """
+
+    def __init__(self, options: dict[str, str]):
+        self.days = RateFeedReader({"end": "", **options})
+
+    def initialOffset(self):
+        return {"day": self.days.start.isoformat()}
+
+    def latestOffset(self):
+        today = dt.datetime.now(dt.timezone.utc).date()
+        return {"day": max(min(self.days.end or today, today), self.days.start).isoformat()}
+
+    def partitions(self, start: dict, end: dict):
+        return self.days.ranges(_date(start["day"]), _date(end["day"]))
+
+    def read(self, partition: DayRange):
+        return self.days.read(partition)
+
+
 class RateFeedSource(DataSource):
     """Rate documents fetched one URL per feed and day; rows as in ``rate_docs``.
 
     Options: ``url_template`` (with ``{feed}`` and ``{date}``), ``feeds``
     (comma-separated), ``start`` and ``end`` (ISO dates, end excluded),
     ``days_per_partition``, ``timeout`` (seconds), ``headers`` (JSON object).
+
+    ``spark.readStream`` gives the same rows day by day and goes on from its checkpoint.  There
+    ``end`` may be left out.  A batch repeated after a failure asks for its days again.
     """
 
     @classmethod
@@ -175,6 +204,9 @@ class RateFeedSource(DataSource):
     def reader(self, schema):
         return RateFeedReader(self.options)
 
+    def streamReader(self, schema):
+        return RateFeedStream(self.options)
+
 
 @dataclass
 class CaseRequest(InputPartition):

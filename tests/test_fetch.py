@@ -14,6 +14,9 @@ from ratewise.schemas import CASE_DOCS, FX_RATES, RATE_DOCS
 from ratewise.session import new_work_dir
 from ratewise.sources import requests
 from ratewise.sources.fetch import case_url, fetch, register_feed_sources
+from ratewise.sources.tables import read_table
+from ratewise.streaming.feeds import run_available
+from tests.conftest import tables
 
 
 def _write(path: str, text: str) -> None:
@@ -199,3 +202,27 @@ def test_failed_requests_wait_longer_each_time_and_resume_after_a_stop(spark):
     found = retries.answered_rates(spark, work).collect()
     assert sorted((r.feed, r.country_id, r.requests) for r in found) == [("good", "GBP", 1), ("late", "GBP", 3)]
     assert [(r.feed, r.tries) for r in spark.read.parquet(f"{work}/given-up").collect()] == [("never", 4)]
+
+
+def test_rate_days_stream_in_once_each_despite_a_stop(spark):
+    root = new_work_dir(spark, "test-fetch-stream")
+    good = (read_table(spark, tables("odd"), "rate_docs").where("status = 200 and body is not null")
+            .orderBy("fetch_id").collect())
+    bodies = {(r.feed, r.feed_date): r.body for r in good if r.feed and r.feed_date}
+    for (feed, day), body in bodies.items():
+        _write(f"{root}/{feed}/{day}.json", body)
+    feeds, days = sorted({f for f, _ in bodies}), sorted({d for _, d in bodies if d >= dt.date(2022, 12, 1)})
+    register_feed_sources(spark)
+
+    def stream_until(end: dt.date) -> None:
+        docs = (spark.readStream.format("ratewise_rates").option("feeds", ",".join(feeds))
+                .option("url_template", f"file://{root}/{{feed}}/{{date}}.json")
+                .option("start", days[0].isoformat()).option("end", end.isoformat()).load())
+        run_available(docs.writeStream.format("parquet").option("path", f"{root}/landed"), f"{root}/checkpoint")
+
+    for end in (days[len(days) // 2], days[-1] + dt.timedelta(days=1), days[-1] + dt.timedelta(days=1)):
+        stream_until(end)
+        landed = spark.read.schema(RATE_DOCS).parquet(f"{root}/landed").collect()
+        assert len(landed) == len(feeds) * (end - days[0]).days
+        found = {(r.feed, r.feed_date): r.body for r in landed if r.body is not None}
+        assert found == {(f, d): body for (f, d), body in bodies.items() if days[0] <= d < end}
