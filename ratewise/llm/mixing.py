@@ -2,14 +2,20 @@
 
 A source whose target exceeds its size gives every document its certain whole
 copies first.  The remaining fraction is a Pareto order sample: each document has
-an inclusion probability ``p`` and a uniform random number ``u`` from a hash of its
-content, and documents are ranked by ``(u / (1 - u)) / (p / (1 - p))``.  The sample takes
-documents in that order until the target is full, passing over those too long for what is left.
+inclusion odds of its own and a uniform random number ``u`` from a hash of its content, and
+documents are ranked by ``u / (1 - u)`` over their odds.  The sample takes documents in that
+order until the target is full, passing over those too long for what is left.
+
+Only the ratio of two documents' odds matters.  In a source that fills up after a share of
+its order, odds ``w`` give an inclusion probability of ``c * w / (1 + c * w)``, with the ``c`` that
+makes the expected words meet the target.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ratewise.llm.ranking import running_totals
 from ratewise.llm.selection import content_key, whole_rows
@@ -19,13 +25,14 @@ WORDS = r"[^\x20\x09-\x0D]+"
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], most: float) -> DataFrame:
-    """Rows ``(source, source_size, target)`` sharing all words by weight.
+    """Rows ``(source, source_size, source_rows, target)`` sharing all words by weight.
 
     Weights repeat over the sources in code point order, null last.  A target stops
     at ``most`` times its source's size and the others share the excess by weight.
     The table has one row per source, so its windows stay small.
     """
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    totals = sizes.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.count_if(F.col("size") > 0).alias("source_rows"))
     place = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.col("source").asc_nulls_last()))
     weighted = totals.withColumn("weight", F.element_at(
         F.array(*[F.lit(float(w)) for w in weights]), ((place - 1) % len(weights) + 1).cast("int")))
@@ -40,22 +47,31 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], most: float) ->
     shared = weighted.withColumn("level", level).withColumn(
         "open", F.col("level") * F.col("weight") <= F.col("source_size") * most)
     rate = F.max(F.when(F.col("open"), F.col("level"))).over(everything)
-    return shared.select("source", "source_size", F.least(
+    return shared.select("source", "source_size", "source_rows", F.least(
         F.col("source_size") * most, F.coalesce(rate * F.col("weight"), F.col("source_size") * most)
     ).alias("target"))
 
 
+def fuller_first(size: Column, source_size: Column, source_rows: Column) -> Column:
+    """Odds that rise with a document's words and level off well above its source's mean.
+
+    A document of mean length has half the odds of a very long one, so fragments are
+    the first to stay out, while no document is certain to.
+    """
+    return size / (size + source_size / source_rows)
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3.0,
-                seed: int = 11) -> DataFrame:
+                seed: int = 11, odds: Callable[[Column, Column, Column], Column] = fuller_first) -> DataFrame:
     """One row per document: ``doc_id, size, source_size, target, copies,
     taken, content_key``.
 
     ``size`` counts words (null text: none), ``copies`` is how often the mix takes
     the document and ``taken = size * copies``.  The draw depends on the documents and ``seed``
-    alone, so reruns agree.  A document that exceeds what is left of its source's target
-    is passed over, and the Pareto order goes on until no other document of the source
-    fits; the last gap goes to the longest that fit.  Documents without words get the
-    certain whole copies only.  Repeated rows are drawn one by one; an empty table gives
+    alone, so reruns agree.  ``odds`` makes a document's relative inclusion odds from its words,
+    its source's words and its source's documents with words.  A document that exceeds what is left
+    of its source's target is passed over, and the Pareto order goes on until no other document of
+    the source fits.  Documents without words get the certain whole copies only.  Repeated rows are drawn one by one; an empty table gives
     an empty result.
     """
     sizes = stored(docs.select("doc_id", "source", content_key().alias("content_key"), F.coalesce(
@@ -67,27 +83,21 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: f
         .otherwise(0).cast("long")).withColumn(
         "rest", F.col("target") - F.col("whole") * F.col("source_size"))
 
-    # Every document of a source is included with the share that is left to fill.
-    share = F.col("rest") / F.col("source_size")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "content_key"), 11) + F.lit(0.5)) / float(1 << 53)
     waiting = planned.where("size > 0 and size <= rest").select(
         "row", "source", "size", F.col("rest").alias("gap"),
-        ((uniform / (1 - uniform)) / (share / (1 - share))).alias("rank"))
+        ((uniform / (1 - uniform)) / odds(F.col("size"), F.col("source_size"), F.col("source_rows"))).alias("rank"))
     drawn = planned.where("false").select("row")
     # A round takes each order up to its first document that doesn't fit.  What is left is
     # then shorter than that document, so the gaps shrink fast and few rounds are needed.
-    # Where less than two average documents are missing, the longest that fit go first.
     while not waiting.isEmpty():
         ordered = stored(running_totals(waiting, ["rank", "row"], ["size"], ["source"]), "mix-order")
         fits = F.col("before_size") + F.col("size") <= F.col("gap")
         drawn = drawn.unionByName(ordered.where(fits).select("row"))
         gaps = ordered.groupBy("source").agg(
-            (F.first("gap") - F.sum(F.when(fits, F.col("size")).otherwise(0))).alias("gap"),
-            F.avg("size").alias("average"))
+            (F.first("gap") - F.sum(F.when(fits, F.col("size")).otherwise(0))).alias("gap"))
         waiting = stored(_by_source(ordered.where(~fits).select("row", "source", "size", "rank"), gaps)
-                         .where("size <= gap")
-                         .withColumn("rank", F.when(F.col("gap") < 2 * F.col("average"), -F.col("size"))
-                                     .otherwise(F.col("rank"))).drop("average"), "mix-waiting")
+                         .where("size <= gap"), "mix-waiting")
     copies = F.col("whole") + F.when(F.col("drawn"), 1).otherwise(0)
     return (planned.join(drawn.withColumn("drawn", F.lit(True)), "row", "left")
             .select("doc_id", "size", "source_size", "target", copies.alias("copies"),
