@@ -3,8 +3,13 @@
 A window of ``KMER`` bytes is an anchor when the smallest hash among its inner
 substrings of 8 bytes is the first or the last of them.  That depends on the window
 alone, so the same passage has the same anchors in any text, wherever it stands.
-The fingerprint keeps, for each of ``SLOTS`` hash slots, the anchor with the smallest
-hash and its position, which tells how much two texts share and where.
+The fingerprint keeps those whose hash falls under a limit, with their positions.  Short texts
+keep at least ``LEAST`` where they have as many, and long texts never fewer than one in
+``2 ** THINNEST``, so a fingerprint grows with its text and a passage of some sixty words
+leaves its mark in a text of any length.
+
+Two texts share a passage where several common anchors lie the same distance apart in both.
+Anchors that agree with no other one, such as those of a stock phrase, don't count.
 """
 
 from __future__ import annotations
@@ -18,8 +23,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from ratewise.llm.selection import id_text, with_long_ids
 
-KMER, INNER, SLOTS = 15, 8, 64
-EMPTY = 0xFFFFFFFF
+KMER, INNER = 15, 8
+LEAST, THINNEST = 48, 3
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -42,35 +47,38 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return at, _mix(hashes[at] ^ (hashes[at + spread] >> np.uint64(1)))
 
 
-def fingerprint(text: str) -> np.ndarray:
-    """``SLOTS`` 32-bit entries: 16 bits of hash over 16 bits of position.
+def fingerprint(text: str) -> bytes:
+    """How often the anchors were halved, their 32-bit hashes, then their 16-bit positions.
 
-    Texts too short for an anchor hold one entry made from the whole text, and the
-    empty text none.
+    Of equal anchors the first one's position stays.  Positions count bytes and start again
+    after 65,536, which leaves distances between them comparable.  Texts too short for an
+    anchor hold one made from the whole text, and the empty text none.
     """
     data = text.encode("utf-8", "surrogatepass")
     at, hashes = anchors(data)
     if not len(at) and data:
-        at = np.zeros(1, np.int64)
-        hashes = np.frombuffer(hashlib.blake2b(data, digest_size=8).digest(), "<u8")
-    least = np.full(SLOTS, np.iinfo(np.uint64).max, np.uint64)
-    slot = (hashes >> np.uint64(58)).astype(np.int64)
-    # Hash bits above the position decide; of equal anchors the first position stays.
-    np.minimum.at(least, slot, (hashes << np.uint64(6) & np.uint64(0xFFFFFFFFFFFF0000))
-                  | np.minimum(at // KMER, 0xFFFE).astype(np.uint64))
-    tag = (_mix(least >> np.uint64(16)) >> np.uint64(48)) % np.uint64(0xFFFF)
-    entries = (tag << np.uint64(16)) | (least & np.uint64(0xFFFF))
-    return np.where(least == np.iinfo(np.uint64).max, EMPTY, entries).astype(">u4")
-
-
-def likeness(first: np.ndarray, second: np.ndarray) -> float:
-    """Estimated share of their anchors that two texts have in common, 0 to 1."""
-    used = (first != EMPTY) | (second != EMPTY)
-    if not used.any():
-        return 1.0
-    same = ((first >> 16) == (second >> 16)) & (first != EMPTY) & (second != EMPTY)
-    overlap = same.sum() / used.sum()
-    return float(2 * overlap / (1 + overlap))
+        at, hashes = np.zeros(1, np.int64), np.frombuffer(hashlib.blake2b(data, digest_size=8).digest(), "<u8")
+    tags, first = np.unique((hashes >> np.uint64(32)).astype("<u4"), return_index=True)
+    halved = min(max(len(tags) // LEAST, 1).bit_length() - 1, THINNEST)
+    kept = np.searchsorted(tags, 1 << 32 - halved) if halved else len(tags)
+    return bytes([halved]) + tags[:kept].tobytes() + at[first[:kept]].astype("<u2").tobytes()
+
+
+def likeness(first: bytes, second: bytes) -> float:
+    """The share of their anchors that two texts have in common at agreeing positions, 0 to 1."""
+    limit = (1 << 32 - max(first[0], second[0])) - 1
+    tags, places = [], []
+    for mark in (first, second):
+        size = (len(mark) - 1) // 6
+        every = np.frombuffer(mark, "<u4", size, 1)
+        tags.append(every[every <= limit])  # what both would have kept
+        places.append(np.frombuffer(mark, "<u2", size, 1 + 4 * size))
+    sizes = [len(t) for t in tags]
+    if not sum(sizes):
+        return float(first == second)
+    _, one, two = np.intersect1d(*tags, assume_unique=True, return_indices=True)
+    _, agreeing = np.unique(places[0][one] - places[1][two], return_counts=True)
+    return float(2 * agreeing[agreeing >= min(2, *sizes)].sum() / sum(sizes))
 
 
 def with_next_document(docs: DataFrame, parts: int) -> DataFrame:
@@ -80,8 +88,10 @@ def with_next_document(docs: DataFrame, parts: int) -> DataFrame:
     first of all to the last range, so a task sees every neighbour without a global
     window.  Documents without an id come first.
     """
+    # Spread by their texts over the lowest numbers, so that they don't all meet in one range.
+    without_id = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(-(1 << 63))
     docs = docs.select(id_text(), F.coalesce("text", F.lit("")).alias("text"),
-                       F.coalesce("doc_id", F.lit(-(1 << 63))).alias("place"))
+                       F.coalesce("doc_id", without_id).alias("place"))
 
     def reached(starts: list[int]):
         """How many of the ascending starts are at or before the document."""
@@ -129,10 +139,10 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     return with_long_ids(with_next_document(docs, parts).mapInPandas(run, schema))
 
 
-def _compare(doc_id: int, text: str, mark: np.ndarray, following: str, next_mark: np.ndarray) -> tuple:
+def _compare(doc_id: int, text: str, mark: bytes, following: str, next_mark: bytes) -> tuple:
     half = len(text) // 2
     edited = text[:len(text) - half] + following[:half]
     edited_mark = fingerprint(edited)
     return (doc_id, len(text), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(),
-            mark.tobytes().hex(), edited_mark.tobytes().hex(), likeness(mark, edited_mark),
+            mark.hex(), edited_mark.hex(), likeness(mark, edited_mark),
             likeness(mark, next_mark))
