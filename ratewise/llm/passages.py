@@ -24,10 +24,12 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from ratewise.llm.buckets import deal_cells, map_cells
 from ratewise.llm.components import connected_components, merge_labels
-from ratewise.llm.storage import stored
+from ratewise.llm.selection import content_key
+from ratewise.llm.storage import shards_for, stored
 
 REACH = 6
 BLOCK_WORDS = 500_000
+NO_ID = -(1 << 63)  # stands for a missing id and sorts first
 ROWS = 2  # MinHash values to a band
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LAST = np.uint64(2**64 - 1)
@@ -97,31 +99,34 @@ def signatures(shingles: np.ndarray, sizes: np.ndarray, bands: int) -> np.ndarra
 def paragraph_blocks(docs: DataFrame, shingle: int) -> DataFrame:
     """Paragraphs and shingles of about ``BLOCK_WORDS`` words of documents to a row."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, texts, size, local = [], [], 0, defaultdict(count().__next__)
+        ids, keys, texts, size, local = [], [], [], 0, defaultdict(count().__next__)
 
         def packed() -> pd.DataFrame:
             names = np.array([xxhash.xxh3_64_intdigest(w) for w in local], np.uint64)
             lengths = np.array([len(t) for t in texts])
             document, first, words, sizes, shingles = paragraphs(names[np.concatenate(texts)], lengths, shingle)
             return pd.DataFrame({"doc_ids": [np.array(ids, "i8")[document].tobytes()],
+                                 "keys": [np.array(keys, "i8")[document].tobytes()],
                                  "first": [first.astype("i4").tobytes()], "words": [words.astype("i4").tobytes()],
                                  "sizes": [sizes.astype("i4").tobytes()], "shingles": [shingles.tobytes()]})
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, key, text in zip(batch["doc_id"], batch["content_key"], batch["text"]):
                 tokens = text.encode("utf-8", "surrogatepass").lower().split()
                 if tokens:
                     ids.append(doc_id)
+                    keys.append(key)
                     texts.append(np.fromiter(map(local.__getitem__, tokens), "i4", len(tokens)))
                     size += len(tokens)
                 if size >= BLOCK_WORDS:
                     yield packed()
-                    ids, texts, size, local = [], [], 0, defaultdict(count().__next__)
+                    ids, keys, texts, size, local = [], [], [], 0, defaultdict(count().__next__)
         if ids:
             yield packed()
 
-    rows = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    return stored(rows.mapInPandas(run, "doc_ids binary, first binary, words binary, sizes binary, shingles binary")
+    rows = docs.where("text is not null").select(
+        F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), content_key().alias("content_key"), "text")
+    return stored(rows.mapInPandas(run, "doc_ids binary, keys binary, first binary, words binary, sizes binary, shingles binary")
                   .withColumn("block", F.monotonically_increasing_id()), "paragraph-blocks")
 
 
@@ -170,12 +175,13 @@ def recurring_paragraphs(blocks: DataFrame, bands: int, shards: int) -> DataFram
                 ends, shingles = np.cumsum(sizes), np.frombuffer(row.shingles, "u4")
                 own = [np.sort(shingles[ends[i] - sizes[i]:ends[i]]).tobytes() for i in chosen]
                 yield pd.DataFrame({
-                    "doc_id": np.frombuffer(row.doc_ids, "i8")[chosen], "first": np.frombuffer(row.first, "i4")[chosen],
+                    "doc_id": np.frombuffer(row.doc_ids, "i8")[chosen],
+                    "content_key": np.frombuffer(row.keys, "i8")[chosen], "first": np.frombuffer(row.first, "i4")[chosen],
                     "words": np.frombuffer(row.words, "i4")[chosen], "shingles": own,
                     "bands": [keys[i][recurs[i]] for i in chosen]})
 
     return stored(blocks.join(answers, "block").mapInPandas(
-        pick, "doc_id long, first int, words int, shingles binary, bands array<long>"), "paragraphs")
+        pick, "doc_id long, content_key long, first int, words int, shingles binary, bands array<long>"), "paragraphs")
 
 
 def _shard_starts(shards: int) -> np.ndarray:
@@ -205,14 +211,17 @@ def repeated_passages(docs: DataFrame, threshold: float = 0.8, shingle: int = 5,
     text's white-space words), ``passage_first_word`` and ``passage_words`` (the run of
     repeated paragraphs it belongs to), ``cluster_id`` and ``removed``.  The first
     paragraph of a cluster, by ``doc_id`` and place, stays; the others are ``removed``.
+    ``content_key`` names the document where its id is missing or shared, as
+    ``selection.content_key`` does; documents without an id come first.
+    Rows with equal id, source and text are one document.
     Changed words may part a run by up to ``max_gap`` words.  Runs with fewer than
     ``min_words`` repeated words, such as single boilerplate sentences, are left out.
     A changed word hides the paragraph around it, so a passage with changes is found
     when about 40 of its words in a row are unchanged.
     Null and empty texts have no paragraphs; an empty table gives an empty result.
     """
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = recurring_paragraphs(paragraph_blocks(docs, shingle), bands_for(threshold, recall), shards)
+    blocks = paragraph_blocks(docs, shingle)
+    found = recurring_paragraphs(blocks, bands_for(threshold, recall), shards_for(blocks))
     keys = [F.xxhash64("shingles").alias("h1"), F.xxhash64(F.lit("second"), "shingles").alias("h2")]
     found = found.select("*", *keys)
     # Paragraphs with equal shingles are one class; only classes are compared.
@@ -231,20 +240,22 @@ def repeated_passages(docs: DataFrame, threshold: float = 0.8, shingle: int = 5,
     roots = connected_components(map_cells(cells, "bucket", compare, "node long, other long"), "node", "other")
     named = classes.join(roots, "node", "left").select(
         "h1", "h2", F.coalesce("component", "node").alias("cluster_id"))
-    placed = stored(found.select("doc_id", "first", "words", "h1", "h2").join(named, ["h1", "h2"])
-                    .select("cluster_id", "doc_id", "first", "words"), "repeats")
-    clusters = (placed.groupBy("cluster_id").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    placed = stored(found.select("doc_id", "content_key", "first", "words", "h1", "h2").join(named, ["h1", "h2"])
+                    .select("cluster_id", "doc_id", "content_key", "first", "words").distinct(), "repeats")
+    clusters = (placed.groupBy("cluster_id").agg(F.min("content_key").alias("low"), F.max("content_key").alias("high"))
                 .where("low < high").select("cluster_id"))
     members = placed.join(clusters, "cluster_id")
 
     # Neighbours in one text form a passage: a run begins where no repeat is close before.
-    text = Window.partitionBy("doc_id").orderBy("first", "cluster_id")
+    text = Window.partitionBy("content_key").orderBy("first", "cluster_id")
     begins = F.coalesce(F.lag(F.col("first") + F.col("words")).over(text) + max_gap < F.col("first"), F.lit(True))
     runs = members.withColumn("run", F.sum(begins.cast("int")).over(text))
-    run = Window.partitionBy("doc_id", "run")
+    run = Window.partitionBy("content_key", "run")
     passages = (runs.withColumn("passage_first_word", F.min("first").over(run))
                 .withColumn("passage_words", F.sum("words").over(run)).where(F.col("passage_words") >= min_words))
-    kept = members.groupBy("cluster_id").agg(F.min(F.struct("doc_id", "first")).alias("kept"))
+    place = F.struct("doc_id", "content_key", "first")
+    kept = members.groupBy("cluster_id").agg(F.min(place).alias("kept"))
     return passages.join(kept, "cluster_id").select(
-        "doc_id", F.col("first").alias("first_word"), "words", "passage_first_word", "passage_words", "cluster_id",
-        (F.struct("doc_id", "first") != F.col("kept")).alias("removed"))
+        F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), F.col("first").alias("first_word"), "words",
+        "passage_first_word", "passage_words", "cluster_id",
+        (place != F.col("kept")).alias("removed"), "content_key")

@@ -52,6 +52,8 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.98, tables: int = 2
     vectors, and vectors with null or non-finite components, link with nothing.
     ``n_links`` counts the other rows linked directly, ``component_id`` is the
     smallest ``vec_id`` reachable over links, and ``kept`` marks that vector.
+    Rows that repeat, share an id or have none are vectors of their own; one without an id
+    is never ``kept``.  An empty table gives an empty result.
     """
     numbers = F.col("embedding").cast("array<double>")
     usable = F.coalesce(
@@ -66,30 +68,31 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.98, tables: int = 2
     classes = stored(rows.where("usable").groupBy("h1", "h2").agg(
         F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"),
         F.first("label").cast("string").alias("label"),
-        F.first("embedding").cast("array<double>").alias("vector")), "vector-classes")
+        F.first("embedding").cast("array<double>").alias("vector"))
+        .withColumn("node", F.monotonically_increasing_id()), "vector-classes")
 
     def hash_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, same in batch.groupby(batch["vector"].map(len)):
                 keys = _buckets(_unit(same["vector"].tolist()), tables, projections, width, seed)
-                yield pd.DataFrame({"vec_id": same["vec_id"], "keys": list(keys)})
+                yield pd.DataFrame({"node": same["node"], "keys": list(keys)})
 
-    hashed = stored(classes.select("vec_id", "vector").mapInPandas(
-        hash_rows, "vec_id long, keys array<long>"), "vector-buckets")
-    spread = hashed.select("vec_id", F.posexplode("keys").alias("place", "key"))
-    labelled = spread.join(classes.select("vec_id", "label", F.size("vector").alias("dims")), "vec_id")
+    hashed = stored(classes.select("node", "vector").mapInPandas(
+        hash_rows, "node long, keys array<long>"), "vector-buckets")
+    spread = hashed.select("node", F.posexplode("keys").alias("place", "key"))
+    labelled = spread.join(classes.select("node", "label", F.size("vector").alias("dims")), "node")
     cells = deal_cells(labelled.select(
-        "vec_id", "place", F.xxhash64("label", "dims", "place", "key").alias("bucket")),
-        "bucket", "vec_id", bucket_limit)
-    loaded = (cells.join(classes.select("vec_id", "copies", "label", "vector"), "vec_id")
-              .join(hashed, "vec_id"))
+        "node", "place", F.xxhash64("label", "dims", "place", "key").alias("bucket")),
+        "bucket", "node", bucket_limit)
+    loaded = (cells.join(classes.select("node", "copies", "label", "vector"), "node")
+              .join(hashed, "node"))
 
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
         if cell["label"].nunique() > 1 or cell["vector"].map(len).nunique() > 1:
             parts = [compare(part) for _, part in
                      cell.groupby([cell["label"], cell["vector"].map(len)]) if len(part) > 1]
             return pd.concat(parts) if parts else None
-        ids, copies = cell["vec_id"].to_numpy(), cell["copies"].to_numpy()
+        ids, copies = cell["node"].to_numpy(), cell["copies"].to_numpy()
         unit, keys = _unit(cell["vector"].tolist()), np.stack(cell["keys"].tolist())
         place, block = int(cell["place"].iloc[0]), cell["block"].to_numpy()
         across = cell["cell_a"].iloc[0] != cell["cell_b"].iloc[0]
@@ -109,18 +112,19 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.98, tables: int = 2
             count += np.bincount(b, copies[a], len(ids)).astype(np.int64)
             labels = merge_labels(labels, a, b)
         linked = count > 0
-        return pd.DataFrame({"vec_id": ids[linked], "links": count[linked],
+        return pd.DataFrame({"node": ids[linked], "links": count[linked],
                              "other_id": ids[labels[linked]]})
 
     found = stored(map_cells(loaded, "bucket", compare,
-                             "vec_id long, links long, other_id long"), "vector-links")
-    counts = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
-    roots = connected_components(found, "vec_id", "other_id").withColumnRenamed("node", "vec_id")
-    known = (classes.join(counts, "vec_id", "left").join(roots, "vec_id", "left").select(
-        "h1", "h2", F.lit(True).alias("usable"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "vec_id").alias("component_id")))
+                             "node long, links long, other_id long"), "vector-links")
+    counts = found.groupBy("node").agg(F.sum("links").alias("links"))
+    roots = connected_components(found, "node", "other_id")
+    grouped = stored(classes.join(counts, "node", "left").join(roots, "node", "left").select(
+        "h1", "h2", "vec_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "node").alias("component")), "vector-groups")
+    least = grouped.groupBy("component").agg(F.min("vec_id").alias("component_id"))
+    known = grouped.join(least, "component").select("h1", "h2", F.lit(True).alias("usable"), "n_links", "component_id")
     return (rows.select("vec_id", "usable", "h1", "h2").join(known, ["h1", "h2", "usable"], "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))
-            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+            .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False))))

@@ -1,4 +1,5 @@
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -132,3 +133,30 @@ def test_repeated_passages_are_found_inside_other_text(spark):
     assert not any(r.removed for r in found if r.doc_id == 4)
     assert all(r.removed for r in found if r.doc_id == 5)
     assert repeated_passages(table(spark, [None])).count() == 0
+
+
+def test_repeated_passages_in_documents_without_an_id_of_their_own(spark):
+    rng = random.Random(21)
+    shared = sentence(rng, 200)
+    texts = [f"{sentence(rng, 50)} {shared} {sentence(rng, 50)}" for _ in range(3)] + [sentence(rng, 300)]
+    docs = table(spark, [*texts, texts[3]])
+    for ids in (F.lit(None).cast("long"), F.lit(7).cast("long"), F.when(F.col("doc_id") < 3, F.col("doc_id"))):
+        loose = docs.withColumn("doc_id", ids).withColumn("source", F.lit("a"))
+        found = repeated_passages(loose.unionByName(loose)).collect()
+        words = defaultdict(int)
+        for r in found:
+            words[r.content_key] += r.words
+        removed = {r.content_key for r in found if r.removed}
+        assert len(words) == 3 and len(removed) == 2 and all(150 < n <= 210 for n in words.values())
+        assert {r.doc_id for r in found} == {r.doc_id for r in loose.collect() if shared in r.text}
+
+
+def test_vectors_that_share_an_id_or_have_none_keep_their_own_links(spark):
+    rows = [(1, "a", [1.0, 0.0]), (1, "a", [0.0, 1.0]), (2, "a", [0.0, 1.0]), (None, "a", [1.0, 0.001]),
+            (None, "b", [1.0, 1.0]), (3, "a", [-1.0, 0.0]), (3, "a", [-1.0, 0.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, label string, embedding array<double>")
+    vectors = vectors.withColumn("copies", F.lit("x"))
+    found = Counter((r.vec_id, r.n_links, r.component_id, r.kept) for r in near_vectors(vectors).collect())
+    assert found == Counter([(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (None, 1, 1, False),
+                             (None, 0, None, False), (3, 1, 3, True), (3, 1, 3, True)])
+    assert near_vectors(vectors.limit(0)).count() == 0
