@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
@@ -32,9 +33,14 @@ def deal_cells(rows: DataFrame, bucket: str, member: str, limit: int) -> DataFra
             .drop("blocks", "other"))
 
 
-def map_cells(rows: DataFrame, bucket: str, compare: Callable[[pd.DataFrame], pd.DataFrame],
-              schema: str) -> DataFrame:
-    """Apply ``compare`` to the rows of each cell; small cells share one task and batch."""
+def map_cells(rows: DataFrame, bucket: str, compare: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
+              small: int = 0, compare_small: Callable[[pd.DataFrame, np.ndarray], pd.DataFrame] | None = None) -> DataFrame:
+    """Apply ``compare`` to the rows of each cell; small cells share one task and batch.
+
+    Cells of up to ``small`` rows go to ``compare_small`` instead, all of a batch in one call,
+    with the number of each row's cell.  The cells with company grow faster than the rows
+    do, so a call for each would come to cost more than its comparisons.
+    """
     keys = [bucket, "cell_a", "cell_b"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -45,11 +51,11 @@ def map_cells(rows: DataFrame, bucket: str, compare: Callable[[pd.DataFrame], pd
             same = (batch[keys].to_numpy() == batch[keys].iloc[-1].to_numpy()).all(axis=1)
             ready = int(same.argmax())  # rows are sorted: the last cell may go on
             if ready or (waiting and not _same_cell(waiting[-1], batch, keys)):
-                yield from _each(pd.concat([*waiting, batch.iloc[:ready]]), keys, compare)
+                yield from _each(pd.concat([*waiting, batch.iloc[:ready]]), keys, compare, small, compare_small)
                 waiting = []
             waiting.append(batch.iloc[ready:])
         if waiting:
-            yield from _each(pd.concat(waiting), keys, compare)
+            yield from _each(pd.concat(waiting), keys, compare, small, compare_small)
 
     return (rows.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
             .mapInPandas(run, schema))
@@ -59,10 +65,15 @@ def _same_cell(left: pd.DataFrame, right: pd.DataFrame, keys: list[str]) -> bool
     return bool((left[keys].iloc[-1].to_numpy() == right[keys].iloc[0].to_numpy()).all())
 
 
-def _each(rows: pd.DataFrame, keys: list[str], compare) -> Iterator[pd.DataFrame]:
+def _each(rows: pd.DataFrame, keys: list[str], compare, small: int, compare_small) -> Iterator[pd.DataFrame]:
     values = rows[keys].to_numpy()
-    cuts = [0, *((values[1:] != values[:-1]).any(axis=1).nonzero()[0] + 1).tolist(), len(rows)]
-    found = [compare(rows.iloc[a:b]) for a, b in zip(cuts, cuts[1:]) if b - a > 1]
+    cuts = np.concatenate(([0], (values[1:] != values[:-1]).any(axis=1).nonzero()[0] + 1, [len(rows)]))
+    sizes = np.diff(cuts)
+    large = (sizes > 1) & (sizes > small)
+    found = [compare(rows.iloc[a:b]) for a, b in zip(cuts[:-1][large].tolist(), cuts[1:][large].tolist())]
+    together = np.repeat((sizes > 1) & (sizes <= small), sizes)
+    if together.any():
+        found.append(compare_small(rows[together], np.repeat(np.arange(len(sizes)), sizes)[together]))
     found = [f for f in found if f is not None and len(f)]
     if found:
         yield pd.concat(found, ignore_index=True)

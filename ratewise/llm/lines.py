@@ -1,19 +1,20 @@
 """Removing repeated blocks of lines.
 
 A block of lines recurs exactly where all its pairs of neighbouring lines recur, so every
-pair is hashed, whatever stands around it.  Pairs whose hash recurs anywhere in the
-collection are compared byte for byte with the first one in document order, and the lines
-of equal ones are removed.  Blank lines belong to the line before them, and the newline
-after a pair doesn't count, so a block matches at the end of a text too.
+pair gets a SHA-256 digest, whatever stands around it.  Equal digests mean equal pairs, so
+texts are read once and only digests travel, however much of a collection is repeats.  The
+lines of every pair but the first in document order are removed.  Blank lines belong to the
+line before them, and the newline after a pair doesn't count, so a block matches at the end
+of a text too.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import sha256
 
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from ratewise.llm.selection import whole_rows
@@ -50,40 +51,23 @@ def drop_repeated_lines(docs: DataFrame, report: str | None = "removed_chunks")
     """
     rows = whole_rows(docs)
 
-    def hash_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(key, doc_id, at, xxhash.xxh3_64_intdigest(chunk) - (1 << 63))
+            rows = [(key, doc_id, at, sha256(pair.encode("utf-8", "surrogatepass")).digest())
                     for key, doc_id, text in zip(batch["content_key"], batch["doc_id"], batch["text"])
-                    for at, chunk in enumerate(line_pairs(text)) if chunk.split("\n", 1)[0].strip()]
-            yield pd.DataFrame(rows, columns=["content_key", "doc_id", "chunk", "hash"])
+                    for at, pair in enumerate(line_pairs(text)) if pair.split("\n", 1)[0].strip()]
+            yield pd.DataFrame(rows, columns=["content_key", "doc_id", "chunk", "digest"])
 
     texts = rows.where("document.text is not null").select("content_key", "document.doc_id", "document.text")
-    chunks = stored(texts.mapInPandas(hash_chunks, "content_key long, doc_id long, chunk int, hash long"),
+    chunks = stored(texts.mapInPandas(digests, "content_key long, doc_id long, chunk int, digest binary"),
                     "line-chunks")
-    # Stored, so that the join below starts from two shuffles and Spark can split a hot hash.
-    firsts = stored(chunks.groupBy("hash").agg(F.count("*").alias("uses"),
-                                               F.min(F.struct("doc_id", "content_key", "chunk")).alias("first"))
-                    .where("uses > 1").select("hash", "first"), "line-repeats")
     place = F.struct("doc_id", "content_key", "chunk")
+    # Stored, so that the join below starts from two shuffles and Spark can split a hot digest.
+    firsts = stored(chunks.groupBy("digest").agg(F.count("*").alias("uses"), F.min(place).alias("first"))
+                    .where("uses > 1").select("digest", "first"), "line-repeats")
     # In a run of equal lines the second pair shares a line with the first, which must stay whole.
     overlaps = (F.col("content_key") == F.col("first.content_key")) & (F.col("chunk") == F.col("first.chunk") + 1)
-    suspects = (chunks.join(firsts, "hash").where(~overlaps).groupBy("content_key")
-                .agg(F.collect_list(F.struct("chunk", "hash", (place == F.col("first")).alias("is_first")))
-                     .alias("suspects")))
-
-    def bodies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for key, text, suspects in zip(batch["content_key"], batch["text"], batch["suspects"]):
-                parts = line_pairs(text)
-                rows += [(key, s["chunk"], s["hash"], s["is_first"], parts[s["chunk"]]) for s in suspects]
-            yield pd.DataFrame(rows, columns=["content_key", "chunk", "hash", "is_first", "body"])
-
-    found = stored(texts.join(suspects, "content_key").select("content_key", "text", "suspects").mapInPandas(
-        bodies, "content_key long, chunk int, hash long, is_first boolean, body string"), "line-bodies")
-    first = stored(found.where("is_first").select("hash", F.col("body").alias("first_body")).distinct(),
-                   "line-firsts")
-    removed = (found.where("not is_first").join(first, "hash").where("body = first_body")
+    removed = (chunks.join(firsts, "digest").where(~overlaps & ~place.eqNullSafe(F.col("first")))
                .groupBy("content_key").agg(F.collect_set("chunk").alias("removed")))
 
     def without(text: str, pairs: list[int]) -> str:

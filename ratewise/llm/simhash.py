@@ -162,9 +162,18 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3, seed: i
         linked = groups != np.arange(len(groups))
         return pd.DataFrame({"simhash": prints[linked], "other": prints[groups[linked]]})
 
+    def compare_small(rows: pd.DataFrame, cell: np.ndarray) -> pd.DataFrame:
+        # As many fingerprints as one node holds: the index would compare them all as well.
+        prints, found = rows["simhash"].to_numpy(np.int64), []
+        for apart in range(1, FAN_OUT):
+            one, two = prints[:-apart], prints[apart:]
+            near = (cell[:-apart] == cell[apart:]) & (np.bitwise_count((one ^ two).view(np.uint64)) <= max_bits)
+            found.append(pd.DataFrame({"simhash": one[near], "other": two[near]}))
+        return pd.concat(found)
+
     rows = distinct.select("simhash").mapInPandas(bucket, "simhash long, bucket long")
     links = map_cells(deal_cells(rows, "bucket", "simhash", bucket_limit),
-                      "bucket", compare, "simhash long, other long")
+                      "bucket", compare, "simhash long, other long", FAN_OUT, compare_small)
     roots = connected_components(links, "simhash", "other").withColumnRenamed("node", "simhash")
     classes = distinct.join(roots, "simhash", "left").withColumn("component", F.coalesce("component", "simhash"))
     names = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -2,9 +2,11 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from ratewise.llm.buckets import map_cells
 from ratewise.llm.components import connected_components
 from ratewise.llm.passages import repeated_passages, similar_groups
 from ratewise.llm.simhash import GrayIndex, drop_near_copies, simhash_groups
@@ -45,6 +47,16 @@ def test_gray_index_finds_the_groups_of_brute_force():
     assert len(pairs) == len(set(found.tolist())) == len(set(expected))
 
 
+def test_small_cells_are_compared_together(spark):
+    rows = spark.createDataFrame([(b, 0, 0, m) for b in range(50) for m in range(2 + (b == 7) * 3)] + [(99, 0, 0, 0)],
+                                 "bucket long, cell_a int, cell_b int, member long").coalesce(1)
+    one = lambda cell: pd.DataFrame({"cells": [1], "rows": [len(cell)]})
+    many = lambda rows, cell: pd.DataFrame({"cells": [len(set(cell))], "rows": [len(rows)]})
+    found = [tuple(r) for r in map_cells(rows, "bucket", one, "cells long, rows long", 4, many).collect()]
+    assert (1, 5) in found and sum(cells for cells, _ in found) == 50 and sum(n for _, n in found) == 103
+    assert len(found) < 20
+
+
 @pytest.mark.parametrize("limit", [50_000, 3])
 def test_simhash_groups_equal_brute_force(spark, limit):
     docs = table(spark, odd_texts())

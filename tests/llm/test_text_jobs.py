@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer as ReferenceTokenizer
 
+from ratewise.llm import lines
 from ratewise.llm.hilbert import hilbert_index, hilbert_shards, write_shards
 from ratewise.llm.lines import drop_repeated_lines, split_lines
 from ratewise.llm.mixing import mix_sources, mixed_documents
@@ -53,6 +54,15 @@ def test_short_repeated_blocks_go_wherever_they_stand(spark):
     assert [found[i] for i in range(1, len(found) + 1)] == expected + alone
 
 
+def test_repeated_lines_are_found_without_copying_texts(spark, monkeypatch):
+    rng, kept = random.Random(8), []
+    text = "\n".join(sentence(rng, 9) for _ in range(5))
+    monkeypatch.setattr(lines, "stored", lambda df, name: kept.append(df.schema) or df)
+    found = {r.doc_id: r.text for r in drop_repeated_lines(table(spark, [text] * 3)).collect()}
+    assert found == {1: text, 2: "", 3: ""}
+    assert kept and "string" not in {field.dataType.typeName() for schema in kept for field in schema}
+
+
 def test_language_scores_match_the_base_and_beat_it(spark):
     rng = random.Random(8)
     texts = odd_texts() + [" ".join(rng.choice([("the", "red", "fox"), ("ein", "roter", "fuchs")])[i % 3]
