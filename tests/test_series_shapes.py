@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from ratewise.operators.levels import best_levels, level_shifts
+from ratewise.operators import linking
 from ratewise.operators.linking import link_names
 from ratewise.operators.thinning import kept_points, thin_series
 from ratewise.plans import reports
@@ -28,6 +29,20 @@ def edits(a: str, b: str) -> int:
     return row[-1]
 
 
+def test_linking_looks_only_at_near_names_where_there_are_any(spark, monkeypatch):
+    far = []
+    search = linking._search_far
+    monkeypatch.setattr(linking, "_search_far", lambda names, known: far.extend(
+        r.form for r in names.collect()) or search(names, known))
+    long = "z" * 50
+    dim = spark.createDataFrame([(None, c) for c in ("Nini Bagiria", "Nini Bagoria", long)], "cur_id string, country string")
+    cases = spark.createDataFrame([("nini bagira",), ("nni bageria",), ("Gopa",), (long[1:],)], "country_name string")
+    found = {r.name_form: (r.country, r.edits) for r in link_names(cases, dim).collect()}
+    assert found == {"nini bagira": ("Nini Bagiria", 1), "nni bageria": ("Nini Bagiria", 2),
+                     "gopa": ("Nini Bagoria", 9), long[1:]: (long, 1)}
+    assert sorted(far) == ["gopa", long[1:]]
+
+
 def test_linked_names_equal_a_comparison_with_all(spark):
     rng = random.Random(2)
     known = ["".join(rng.choice("abcdé ") for _ in range(rng.randint(1, 12))).strip() or "x" for _ in range(40)]
