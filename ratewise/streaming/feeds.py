@@ -153,14 +153,15 @@ def last_seen_path(ranking: str) -> str:
     return ranking.rstrip("/") + "-last-seen"
 
 
-def monthly_last_observations(rates: DataFrame) -> DataFrame:
-    """Each code's last observation in each month: ``country_id, date, value, month``.
+def monthly_last_observations(facts: DataFrame) -> DataFrame:
+    """Each code's last current rate in each month: ``country_id, date, value, month``.
 
     This summary holds one row per code and month, so finding every code's
-    last observation before some month reads it instead of the fact history.
+    last observation before some month reads it instead of the fact history.  It takes the
+    newest load of the last day straight from the stored facts, without reducing the other days.
     """
-    last = rates.groupBy("country_id", month_start("date").alias("month")).agg(
-        F.max(F.struct("date", "value")).alias("_l"))
+    last = facts.groupBy("country_id", month_start("date").alias("month")).agg(
+        F.max(F.struct("date", "loaded_at", "run_id", "value")).alias("_l"))
     return last.select("country_id", F.col("_l.date").alias("date"),
                        F.col("_l.value").alias("value"), "month")
 
@@ -170,19 +171,24 @@ def _write_by_month(df: DataFrame, path: str) -> None:
        .partitionBy("month").parquet(path))
 
 
-def current_rates_of_months(spark: SparkSession, fact_store: str, months: list | None) -> DataFrame:
-    """Current rates of the given months of a store (all months for ``None``); the scan is pruned."""
+def facts_of_months(spark: SparkSession, fact_store: str, months: list | None) -> DataFrame:
+    """The stored rates of the given months (all months for ``None``); the scan is pruned."""
     stored = store.read_store(spark, fact_store, store.RATES)
     if months is not None:
         stored = stored.where(F.col("month").isin(months))
-    return current_rates(stored.drop("month"))
+    return stored.drop("month")
+
+
+def current_rates_of_months(spark: SparkSession, fact_store: str, months: list | None) -> DataFrame:
+    """Current rates of the given months of a store (all months for ``None``); the scan is pruned."""
+    return current_rates(facts_of_months(spark, fact_store, months))
 
 
 def build_daily_ranking(spark: SparkSession, fact_store: str, ranking: str) -> None:
     """Compute the daily fluctuation ranking and its seed summary from the whole store."""
-    rates = current_rates_of_months(spark, fact_store, None)
-    _write_by_month(monthly_last_observations(rates), last_seen_path(ranking))
-    _write_by_month(daily_fluctuation(rates).withColumn("month", month_start("date")), ranking)
+    facts = facts_of_months(spark, fact_store, None)
+    _write_by_month(monthly_last_observations(facts), last_seen_path(ranking))
+    _write_by_month(daily_fluctuation(current_rates(facts)).withColumn("month", month_start("date")), ranking)
 
 
 def months_to_rerank(spark: SparkSession, ranking: str, touched: list) -> list:
@@ -208,7 +214,7 @@ def update_daily_ranking(spark: SparkSession, fact_store: str, ranking: str, tou
     code's last observation before it, taken from the summary, so earlier
     history is never rescanned and untouched months keep their ranking.
     """
-    _write_by_month(monthly_last_observations(current_rates_of_months(spark, fact_store, touched)),
+    _write_by_month(monthly_last_observations(facts_of_months(spark, fact_store, touched)),
                     last_seen_path(ranking))
     months = months_to_rerank(spark, ranking, touched)
     summary = spark.read.schema(LAST_SEEN).parquet(last_seen_path(ranking))

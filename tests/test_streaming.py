@@ -168,3 +168,12 @@ def test_a_table_streams_alike_as_one_file_and_as_a_folder(spark):
             feeds.run_available(stream.writeStream.format("parquet").option("path", seen), f"{seen}-checkpoint")
             counts[form, name] = spark.read.parquet(seen).count()
         assert counts["file", name] == counts["folder", name] == docs.count() > 0
+
+
+def test_the_last_rate_of_a_month_comes_from_its_newest_load(spark):
+    day, at = dt.date(2022, 12, 5), dt.datetime(2022, 12, 6)
+    rows = [("A", 9, day, 1, at), ("A", 2, day, 2, at + dt.timedelta(1)), ("A", 8, day - dt.timedelta(1), 3, at + dt.timedelta(2)),
+            ("B", 5, day, 1, at), ("B", None, day, 2, at)]
+    facts = spark.createDataFrame(rows, "country_id string, value int, date date, run_id long, loaded_at timestamp")
+    found = {tuple(r) for r in feeds.monthly_last_observations(facts).collect()}
+    assert found == {("A", day, 2, dt.date(2022, 12, 1)), ("B", day, None, dt.date(2022, 12, 1))}
