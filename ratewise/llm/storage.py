@@ -25,9 +25,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def shards_for(blocks: DataFrame) -> int:
+def shards_for(blocks: DataFrame, most: int = 16) -> int:
     """Into how many shards to deal the keys of packed blocks, each of some megabytes of keys.
 
-    A shard is one group in memory.  It gets at most what 16 blocks hold, however many there are.
+    A shard is one group in memory.  It gets at most what ``most`` blocks hold, however many there are.
     """
-    return max(int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-blocks.count() // 16))
+    return max(int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-blocks.count() // most))

@@ -6,16 +6,19 @@ frequent, and a context becomes a state only if its next-symbol distribution div
 that of its suffix by more than its own parameters cost.  A word is scored by the longest
 state that ends before it: the smoothed chance of its symbol, times its share of the symbol.
 
-Frequent means at least ``share`` of all training words, so the tree has at most
-``1 / share`` contexts a level however large the corpus is, and may be sent to every task.
-The vocabulary has no such bound.  Its counts are summed in shards by word hash, and every
-block of documents gets back the totals of its own words.
+Frequent means a fixed number of uses (fewer in small corpora), so the tree grows with the
+corpus.  Counts of words, and of contexts with their next symbol, are summed in shards by
+hash, and every block of documents gets back the totals of its own.  Tasks are sent only the
+frequent words and contexts themselves, at most one a level for every ``least`` words.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -30,12 +33,24 @@ END = b"\n"  # never part of a word
 BLOCK_WORDS = 1_000_000
 CLASSES = 512
 BLOCK = ("doc_ids array<string>, held_out binary, lengths binary, hashes binary, classes binary, words binary")
+TEXTS = ("block long, doc_ids array<string>, held_out binary, lengths binary, symbols binary, known binary, "
+         "base binary, inside binary")
 
 
 def _numbers(values: bytes, kind: str) -> np.ndarray:
     return np.frombuffer(values, kind)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Compressed numbers, all their first bytes ahead of all their second ones, as high bytes repeat."""
+    return zlib.compress(np.ascontiguousarray(values).view("u1").reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def _unpacked(values: bytes, kind: str) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(values), "u1").reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def document_blocks(docs: DataFrame, held_out) -> DataFrame:
     """Texts as packed word numbers, about ``BLOCK_WORDS`` to a row, with a local vocabulary."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -49,7 +64,7 @@ def document_blocks(docs: DataFrame, held_out) -> DataFrame:
                 "doc_ids": [ids], "held_out": [np.array(held, bool).tobytes()],
                 "lengths": [np.array([len(t) for t in texts], "i4").tobytes()],
                 "hashes": [np.array([xxhash.xxh3_64_intdigest(w) for w in words], "u8").tobytes()],
-                "classes": [np.array(starts, "u2").tobytes()], "words": [np.concatenate(texts).tobytes()]})
+                "classes": [np.array(starts, "u2").tobytes()], "words": [_packed(np.concatenate(texts))]})
 
         for batch in batches:
             for doc_id, text, out in zip(batch["doc_id"], batch["text"], batch["held_out"]):
@@ -89,25 +104,25 @@ def vocabulary_counts(blocks: DataFrame, least: float, shards: int) -> DataFrame
             for row in batch.itertuples():
                 hashes, classes = _numbers(row.hashes, "u8"), _numbers(row.classes, "u2")
                 training = np.repeat(~_numbers(row.held_out, bool), _numbers(row.lengths, "i4"))
-                uses = np.bincount(_numbers(row.words, "i4")[training], minlength=len(hashes)).astype("u4")
+                uses = np.bincount(_unpacked(row.words, "i4")[training], minlength=len(hashes)).astype("u4")
                 order, cuts = _by_shard(hashes, shards)
                 parts = [order[a:b] for a, b in zip(cuts, cuts[1:])]
                 yield pd.DataFrame({
                     "shard": range(shards), "block": row.block,
                     "hashes": [hashes[p].tobytes() for p in parts],
-                    "classes": [classes[p].tobytes() for p in parts],
-                    "uses": [uses[p].tobytes() for p in parts]})
+                    "classes": [_packed(classes[p]) for p in parts],
+                    "uses": [_packed(uses[p]) for p in parts]})
 
     def answer(rows: pd.DataFrame) -> pd.DataFrame:
         every = np.concatenate([_numbers(h, "u8") for h in rows["hashes"]])
         words, first, place = np.unique(every, return_index=True, return_inverse=True)
-        uses = np.bincount(place, np.concatenate([_numbers(u, "u4") for u in rows["uses"]]), len(words))
-        classes = np.concatenate([_numbers(c, "u2") for c in rows["classes"]])[first]
+        uses = np.bincount(place, np.concatenate([_unpacked(u, "u4") for u in rows["uses"]]), len(words))
+        classes = np.concatenate([_unpacked(c, "u2") for c in rows["classes"]])[first]
         frequent, known = uses >= least, uses > 0
         mass = np.bincount(classes, np.where(known & ~frequent, uses + 1, 0), CLASSES)
         ends = np.cumsum([len(h) // 8 for h in rows["hashes"]])[:-1]
         answers = pd.DataFrame({"block": rows["block"], "shard": rows["shard"], "uses": [
-            u.astype("i8").tobytes() for u in np.split(uses[place], ends)]})
+            _packed(u.astype("i8")) for u in np.split(uses[place], ends)]})
         short = pd.DataFrame({"shard": rows["shard"].iloc[:1], "distinct": [int(known.sum())],
                               "frequent": [words[frequent].tobytes()], "mass": [mass.tobytes()]})
         return pd.concat([answers, short])[["block", "shard", "uses", "distinct", "frequent", "mass"]].astype(
@@ -118,104 +133,212 @@ def vocabulary_counts(blocks: DataFrame, least: float, shards: int) -> DataFrame
         answer, "block long, shard int, uses binary, distinct long, frequent binary, mass binary"), "word-counts")
 
 
+def _mixed(keys: np.ndarray) -> np.ndarray:
+    """Spread 64-bit keys evenly; different keys stay different."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        keys = (keys ^ (keys >> np.uint64(shift))) * np.uint64(factor)
+    return keys ^ (keys >> np.uint64(31))
+
+
+def _places(keys: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Where each key stands in the sorted ``among``, or -1."""
+    if not len(among):
+        return np.full(len(keys), -1)
+    at = np.minimum(np.searchsorted(among, keys), len(among) - 1)
+    return np.where(among[at] == keys, at, -1)
+
+
+@dataclass
+class Contexts:
+    """The frequent contexts of one length, by sorted key."""
+
+    keys: np.ndarray
+    uses: np.ndarray
+    kinds: np.ndarray | None = None  # different symbols seen next
+    states: np.ndarray | None = None
+
+
+@dataclass
 class SuffixTree:
-    """Contexts by level, each with the log10 chances of every next symbol.
+    """The chance of every symbol by itself, and the contexts of 1, 2, ... symbols."""
 
-    ``deeper[k][s, c]`` is the context that symbol ``s`` before context ``c`` of level
-    ``k`` makes, or -1.  A context that isn't a state has its suffix's row.
-    """
+    root: np.ndarray
+    levels: list[Contexts] = field(default_factory=list)
 
-    def __init__(self, symbols: int, end: int):
-        self.symbols, self.end = symbols, end
-        self.deeper: list[np.ndarray] = []
-        self.chances: list[np.ndarray] = []
-        self.states = 0
+    def steps(self, row) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each level: positions after a frequent context, the context's place, and the key of both together.
 
-    def contexts(self, text: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
-        """The context before each position at level 0, 1, ...; -1 where there is none."""
+        Each text ends with an end symbol, which also stands for what is before the next text.
+        """
+        text, lengths = _unpacked(row.symbols, "i4"), _numbers(row.lengths, "i4")
         at = np.arange(len(text)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        found = np.zeros(len(text), np.int64)
-        yield found
-        for back, deeper in enumerate(self.deeper, 1):
-            before = np.where(at >= back, np.roll(text, back), self.end)
-            found = np.where(found >= 0, deeper[before, found], -1)
-            yield found
-
-    def grow(self, uses: np.ndarray, before: np.ndarray, parents: np.ndarray, least: float) -> np.ndarray:
-        """Add a level from counts ``uses[context, next]``; returns the next level's parents.
-
-        ``before[s, c]`` counts symbol ``s`` ahead of context ``c``; extensions with at
-        least ``least`` uses are the contexts of the next level.
+        keys = _mixed(text.astype("u8") + np.uint64(1))
+        alone = keys
+        for level, contexts in enumerate(self.levels):
+            before = np.roll(keys, 1)
+            places = np.where(at >= level, _places(before, contexts.keys), -1)
+            positions = np.flatnonzero(places >= 0)
+            keys = _mixed(before * np.uint64(0x9E3779B97F4A7C15) + alone)
+            yield positions, places[positions], keys[positions]
+
+    def together(self, row) -> list[bytes]:
+        """The uses of context and symbol together at the positions of each step, from the answers to the block."""
+        answers, found = sorted(row.answers, key=lambda a: (a["level"], a["shard"])), []
+        for level, (_, _, keys) in enumerate(self.steps(row)):
+            sums = np.concatenate([_unpacked(a["sums"], "f8") for a in answers if a["level"] == level])
+            found.append(_packed(sums[np.unique(keys, return_inverse=True)[1]]))
+        return found
+
+    def score(self, row) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray, np.ndarray] | None]:
+        """The chance of each symbol after the longest state before it.
+
+        At the first level whose states aren't known yet it stops, and adds that level's
+        positions, their contexts' places and the chances that these contexts would give.
         """
-        total, kinds = uses.sum(1, keepdims=True), (uses > 0).sum(1, keepdims=True)
-        suffix = (10.0 ** self.chances[-1][parents] if self.chances
-                  else np.full(uses.shape, 1 / self.symbols))
-        smoothed = (uses + (kinds + 1) * suffix) / (total + kinds + 1)
-        gain = (uses * np.log(smoothed / suffix)).sum(1)
-        state = gain > kinds[:, 0] * np.log(total[:, 0] + 1) / 2
-        if not self.chances:
-            state[:] = True  # the root
-        self.states += int(state.sum())
-        self.chances.append(np.log10(np.where(state[:, None], smoothed, suffix)).astype("f4"))
-        symbol, context = np.nonzero(before >= least)
-        deeper = np.full(before.shape, -1, np.int32)
-        deeper[symbol, context] = np.arange(len(symbol))
-        self.deeper.append(deeper)
-        return context
-
-    def score(self, text: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """log10 chance of each symbol after the longest context before it."""
-        result = np.zeros(len(text), np.float32)
-        for found, chances in zip(self.contexts(text, lengths), self.chances):
-            result = np.where(found >= 0, chances[found, text], result)
-        return result
-
-
-def _grow_tree(texts: DataFrame, symbols: int, end: int, depth: int, least: float) -> SuffixTree:
-    tree, parents = SuffixTree(symbols, end), np.zeros(1, np.int64)
-    for level in range(depth + 1):
-        width = len(parents)
-        if not width:
-            break
-
-        def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            uses, before = np.zeros(width * symbols, np.int64), np.zeros(symbols * width, np.int64)
-            for batch in batches:
-                for row in batch.itertuples():
-                    lengths, text = _numbers(row.lengths, "i4"), _numbers(row.symbols, "u2").astype(np.int64)
-                    *_, found = tree.contexts(text, lengths)
-                    at = np.arange(len(text)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-                    ahead = np.where(at > level, np.roll(text, level + 1), end)
-                    counted = (found >= 0) & np.repeat(~_numbers(row.held_out, bool), lengths)
-                    found, text, ahead = found[counted], text[counted], ahead[counted]
-                    uses += np.bincount(found * symbols + text, minlength=len(uses))
-                    before += np.bincount(ahead * width + found, minlength=len(before))
-            for kind, table in enumerate((uses, before)):
-                for part, values in enumerate(np.array_split(table, 16)):
-                    yield pd.DataFrame({"kind": [kind], "part": [part], "counts": [values.tobytes()]})
-
-        def add(rows: pd.DataFrame) -> pd.DataFrame:
-            total = sum(_numbers(c, "i8") for c in rows["counts"])
-            return rows.iloc[:1].assign(counts=[total.tobytes()])
-
-        schema = "kind int, part int, counts binary"
-        # Bounded by the alphabet and by 1 / share contexts, whatever the corpus holds.
-        rows = texts.mapInPandas(tally, schema).groupBy("kind", "part").applyInPandas(add, schema).collect()
-        tables = [np.concatenate([_numbers(r.counts, "i8") for r in sorted(rows, key=lambda r: r.part)
-                                  if r.kind == kind] or [np.zeros(width * symbols, "i8")]) for kind in (0, 1)]
-        parents = tree.grow(tables[0].reshape(width, symbols), tables[1].reshape(symbols, width), parents, least)
-    return tree
-
-
-def score_texts(docs: DataFrame, folds: int = 7, fold: int = 2, depth: int = 3, share: float = 1e-3) -> DataFrame:
+        chance = self.root[_unpacked(row.symbols, "i4")]
+        for level, (positions, places, _) in enumerate(self.steps(row)):
+            contexts = self.levels[level]
+            weight = contexts.kinds[places] + 1
+            smoothed = ((_unpacked(row.together[level], "f8") + weight * chance[positions])
+                        / (contexts.uses[places] + weight))
+            if contexts.states is None:
+                return chance, (positions, places, smoothed)
+            state = contexts.states[places]
+            chance[positions[state]] = smoothed[state]
+        return chance, None
+
+
+def _training(row) -> np.ndarray:
+    return np.repeat(~_numbers(row.held_out, bool), _numbers(row.lengths, "i4"))
+
+
+def key_totals(texts: DataFrame, measure: Callable, shards: int, least: float) -> DataFrame:
+    """Sums over all blocks of the values that ``measure`` gives to keys of a block.
+
+    Rows with a ``block`` answer it for one shard, in the order of its keys; one more row
+    a shard has the ``keys`` whose sum is at least ``least``.
+    """
+    edges = np.arange(1, shards, dtype="u8") * np.uint64((2**64 - 1) // shards)
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                keys, values = measure(row)
+                names, place = np.unique(keys, return_inverse=True)
+                cuts = np.searchsorted(names, edges)
+                yield pd.DataFrame({
+                    "shard": range(shards), "block": row.block,
+                    "keys": [_packed(np.diff(k, prepend=np.uint64(0))) for k in np.split(names, cuts)],
+                    "sums": [_packed(v) for v in np.split(np.bincount(place, values, len(names)).astype("f8"), cuts)]})
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("block")  # the same order of adding in every run
+        keys = [np.cumsum(_unpacked(k, "u8"), dtype="u8") for k in rows["keys"]]
+        names, place = np.unique(np.concatenate(keys), return_inverse=True)
+        sums = np.bincount(place, np.concatenate([_unpacked(v, "f8") for v in rows["sums"]]), len(names)).astype("f8")
+        answers = np.split(sums[place], np.cumsum([len(k) for k in keys])[:-1])
+        enough = sums >= least
+        short = pd.DataFrame({"shard": rows["shard"].iloc[:1], "keys": [names[enough].tobytes()],
+                              "sums": [sums[enough].tobytes()]})
+        return pd.concat([rows[["block", "shard"]].assign(sums=[_packed(a) for a in answers]), short])[
+            ["block", "shard", "keys", "sums"]].astype({"block": "Int64"})
+
+    asked = texts.mapInPandas(ask, "shard int, block long, keys binary, sums binary")
+    return stored(asked.groupBy("shard").applyInPandas(add, "block long, shard int, keys binary, sums binary"),
+                  "key-totals")
+
+
+def _short(totals: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys with enough uses, and their sums."""
+    rows = sorted(totals.where("block is null").select("shard", "keys", "sums").collect(), key=lambda r: r.shard)
+    return (np.concatenate([_numbers(r["keys"], "u8") for r in rows] or [np.empty(0, "u8")]),
+            np.concatenate([_numbers(r["sums"], "f8") for r in rows] or [np.empty(0)]))
+
+
+def context_sums(texts: DataFrame, tree: SuffixTree, measure: Callable) -> list[np.ndarray]:
+    """Sums for the contexts of each level of what ``measure`` gives to the training positions after them."""
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = [np.zeros(len(c.keys)) for c in tree.levels]
+        for batch in batches:
+            for row in batch.itertuples():
+                training = _training(row)
+                for level, positions, places, values in measure(row):
+                    counted = training[positions]
+                    sums[level] += np.bincount(places[counted], values[counted], len(sums[level]))
+        for level, values in enumerate(sums):
+            for part, some in enumerate(np.array_split(values, 16)):
+                yield pd.DataFrame({"level": [level], "part": [part], "sums": [some.tobytes()]})
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        total = sum(_numbers(v, "f8") for v in sorted(rows["sums"]))  # the same order of adding in every run
+        return rows.iloc[:1].assign(sums=[total.tobytes()])
+
+    schema = "level int, part int, sums binary"
+    rows = sorted(texts.mapInPandas(partial, schema).groupBy("level", "part").applyInPandas(add, schema).collect())
+    return [np.concatenate([_numbers(r.sums, "f8") for r in rows if r.level == level] or [np.zeros(len(c.keys))])
+            for level, c in enumerate(tree.levels)]
+
+
+def grow_tree(texts: DataFrame, symbols: int, depth: int, least: float, shards: int) -> tuple[SuffixTree, DataFrame]:
+    """The tree, and the texts with the totals that it needs to score them."""
+    def alone(row):
+        return _mixed(_unpacked(row.symbols, "i4").astype("u8") + np.uint64(1)), _training(row)
+
+    keys, uses = _short(key_totals(texts, alone, shards, 1))
+    at = _places(_mixed(np.arange(1, symbols + 1, dtype="u8")), keys)
+    seen = np.where(at >= 0, uses[at], 0) if len(keys) else np.zeros(symbols)
+    tree = SuffixTree((seen + (len(keys) + 1) / symbols) / (seen.sum() + len(keys) + 1))
+    keys, uses = keys[uses >= least], uses[uses >= least]
+    answers = []
+    for level in range(depth):
+        tree.levels.append(Contexts(keys, uses))
+
+        def after_context(row):
+            *_, (positions, _, together) = tree.steps(row)
+            return together, _training(row)[positions]
+
+        totals = key_totals(texts, after_context, shards, least if level < depth - 1 else np.inf)
+        answers.append(totals.where("block is not null").select("block", F.struct(
+            F.lit(level).alias("level"), "shard", "sums").alias("answer")))
+        keys, uses = _short(totals)
+    if not answers:
+        return tree, texts
+    every = reduce(DataFrame.unionByName, answers).groupBy("block").agg(F.collect_list("answer").alias("answers"))
+
+    def count_positions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.drop(columns="answers").assign(together=[tree.together(row) for row in batch.itertuples()])
+
+    texts = stored(texts.join(every, "block").mapInPandas(
+        count_positions, f"{TEXTS}, together array<binary>"), "counted-blocks")
+
+    def kinds(row):
+        for level, (positions, places, _) in enumerate(tree.steps(row)):
+            # Every different next symbol adds 1 in all, as each of its uses adds its part.
+            yield level, positions, places, 1 / np.maximum(_unpacked(row.together[level], "f8"), 1)
+
+    def gain(row):
+        chance, (positions, places, smoothed) = tree.score(row)
+        yield level, positions, places, np.log(smoothed / chance[positions])
+
+    for contexts, values in zip(tree.levels, context_sums(texts, tree, kinds)):
+        contexts.kinds = np.rint(values)
+    for level, contexts in enumerate(tree.levels):
+        contexts.states = context_sums(texts, tree, gain)[level] > contexts.kinds * np.log(contexts.uses + 1) / 2
+    return tree, texts
+
+
+def score_texts(docs: DataFrame, folds: int = 7, fold: int = 2, depth: int = 3, share: float = 1e-3,
+                least: int = 1000) -> DataFrame:
     """One row per document with the log10 probability of its whole text.
 
     Columns: ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
     The model learns from documents whose ``crc32`` of the id modulo ``folds`` is not
     ``fold``.  Words are lower-cased in A-Z only and split at ASCII white space; each
     text ends with one end token.  ``base_score`` takes every word by its own smoothed
-    frequency, ``score`` by the suffix tree.  A null text counts as empty; repeated rows
-    come back repeated; an empty table gives an empty result.
+    frequency, ``score`` by the suffix tree, whose contexts have ``least`` uses or, in a
+    small corpus, ``share`` of all training words.  A null text counts as empty; repeated
+    rows come back repeated; an empty table gives an empty result.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
     blocks = document_blocks(docs, held_out)
@@ -225,51 +348,45 @@ def score_texts(docs: DataFrame, folds: int = 7, fold: int = 2, depth: int = 3,
         return pd.Series([int(_numbers(n, "i4")[~_numbers(h, bool)].sum()) for h, n in zip(held, lengths)], dtype="i8")
 
     total = blocks.agg(F.sum(training("held_out", "lengths"))).first()[0] or 0
-    least = max(1.0, share * total)
+    least = max(1.0, min(least, share * total))
     shards = shards_for(blocks)
     counts = vocabulary_counts(blocks, least, shards)
     short = counts.where("block is null").select("distinct", "frequent", "mass").collect()  # one a shard
     frequent = np.sort(np.concatenate([_numbers(r.frequent, "u8") for r in short] or [np.empty(0, "u8")]))
     mass = sum((_numbers(r.mass, "f8") for r in short), np.zeros(CLASSES))
     places = total + sum(r.distinct for r in short) + 1
-    end_hash = np.uint64(xxhash.xxh3_64_intdigest(END))
     symbols = len(frequent) + CLASSES
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
                 hashes, lengths = _numbers(row.hashes, "u8"), _numbers(row.lengths, "i4")
-                words, classes = _numbers(row.words, "i4"), _numbers(row.classes, "u2").astype(np.int64)
+                words, classes = _unpacked(row.words, "i4"), _numbers(row.classes, "u2").astype(np.int64)
                 uses = np.empty(len(hashes), np.int64)
                 uses[_by_shard(hashes, shards)[0]] = np.concatenate(
-                    [_numbers(a["uses"], "i8") for a in sorted(row.answers, key=lambda a: a["shard"])])
+                    [_unpacked(a["uses"], "i8") for a in sorted(row.answers, key=lambda a: a["shard"])])
                 at = np.minimum(np.searchsorted(frequent, hashes), max(len(frequent) - 1, 0))
                 single = frequent[at] == hashes if len(frequent) else np.zeros(len(hashes), bool)
-                symbol = np.where(single, at, len(frequent) + classes).astype("u2")
+                symbol = np.where(single, at, len(frequent) + classes).astype("i4")
                 inside = np.where(single, 0.0, np.log10((uses + 1) / (mass[classes] + 1)))
                 starts = np.cumsum(lengths) - lengths
                 sums = lambda values: np.add.reduceat(values[words], starts, dtype=np.float64).tobytes()
                 yield pd.DataFrame({
-                    "doc_ids": [row.doc_ids], "held_out": [row.held_out], "lengths": [row.lengths],
-                    "symbols": [symbol[words].tobytes()], "known": [sums((uses > 0).astype("f8"))],
+                    "block": [row.block], "doc_ids": [row.doc_ids], "held_out": [row.held_out], "lengths": [row.lengths],
+                    "symbols": [_packed(symbol[words])], "known": [sums((uses > 0).astype("f8"))],
                     "base": [sums(np.log10((uses + 1) / places))], "inside": [sums(inside)]})
 
     answers = (counts.where("block is not null").groupBy("block")
                .agg(F.collect_list(F.struct("shard", "uses")).alias("answers")))
-    texts = stored(blocks.join(answers, "block").mapInPandas(
-        encode, "doc_ids array<string>, held_out binary, lengths binary, symbols binary, known binary, "
-                "base binary, inside binary"), "symbol-blocks")
-    at = int(np.searchsorted(frequent, end_hash))
-    is_single = at < len(frequent) and frequent[at] == end_hash
-    end = at if is_single else len(frequent) + int.from_bytes(END[:2], "big") * 40503 % 65521 % CLASSES
-    tree = _grow_tree(texts.select("held_out", "lengths", "symbols"), symbols, end, depth, least)
+    texts = stored(blocks.join(answers, "block").mapInPandas(encode, TEXTS), "symbol-blocks")
+    tree, texts = grow_tree(texts, symbols, depth, least, shards_for(blocks, 4))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
                 lengths = _numbers(row.lengths, "i4")
-                chances = tree.score(_numbers(row.symbols, "u2").astype(np.int64), lengths)
-                sums = np.add.reduceat(chances, np.cumsum(lengths) - lengths, dtype=np.float64)
+                chances, _ = tree.score(row)
+                sums = np.add.reduceat(np.log10(chances), np.cumsum(lengths) - lengths)
                 yield pd.DataFrame({
                     "doc_id": row.doc_ids, "held_out": _numbers(row.held_out, bool), "n_tokens": lengths.astype("i8"),
                     "n_known": _numbers(row.known, "f8").astype("i8"), "train_tokens": total,

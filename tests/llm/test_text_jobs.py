@@ -16,7 +16,7 @@ from ratewise.llm.lines import drop_repeated_lines, split_lines
 from ratewise.llm.mixing import mix_sources, mixed_documents
 from ratewise.llm.packing import best_fit, evolve, pack_documents
 from ratewise.llm.quality import keep_good_documents, score_quality
-from ratewise.llm.suffix_tree import score_texts
+from ratewise.llm.suffix_tree import CLASSES, score_texts
 from ratewise.llm.syncmers import INNER, KMER, LEAST, _mix, anchors, fingerprint, fingerprint_documents, likeness
 from ratewise.llm.tokens import Tokenizer, default_ranks_path
 from tests.llm.rows import loose_ids, odd_texts, sentence, table
@@ -80,6 +80,49 @@ def test_language_scores_match_the_base_and_beat_it(spark):
     assert score_texts(table(spark, [None])).count() == 1
 
 
+def test_contexts_count_however_small_their_share(spark):
+    rng = random.Random(9)
+    pairs = [f"a{i} b{i}" for i in range(520)]  # each word is less than 0.1% of all
+    found = score_texts(table(spark, [" ".join(rng.sample(pairs, 520)) for _ in range(1250)])).where("held_out").collect()
+    assert found and all(r.score / r.n_tokens > -1.6 for r in found)  # -1.36 if the second word of a pair is certain
+
+
+def test_language_scores_equal_a_plain_suffix_tree(spark):
+    rng = random.Random(10)
+    words = ["red", "fox", "ran", "far", "off", "and", "hid"]
+    texts = [None, "", "red"] + [" ".join(words[(i * i + rng.randrange(2)) % 7] for i in range(rng.randint(1, 40)))
+                                 for _ in range(150)] + ["fox new ran far"]
+    uses, rows = defaultdict(Counter), {}
+    for i, text in enumerate(texts, 1):
+        rows[i] = ["\n", *(text or "").split(), "\n"]
+        if zlib.crc32(str(i).encode()) % 7 != 2:
+            for at in range(1, len(rows[i])):
+                for size in range(min(at, 3) + 1):
+                    uses[tuple(rows[i][at - size:at])][rows[i][at]] += 1
+
+    states = {()}
+
+    def chance(context, word, new=False):
+        if not context:
+            n, kinds = uses[()].total(), len(uses[()])
+            return (uses[()][word] + (kinds + 1) / (kinds + CLASSES)) / (n + kinds + 1)
+        if context not in states and not new:
+            return chance(context[1:], word)
+        weight = len(uses[context]) + 1
+        return (uses[context][word] + weight * chance(context[1:], word)) / (uses[context].total() + weight)
+
+    for context in sorted(uses, key=len)[1:]:
+        after = uses[context]
+        gain = sum(n * math.log(chance(context, w, True) / chance(context[1:], w)) for w, n in after.items())
+        if gain > len(after) * math.log(after.total() + 1) / 2:
+            states.add(context)
+    assert {len(c) for c in states} == {0, 1, 2, 3} and len(states) < len(uses)
+    for r in score_texts(table(spark, texts), share=0).collect():
+        row = rows[r.doc_id]
+        assert r.score == pytest.approx(sum(
+            math.log10(chance(tuple(row[max(at - 3, 0):at]), row[at])) for at in range(1, len(row))))
+
+
 def test_quality_separates_held_out_labels(spark):
     rng = random.Random(6)
     texts = [sentence(rng, 40) if i % 3 else "!! ".join(sentence(rng, 40).upper().split()) for i in range(1, 301)]
