@@ -7,14 +7,17 @@ that of its suffix by more than its own parameters cost.  A word is scored by th
 state that ends before it: the smoothed chance of its symbol, times its share of the symbol.
 
 Frequent means a fixed number of uses (fewer in small corpora), so the tree grows with the
-corpus.  Counts of words, and of contexts with their next symbol, are summed in shards by
-hash, and every block of documents gets back the totals of its own.  Tasks are sent only the
-frequent words and contexts themselves, at most one a level for every ``least`` words.
+corpus.  Counts of words, and of contexts with their next symbol, are summed in shards, and
+every block of documents gets back the totals of its own.  Tasks are sent only the frequent
+words and contexts themselves, at most one a level for every ``least`` words.
+
+A context with its next symbol is one whole number, the context's place times a fixed width
+plus the symbol.  Such numbers lie close together, so a block's sorted ones travel as small
+steps.  The texts themselves are moved once, to where their totals are.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -23,6 +26,7 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
@@ -33,8 +37,7 @@ END = b"\n"  # never part of a word
 BLOCK_WORDS = 1_000_000
 CLASSES = 512
 BLOCK = ("doc_ids array<string>, held_out binary, lengths binary, hashes binary, classes binary, words binary")
-TEXTS = ("block long, doc_ids array<string>, held_out binary, lengths binary, symbols binary, known binary, "
-         "base binary, inside binary")
+WORDS = -1  # the level of totals of single words
 
 
 def _numbers(values: bytes, kind: str) -> np.ndarray:
@@ -43,11 +46,13 @@ def _numbers(values: bytes, kind: str) -> np.ndarray:
 
 def _packed(values: np.ndarray) -> bytes:
     """Compressed numbers, all their first bytes ahead of all their second ones, as high bytes repeat."""
-    return zlib.compress(np.ascontiguousarray(values).view("u1").reshape(-1, values.itemsize).T.tobytes(), 1)
+    planes = np.ascontiguousarray(np.ascontiguousarray(values).view("u1").reshape(-1, values.itemsize).T)
+    return len(values).to_bytes(4, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def _unpacked(values: bytes, kind: str) -> np.ndarray:
-    planes = np.frombuffer(zlib.decompress(values), "u1").reshape(np.dtype(kind).itemsize, -1)
+    n, size = int.from_bytes(values[:4], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(values[4:], n * size, codec="zstd"), "u1").reshape(size, n)
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
@@ -85,26 +90,36 @@ def document_blocks(docs: DataFrame, held_out) -> DataFrame:
     return stored(rows.mapInPandas(run, BLOCK).withColumn("block", F.monotonically_increasing_id()), "word-blocks")
 
 
-def _by_shard(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """An order of the words by shard, and where each shard begins in it."""
-    shard = (hashes % np.uint64(shards)).astype(np.int64)
-    order = np.argsort(shard, kind="stable")
-    return order, np.searchsorted(shard[order], np.arange(shards + 1))
+def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the keys by shard, and where each shard begins in it."""
+    shard = (keys % keys.dtype.type(shards)).astype(np.min_scalar_type(shards))
+    return np.argsort(shard, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(shard, minlength=shards))])
+
+
+def _answer(row, level: int, keys: np.ndarray, shards: int) -> np.ndarray:
+    """The total uses of a block's keys, from what the shards answered to the block."""
+    answers = sorted((a for a in row.answers if a["level"] == level), key=lambda a: a["shard"])
+    uses = np.empty(len(keys), "i8")
+    uses[_by_shard(keys, shards)[0]] = np.concatenate([_unpacked(a["uses"], "i8") for a in answers])
+    return uses
+
+
+def _training(row) -> np.ndarray:
+    return np.repeat(~_numbers(row.held_out, bool), _numbers(row.lengths, "i4"))
 
 
 def vocabulary_counts(blocks: DataFrame, least: float, shards: int) -> DataFrame:
     """Training counts of each block's words, summed over all blocks.
 
     Rows with a ``block`` answer that block for one shard; one more row a shard has its
-    part of the vocabulary in short: ``distinct`` words, the ``frequent`` ones with at
-    least ``least`` uses, and the ``mass`` (uses plus one) of each class of the others.
+    part of the vocabulary in short: the ``frequent`` words, with at least ``least`` uses,
+    their ``uses``, and for each class of the others its ``distinct`` words and their ``mass`` of uses.
     """
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
                 hashes, classes = _numbers(row.hashes, "u8"), _numbers(row.classes, "u2")
-                training = np.repeat(~_numbers(row.held_out, bool), _numbers(row.lengths, "i4"))
-                uses = np.bincount(_unpacked(row.words, "i4")[training], minlength=len(hashes)).astype("u4")
+                uses = np.bincount(_unpacked(row.words, "i4")[_training(row)], minlength=len(hashes)).astype("u4")
                 order, cuts = _by_shard(hashes, shards)
                 parts = [order[a:b] for a, b in zip(cuts, cuts[1:])]
                 yield pd.DataFrame({
@@ -116,28 +131,21 @@ def vocabulary_counts(blocks: DataFrame, least: float, shards: int) -> DataFrame
     def answer(rows: pd.DataFrame) -> pd.DataFrame:
         every = np.concatenate([_numbers(h, "u8") for h in rows["hashes"]])
         words, first, place = np.unique(every, return_index=True, return_inverse=True)
-        uses = np.bincount(place, np.concatenate([_unpacked(u, "u4") for u in rows["uses"]]), len(words))
+        uses = np.bincount(place, np.concatenate([_unpacked(u, "u4") for u in rows["uses"]]), len(words)).astype("i8")
         classes = np.concatenate([_unpacked(c, "u2") for c in rows["classes"]])[first]
-        frequent, known = uses >= least, uses > 0
-        mass = np.bincount(classes, np.where(known & ~frequent, uses + 1, 0), CLASSES)
+        frequent, rare = uses >= least, (uses > 0) & (uses < least)
         ends = np.cumsum([len(h) // 8 for h in rows["hashes"]])[:-1]
-        answers = pd.DataFrame({"block": rows["block"], "shard": rows["shard"], "uses": [
-            _packed(u.astype("i8")) for u in np.split(uses[place], ends)]})
-        short = pd.DataFrame({"shard": rows["shard"].iloc[:1], "distinct": [int(known.sum())],
-                              "frequent": [words[frequent].tobytes()], "mass": [mass.tobytes()]})
-        return pd.concat([answers, short])[["block", "shard", "uses", "distinct", "frequent", "mass"]].astype(
-            {"block": "Int64", "distinct": "Int64"})
+        answers = rows[["block", "shard"]].assign(uses=[_packed(u) for u in np.split(uses[place], ends)])
+        short = pd.DataFrame({
+            "shard": rows["shard"].iloc[:1], "uses": [_packed(uses[frequent])], "frequent": [words[frequent].tobytes()],
+            "distinct": [np.bincount(classes[rare], minlength=CLASSES).astype("i8").tobytes()],
+            "mass": [np.bincount(classes[rare], uses[rare], CLASSES).tobytes()]})
+        return pd.concat([answers, short])[["block", "shard", "uses", "frequent", "distinct", "mass"]].astype(
+            {"block": "Int64"})
 
     asked = blocks.mapInPandas(ask, "shard int, block long, hashes binary, classes binary, uses binary")
     return stored(asked.groupBy("shard").applyInPandas(
-        answer, "block long, shard int, uses binary, distinct long, frequent binary, mass binary"), "word-counts")
-
-
-def _mixed(keys: np.ndarray) -> np.ndarray:
-    """Spread 64-bit keys evenly; different keys stay different."""
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        keys = (keys ^ (keys >> np.uint64(shift))) * np.uint64(factor)
-    return keys ^ (keys >> np.uint64(31))
+        answer, "block long, shard int, uses binary, frequent binary, distinct binary, mass binary"), "word-counts")
 
 
 def _places(keys: np.ndarray, among: np.ndarray) -> np.ndarray:
@@ -160,34 +168,43 @@ class Contexts:
 
 @dataclass
 class SuffixTree:
-    """The chance of every symbol by itself, and the contexts of 1, 2, ... symbols."""
+    """The frequent words, the chance of every symbol by itself, and the contexts of 1, 2, ... symbols."""
 
+    frequent: np.ndarray
     root: np.ndarray
+    shards: int
     levels: list[Contexts] = field(default_factory=list)
 
-    def steps(self, row) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each level: positions after a frequent context, the context's place, and the key of both together.
+    @property
+    def width(self) -> int:
+        """At least the number of symbols, and 1 more than a multiple of the shards.
+
+        So the keys of one context go to all shards in turn, and so do those of one symbol.
+        """
+        return len(self.root) + (1 - len(self.root)) % self.shards
+
+    def symbols(self, row) -> np.ndarray:
+        """The symbol of every word of a block."""
+        at = _places(_numbers(row.hashes, "u8"), self.frequent)
+        return np.where(at >= 0, at, len(self.frequent) + _numbers(row.classes, "u2").astype("i8"))[
+            _unpacked(row.words, "i4")]
+
+    def steps(self, text: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each level: positions after a frequent context, and the context's place; then the
+        sorted keys of context and symbol together, and which of them stands at each position.
 
         Each text ends with an end symbol, which also stands for what is before the next text.
         """
-        text, lengths = _unpacked(row.symbols, "i4"), _numbers(row.lengths, "i4")
         at = np.arange(len(text)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        keys = _mixed(text.astype("u8") + np.uint64(1))
-        alone = keys
+        positions, keys, key = np.arange(len(text)), np.arange(len(self.root)), text
         for level, contexts in enumerate(self.levels):
-            before = np.roll(keys, 1)
-            places = np.where(at >= level, _places(before, contexts.keys), -1)
-            positions = np.flatnonzero(places >= 0)
-            keys = _mixed(before * np.uint64(0x9E3779B97F4A7C15) + alone)
-            yield positions, places[positions], keys[positions]
-
-    def together(self, row) -> list[bytes]:
-        """The uses of context and symbol together at the positions of each step, from the answers to the block."""
-        answers, found = sorted(row.answers, key=lambda a: (a["level"], a["shard"])), []
-        for level, (_, _, keys) in enumerate(self.steps(row)):
-            sums = np.concatenate([_unpacked(a["sums"], "f8") for a in answers if a["level"] == level])
-            found.append(_packed(sums[np.unique(keys, return_inverse=True)[1]]))
-        return found
+            ending = np.full(len(text), -1)
+            ending[positions] = _places(keys, contexts.keys)[key]
+            before = np.roll(ending, 1)
+            positions = np.flatnonzero((before >= 0) & (at >= level))
+            places = before[positions]
+            keys, key = np.unique(places * self.width + text[positions], return_inverse=True)
+            yield positions, places, keys, key
 
     def score(self, row) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray, np.ndarray] | None]:
         """The chance of each symbol after the longest state before it.
@@ -195,11 +212,12 @@ class SuffixTree:
         At the first level whose states aren't known yet it stops, and adds that level's
         positions, their contexts' places and the chances that these contexts would give.
         """
-        chance = self.root[_unpacked(row.symbols, "i4")]
-        for level, (positions, places, _) in enumerate(self.steps(row)):
+        text = self.symbols(row)
+        chance = self.root[text]
+        for level, (positions, places, keys, key) in enumerate(self.steps(text, _numbers(row.lengths, "i4"))):
             contexts = self.levels[level]
             weight = contexts.kinds[places] + 1
-            smoothed = ((_unpacked(row.together[level], "f8") + weight * chance[positions])
+            smoothed = ((_answer(row, level, keys, self.shards)[key] + weight * chance[positions])
                         / (contexts.uses[places] + weight))
             if contexts.states is None:
                 return chance, (positions, places, smoothed)
@@ -208,124 +226,101 @@ class SuffixTree:
         return chance, None
 
 
-def _training(row) -> np.ndarray:
-    return np.repeat(~_numbers(row.held_out, bool), _numbers(row.lengths, "i4"))
-
-
-def key_totals(texts: DataFrame, measure: Callable, shards: int, least: float) -> DataFrame:
-    """Sums over all blocks of the values that ``measure`` gives to keys of a block.
+def next_symbol_counts(blocks: DataFrame, tree: SuffixTree, least: float) -> DataFrame:
+    """Training counts of each block's symbols after the tree's longest contexts, summed over all blocks.
 
     Rows with a ``block`` answer it for one shard, in the order of its keys; one more row
-    a shard has the ``keys`` whose sum is at least ``least``.
+    a shard has the ``keys`` with at least ``least`` uses, their ``uses``, and how many
+    ``kinds`` of symbols it saw after each context.
     """
-    edges = np.arange(1, shards, dtype="u8") * np.uint64((2**64 - 1) // shards)
+    shards, width, contexts = tree.shards, tree.width, len(tree.levels[-1].keys)
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                keys, values = measure(row)
-                names, place = np.unique(keys, return_inverse=True)
-                cuts = np.searchsorted(names, edges)
+                *_, (positions, _, keys, key) = tree.steps(tree.symbols(row), _numbers(row.lengths, "i4"))
+                uses = np.bincount(key[_training(row)[positions]], minlength=len(keys)).astype("u4")
+                order, cuts = _by_shard(keys, shards)
+                parts = [order[a:b] for a, b in zip(cuts, cuts[1:])]
                 yield pd.DataFrame({
                     "shard": range(shards), "block": row.block,
-                    "keys": [_packed(np.diff(k, prepend=np.uint64(0))) for k in np.split(names, cuts)],
-                    "sums": [_packed(v) for v in np.split(np.bincount(place, values, len(names)).astype("f8"), cuts)]})
+                    "keys": [_packed(np.diff(keys[p] // shards, prepend=0)) for p in parts],
+                    "uses": [_packed(uses[p]) for p in parts]})
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("block")  # the same order of adding in every run
-        keys = [np.cumsum(_unpacked(k, "u8"), dtype="u8") for k in rows["keys"]]
-        names, place = np.unique(np.concatenate(keys), return_inverse=True)
-        sums = np.bincount(place, np.concatenate([_unpacked(v, "f8") for v in rows["sums"]]), len(names)).astype("f8")
-        answers = np.split(sums[place], np.cumsum([len(k) for k in keys])[:-1])
-        enough = sums >= least
-        short = pd.DataFrame({"shard": rows["shard"].iloc[:1], "keys": [names[enough].tobytes()],
-                              "sums": [sums[enough].tobytes()]})
-        return pd.concat([rows[["block", "shard"]].assign(sums=[_packed(a) for a in answers]), short])[
-            ["block", "shard", "keys", "sums"]].astype({"block": "Int64"})
-
-    asked = texts.mapInPandas(ask, "shard int, block long, keys binary, sums binary")
-    return stored(asked.groupBy("shard").applyInPandas(add, "block long, shard int, keys binary, sums binary"),
-                  "key-totals")
-
-
-def _short(totals: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys with enough uses, and their sums."""
-    rows = sorted(totals.where("block is null").select("shard", "keys", "sums").collect(), key=lambda r: r.shard)
-    return (np.concatenate([_numbers(r["keys"], "u8") for r in rows] or [np.empty(0, "u8")]),
-            np.concatenate([_numbers(r["sums"], "f8") for r in rows] or [np.empty(0)]))
-
-
-def context_sums(texts: DataFrame, tree: SuffixTree, measure: Callable) -> list[np.ndarray]:
-    """Sums for the contexts of each level of what ``measure`` gives to the training positions after them."""
+        asked = [np.cumsum(_unpacked(k, "i8")) for k in rows["keys"]]
+        keys, place = np.unique(np.concatenate(asked), return_inverse=True)
+        keys = keys * shards + int(rows["shard"].iloc[0])
+        uses = np.bincount(place, np.concatenate([_unpacked(u, "u4") for u in rows["uses"]]), len(keys)).astype("i8")
+        ends = np.cumsum([len(k) for k in asked])[:-1]
+        answers = rows[["block", "shard"]].assign(uses=[_packed(u) for u in np.split(uses[place], ends)])
+        enough = uses >= least
+        short = pd.DataFrame({
+            "shard": rows["shard"].iloc[:1], "uses": [_packed(uses[enough])], "keys": [keys[enough].tobytes()],
+            "kinds": [_packed(np.bincount(keys[uses > 0] // width, minlength=contexts))]})
+        return pd.concat([answers, short])[["block", "shard", "uses", "keys", "kinds"]].astype({"block": "Int64"})
+
+    asked = blocks.mapInPandas(ask, "shard int, block long, keys binary, uses binary")
+    return stored(asked.groupBy("shard").applyInPandas(
+        add, "block long, shard int, uses binary, keys binary, kinds binary"), "context-counts")
+
+
+def _frequent(counts: DataFrame, column: str, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys with enough uses, and their uses."""
+    rows = counts.where("block is null").select(column, "uses").collect()  # one a shard
+    keys = np.concatenate([_numbers(r[column], kind) for r in rows] or [np.empty(0, kind)])
+    uses = np.concatenate([_unpacked(r["uses"], "i8") for r in rows] or [np.empty(0, "i8")])
+    order = np.argsort(keys)
+    return keys[order], uses[order]
+
+
+def context_sums(rows: DataFrame, contexts: int, measure: Callable) -> np.ndarray:
+    """The sum over all rows of what ``measure`` gives for each context."""
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = [np.zeros(len(c.keys)) for c in tree.levels]
+        sums = np.zeros(contexts)
         for batch in batches:
             for row in batch.itertuples():
-                training = _training(row)
-                for level, positions, places, values in measure(row):
-                    counted = training[positions]
-                    sums[level] += np.bincount(places[counted], values[counted], len(sums[level]))
-        for level, values in enumerate(sums):
-            for part, some in enumerate(np.array_split(values, 16)):
-                yield pd.DataFrame({"level": [level], "part": [part], "sums": [some.tobytes()]})
+                sums += measure(row)
+        yield pd.DataFrame({"part": range(16), "sums": [some.tobytes() for some in np.array_split(sums, 16)]})
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         total = sum(_numbers(v, "f8") for v in sorted(rows["sums"]))  # the same order of adding in every run
         return rows.iloc[:1].assign(sums=[total.tobytes()])
 
-    schema = "level int, part int, sums binary"
-    rows = sorted(texts.mapInPandas(partial, schema).groupBy("level", "part").applyInPandas(add, schema).collect())
-    return [np.concatenate([_numbers(r.sums, "f8") for r in rows if r.level == level] or [np.zeros(len(c.keys))])
-            for level, c in enumerate(tree.levels)]
+    schema = "part int, sums binary"
+    found = sorted(rows.mapInPandas(partial, schema).groupBy("part").applyInPandas(add, schema).collect())
+    return np.concatenate([_numbers(r.sums, "f8") for r in found] or [np.zeros(contexts)])
 
 
-def grow_tree(texts: DataFrame, symbols: int, depth: int, least: float, shards: int) -> tuple[SuffixTree, DataFrame]:
-    """The tree, and the texts with the totals that it needs to score them."""
-    def alone(row):
-        return _mixed(_unpacked(row.symbols, "i4").astype("u8") + np.uint64(1)), _training(row)
+def _answers(counts: DataFrame, level: int) -> DataFrame:
+    return counts.where("block is not null").select(
+        "block", F.struct(F.lit(level).alias("level"), "shard", "uses").alias("answer"))
 
-    keys, uses = _short(key_totals(texts, alone, shards, 1))
-    at = _places(_mixed(np.arange(1, symbols + 1, dtype="u8")), keys)
-    seen = np.where(at >= 0, uses[at], 0) if len(keys) else np.zeros(symbols)
-    tree = SuffixTree((seen + (len(keys) + 1) / symbols) / (seen.sum() + len(keys) + 1))
-    keys, uses = keys[uses >= least], uses[uses >= least]
-    answers = []
+
+def grow_tree(blocks: DataFrame, words: DataFrame, tree: SuffixTree, seen: np.ndarray, depth: int,
+              least: float) -> DataFrame:
+    """Add the contexts of up to ``depth`` symbols; returns the blocks with the totals that score them."""
+    keys, uses = np.flatnonzero(seen >= least), seen[seen >= least]
+    answers = [_answers(words, WORDS)]
     for level in range(depth):
         tree.levels.append(Contexts(keys, uses))
-
-        def after_context(row):
-            *_, (positions, _, together) = tree.steps(row)
-            return together, _training(row)[positions]
-
-        totals = key_totals(texts, after_context, shards, least if level < depth - 1 else np.inf)
-        answers.append(totals.where("block is not null").select("block", F.struct(
-            F.lit(level).alias("level"), "shard", "sums").alias("answer")))
-        keys, uses = _short(totals)
-    if not answers:
-        return tree, texts
+        counts = next_symbol_counts(blocks, tree, least if level < depth - 1 else np.inf)
+        tree.levels[-1].kinds = context_sums(
+            counts.where("block is null").select("kinds"), len(keys), lambda row: _unpacked(row.kinds, "i8"))
+        answers.append(_answers(counts, level))
+        keys, uses = _frequent(counts, "keys", "i8")
     every = reduce(DataFrame.unionByName, answers).groupBy("block").agg(F.collect_list("answer").alias("answers"))
+    texts = stored(blocks.join(every, "block"), "counted-blocks")
 
-    def count_positions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.drop(columns="answers").assign(together=[tree.together(row) for row in batch.itertuples()])
-
-    texts = stored(texts.join(every, "block").mapInPandas(
-        count_positions, f"{TEXTS}, together array<binary>"), "counted-blocks")
-
-    def kinds(row):
-        for level, (positions, places, _) in enumerate(tree.steps(row)):
-            # Every different next symbol adds 1 in all, as each of its uses adds its part.
-            yield level, positions, places, 1 / np.maximum(_unpacked(row.together[level], "f8"), 1)
-
-    def gain(row):
-        chance, (positions, places, smoothed) = tree.score(row)
-        yield level, positions, places, np.log(smoothed / chance[positions])
+    for contexts in tree.levels:
+        def gain(row):
+            chance, (positions, places, smoothed) = tree.score(row)
+            counted = _training(row)[positions]
+            return np.bincount(places[counted], np.log(smoothed / chance[positions])[counted], len(contexts.keys))
 
-    for contexts, values in zip(tree.levels, context_sums(texts, tree, kinds)):
-        contexts.kinds = np.rint(values)
-    for level, contexts in enumerate(tree.levels):
-        contexts.states = context_sums(texts, tree, gain)[level] > contexts.kinds * np.log(contexts.uses + 1) / 2
-    return tree, texts
+        contexts.states = (context_sums(texts, len(contexts.keys), gain)
+                           > contexts.kinds * np.log(contexts.uses + 1) / 2)
+    return texts
 
 
 def score_texts(docs: DataFrame, folds: int = 7, fold: int = 2, depth: int = 3, share: float = 1e-3,
@@ -349,48 +344,33 @@ def score_texts(docs: DataFrame, folds: int = 7, fold: int = 2, depth: int = 3,
 
     total = blocks.agg(F.sum(training("held_out", "lengths"))).first()[0] or 0
     least = max(1.0, min(least, share * total))
-    shards = shards_for(blocks)
-    counts = vocabulary_counts(blocks, least, shards)
-    short = counts.where("block is null").select("distinct", "frequent", "mass").collect()  # one a shard
-    frequent = np.sort(np.concatenate([_numbers(r.frequent, "u8") for r in short] or [np.empty(0, "u8")]))
+    shards = shards_for(blocks, 4)
+    words = vocabulary_counts(blocks, least, shards)
+    frequent, uses = _frequent(words, "frequent", "u8")
+    short = words.where("block is null").select("distinct", "mass").collect()  # one a shard
+    distinct = sum((_numbers(r.distinct, "i8") for r in short), np.zeros(CLASSES))
     mass = sum((_numbers(r.mass, "f8") for r in short), np.zeros(CLASSES))
-    places = total + sum(r.distinct for r in short) + 1
-    symbols = len(frequent) + CLASSES
+    places = total + len(frequent) + distinct.sum() + 1
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                hashes, lengths = _numbers(row.hashes, "u8"), _numbers(row.lengths, "i4")
-                words, classes = _unpacked(row.words, "i4"), _numbers(row.classes, "u2").astype(np.int64)
-                uses = np.empty(len(hashes), np.int64)
-                uses[_by_shard(hashes, shards)[0]] = np.concatenate(
-                    [_unpacked(a["uses"], "i8") for a in sorted(row.answers, key=lambda a: a["shard"])])
-                at = np.minimum(np.searchsorted(frequent, hashes), max(len(frequent) - 1, 0))
-                single = frequent[at] == hashes if len(frequent) else np.zeros(len(hashes), bool)
-                symbol = np.where(single, at, len(frequent) + classes).astype("i4")
-                inside = np.where(single, 0.0, np.log10((uses + 1) / (mass[classes] + 1)))
-                starts = np.cumsum(lengths) - lengths
-                sums = lambda values: np.add.reduceat(values[words], starts, dtype=np.float64).tobytes()
-                yield pd.DataFrame({
-                    "block": [row.block], "doc_ids": [row.doc_ids], "held_out": [row.held_out], "lengths": [row.lengths],
-                    "symbols": [_packed(symbol[words])], "known": [sums((uses > 0).astype("f8"))],
-                    "base": [sums(np.log10((uses + 1) / places))], "inside": [sums(inside)]})
-
-    answers = (counts.where("block is not null").groupBy("block")
-               .agg(F.collect_list(F.struct("shard", "uses")).alias("answers")))
-    texts = stored(blocks.join(answers, "block").mapInPandas(encode, TEXTS), "symbol-blocks")
-    tree, texts = grow_tree(texts, symbols, depth, least, shards_for(blocks, 4))
+    seen = np.concatenate([uses, mass])
+    kinds = np.count_nonzero(seen)
+    tree = SuffixTree(frequent, (seen + (kinds + 1) / len(seen)) / (total + kinds + 1), shards)
+    texts = grow_tree(blocks, words, tree, seen, depth, least)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                lengths = _numbers(row.lengths, "i4")
-                chances, _ = tree.score(row)
-                sums = np.add.reduceat(np.log10(chances), np.cumsum(lengths) - lengths)
+                hashes, lengths = _numbers(row.hashes, "u8"), _numbers(row.lengths, "i4")
+                text, classes = _unpacked(row.words, "i4"), _numbers(row.classes, "u2")
+                uses, starts = _answer(row, WORDS, hashes, shards), np.cumsum(lengths) - lengths
+                inside = np.where(_places(hashes, frequent) >= 0, 0.0,
+                                  np.log10((uses + 1) / (mass + distinct + 1)[classes]))
+                sums = lambda values: np.add.reduceat(values, starts)
                 yield pd.DataFrame({
                     "doc_id": row.doc_ids, "held_out": _numbers(row.held_out, bool), "n_tokens": lengths.astype("i8"),
-                    "n_known": _numbers(row.known, "f8").astype("i8"), "train_tokens": total,
-                    "base_score": _numbers(row.base, "f8"), "score": sums + _numbers(row.inside, "f8")})
+                    "n_known": sums((uses > 0).astype("i8")[text]), "train_tokens": total,
+                    "base_score": sums(np.log10((uses + 1) / places)[text]),
+                    "score": sums(np.log10(tree.score(row)[0]) + inside[text])})
 
     return with_long_ids(texts.mapInPandas(score, "doc_id string, held_out boolean, n_tokens long, n_known long, "
                                                   "train_tokens long, base_score double, score double"))

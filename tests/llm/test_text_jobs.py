@@ -4,18 +4,20 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer as ReferenceTokenizer
 
-from ratewise.llm import lines
+from ratewise.llm import lines, suffix_tree
 from ratewise.llm.hilbert import hilbert_index, hilbert_shards, write_shards
 from ratewise.llm.lines import drop_repeated_lines, split_lines
 from ratewise.llm.mixing import mix_sources, mixed_documents
 from ratewise.llm.packing import best_fit, evolve, pack_documents
 from ratewise.llm.quality import keep_good_documents, score_quality
+from ratewise.llm.storage import stored
 from ratewise.llm.suffix_tree import CLASSES, score_texts
 from ratewise.llm.syncmers import INNER, KMER, LEAST, _mix, anchors, fingerprint, fingerprint_documents, likeness
 from ratewise.llm.tokens import Tokenizer, default_ranks_path
@@ -123,6 +125,21 @@ def test_language_scores_equal_a_plain_suffix_tree(spark):
             math.log10(chance(tuple(row[max(at - 3, 0):at]), row[at])) for at in range(1, len(row))))
 
 
+def test_language_scores_keep_little_on_disk(spark, monkeypatch):
+    rng, kept = random.Random(11), []
+    words = [sentence(rng, 1) + str(i) for i in range(300)]
+    texts = [" ".join(rng.choices(words, k=400)) for _ in range(500)]
+
+    def sized(df, name):
+        found = stored(df, name)
+        kept.extend(os.path.getsize(urlparse(path).path) for path in found.inputFiles())
+        return found
+
+    monkeypatch.setattr(suffix_tree, "stored", sized)
+    assert score_texts(table(spark, texts), share=0).count() == 500
+    assert 0 < sum(kept) < 12 * 500 * 400  # 12 bytes a word
+
+
 def test_quality_separates_held_out_labels(spark):
     rng = random.Random(6)
     texts = [sentence(rng, 40) if i % 3 else "!! ".join(sentence(rng, 40).upper().split()) for i in range(1, 301)]
