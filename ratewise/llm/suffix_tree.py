@@ -168,9 +168,8 @@ class Contexts:
 
 @dataclass
 class SuffixTree:
-    """The frequent words, the chance of every symbol by itself, and the contexts of 1, 2, ... symbols."""
+    """The chance of every symbol by itself, and the contexts of 1, 2, ... symbols."""
 
-    frequent: np.ndarray
     root: np.ndarray
     shards: int
     levels: list[Contexts] = field(default_factory=list)
@@ -183,12 +182,6 @@ class SuffixTree:
         """
         return len(self.root) + (1 - len(self.root)) % self.shards
 
-    def symbols(self, row) -> np.ndarray:
-        """The symbol of every word of a block."""
-        at = _places(_numbers(row.hashes, "u8"), self.frequent)
-        return np.where(at >= 0, at, len(self.frequent) + _numbers(row.classes, "u2").astype("i8"))[
-            _unpacked(row.words, "i4")]
-
     def steps(self, text: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """For each level: positions after a frequent context, and the context's place; then the
         sorted keys of context and symbol together, and which of them stands at each position.
@@ -212,7 +205,7 @@ class SuffixTree:
         At the first level whose states aren't known yet it stops, and adds that level's
         positions, their contexts' places and the chances that these contexts would give.
         """
-        text = self.symbols(row)
+        text = _text(row)
         chance = self.root[text]
         for level, (positions, places, keys, key) in enumerate(self.steps(text, _numbers(row.lengths, "i4"))):
             contexts = self.levels[level]
@@ -226,6 +219,28 @@ class SuffixTree:
         return chance, None
 
 
+def _text(row) -> np.ndarray:
+    """The symbol of every word of a block."""
+    return _unpacked(row.symbols, "i4")[_unpacked(row.words, "i4")]
+
+
+def with_symbols(blocks: DataFrame, frequent: np.ndarray, shards: int) -> DataFrame:
+    """Blocks with each word's symbol and shard in place of its longer hash and class."""
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            symbols, dealt = [], []
+            for row in batch.itertuples():
+                hashes = _numbers(row.hashes, "u8")
+                at = _places(hashes, frequent)
+                symbols.append(_packed(np.where(
+                    at >= 0, at, len(frequent) + _numbers(row.classes, "u2").astype("i8")).astype("i4")))
+                dealt.append(_packed((hashes % np.uint64(shards)).astype("u4")))
+            yield batch.drop(columns=["hashes", "classes"]).assign(symbols=symbols, dealt=dealt)
+
+    return blocks.mapInPandas(encode, "doc_ids array<string>, held_out binary, lengths binary, words binary, "
+                                      "block long, symbols binary, dealt binary")
+
+
 def next_symbol_counts(blocks: DataFrame, tree: SuffixTree, least: float) -> DataFrame:
     """Training counts of each block's symbols after the tree's longest contexts, summed over all blocks.
 
@@ -238,7 +253,7 @@ def next_symbol_counts(blocks: DataFrame, tree: SuffixTree, least: float) -> Dat
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                *_, (positions, _, keys, key) = tree.steps(tree.symbols(row), _numbers(row.lengths, "i4"))
+                *_, (positions, _, keys, key) = tree.steps(_text(row), _numbers(row.lengths, "i4"))
                 uses = np.bincount(key[_training(row)[positions]], minlength=len(keys)).astype("u4")
                 order, cuts = _by_shard(keys, shards)
                 parts = [order[a:b] for a, b in zip(cuts, cuts[1:])]
@@ -353,18 +368,18 @@ def score_texts(docs: DataFrame, folds: int = 7, fold: int = 2, depth: int = 3,
     places = total + len(frequent) + distinct.sum() + 1
 
     seen = np.concatenate([uses, mass])
+    alike = np.concatenate([uses, mass + distinct]) + 1  # all uses of a symbol's words, smoothed
     kinds = np.count_nonzero(seen)
-    tree = SuffixTree(frequent, (seen + (kinds + 1) / len(seen)) / (total + kinds + 1), shards)
-    texts = grow_tree(blocks, words, tree, seen, depth, least)
+    tree = SuffixTree((seen + (kinds + 1) / len(seen)) / (total + kinds + 1), shards)
+    texts = grow_tree(with_symbols(blocks, frequent, shards), words, tree, seen, depth, least)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                hashes, lengths = _numbers(row.hashes, "u8"), _numbers(row.lengths, "i4")
-                text, classes = _unpacked(row.words, "i4"), _numbers(row.classes, "u2")
-                uses, starts = _answer(row, WORDS, hashes, shards), np.cumsum(lengths) - lengths
-                inside = np.where(_places(hashes, frequent) >= 0, 0.0,
-                                  np.log10((uses + 1) / (mass + distinct + 1)[classes]))
+                text, lengths = _unpacked(row.words, "i4"), _numbers(row.lengths, "i4")
+                uses, starts = _answer(row, WORDS, _unpacked(row.dealt, "u4"), shards), np.cumsum(lengths) - lengths
+                symbols = _unpacked(row.symbols, "i4")
+                inside = np.where(symbols < len(frequent), 0.0, np.log10((uses + 1) / alike[symbols]))
                 sums = lambda values: np.add.reduceat(values, starts)
                 yield pd.DataFrame({
                     "doc_id": row.doc_ids, "held_out": _numbers(row.held_out, bool), "n_tokens": lengths.astype("i8"),
